@@ -1,0 +1,9 @@
+"""Language filter of the cleaning stage."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def filter_language(df: DataFrame, keep: str = "en", col: str = "lang") -> DataFrame:
+    """Keep rows in the wanted language and rows whose language was not detected."""
+    return df.where(F.col(col).isNull() | (F.col(col) == keep))

@@ -1,0 +1,133 @@
+"""A warehouse of Parquet layers with an atomic manifest.
+
+Every write goes to a fresh folder; a layer becomes visible only when a new
+manifest version naming that folder is created. A crash during a write leaves
+an unreferenced folder, never a half-read layer, so every layer write is a
+restart point. Manifest versions are small JSON files created once and never
+changed; the newest complete one wins. The manifest may point at read-only
+folders (an existing snapshot) as the starting state of a layer.
+
+This assumes one writer per warehouse at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
+
+from moodtide import schemas
+
+MANIFEST_DIR = "_manifest"
+
+
+def _fs(root: str):
+    return pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+
+
+class Warehouse:
+    """Layers by name; each is a list of Parquet paths read together."""
+
+    def __init__(self, spark: SparkSession, root: str, seeds: dict[str, list[str]] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.fs, self._base = _fs(self.root)
+        self.fs.create_dir(f"{self._base}/{MANIFEST_DIR}", recursive=True)
+        self.version, self.layers = self._load()
+        if self.version == 0 and seeds:
+            self.layers = {k: list(v) for k, v in seeds.items()}
+            self._commit()
+
+    # -- manifest -----------------------------------------------------------
+    def _load(self) -> tuple[int, dict[str, list[str]]]:
+        sel = pafs.FileSelector(f"{self._base}/{MANIFEST_DIR}", allow_not_found=True)
+        versions = sorted(
+            int(i.base_name[:-5]) for i in self.fs.get_file_info(sel)
+            if i.base_name.endswith(".json") and i.base_name[:-5].isdigit()
+        )
+        for v in reversed(versions):
+            try:
+                with self.fs.open_input_stream(f"{self._base}/{MANIFEST_DIR}/{v:08d}.json") as f:
+                    return v, json.loads(f.read().decode())["layers"]
+            except (ValueError, KeyError, OSError):
+                continue
+        return 0, {}
+
+    def _commit(self) -> None:
+        v = self.version + 1
+        tmp = f"{self._base}/{MANIFEST_DIR}/.{v:08d}-{uuid.uuid4().hex}.tmp"
+        with self.fs.open_output_stream(tmp) as f:
+            f.write(json.dumps({"version": v, "layers": self.layers}).encode())
+        self.fs.move(tmp, f"{self._base}/{MANIFEST_DIR}/{v:08d}.json")
+        self.version = v
+
+    # -- reads --------------------------------------------------------------
+    def has(self, layer: str) -> bool:
+        return bool(self.layers.get(layer))
+
+    def read(self, layer: str) -> DataFrame:
+        ddl = schemas.LAYERS[layer]
+        paths = self.layers.get(layer) or []
+        if not paths:
+            return self.spark.createDataFrame([], schemas.struct_of(ddl))
+        return self.spark.read.schema(ddl).parquet(*paths)
+
+    # -- writes -------------------------------------------------------------
+    def _write(self, layer: str, df: DataFrame) -> str:
+        path = f"{self.root}/data/{layer}/{uuid.uuid4().hex}"
+        cols = [f.name for f in schemas.struct_of(schemas.LAYERS[layer]).fields]
+        df.select(*cols).write.mode("errorifexists").parquet(path)
+        return path
+
+    def append(self, layer: str, df: DataFrame) -> DataFrame:
+        """Append rows; returns them as written (read back, not recomputed)."""
+        path = self._write(layer, df)
+        self.layers.setdefault(layer, []).append(path)
+        self._commit()
+        return self.spark.read.schema(schemas.LAYERS[layer]).parquet(path)
+
+    def replace(self, layer: str, df: DataFrame) -> DataFrame:
+        """Write a whole new version of a layer. ``df`` may read the old version:
+        the old files stay in place, only the manifest moves on."""
+        path = self._write(layer, df)
+        self.layers[layer] = [path]
+        self._commit()
+        return self.spark.read.schema(schemas.LAYERS[layer]).parquet(path)
+
+    def replace_many(self, frames: dict[str, DataFrame]) -> None:
+        """Write several layers, then switch them all in one manifest version."""
+        self.write_many(replaces=frames)
+
+    def write_many(self, appends: dict[str, DataFrame] | None = None,
+                   replaces: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Write appends and replacements, then make them visible together.
+
+        Returns each written frame read back from its new folder.
+        """
+        appends, replaces = appends or {}, replaces or {}
+        a = {layer: self._write(layer, df) for layer, df in appends.items()}
+        r = {layer: self._write(layer, df) for layer, df in replaces.items()}
+        for layer, path in a.items():
+            self.layers.setdefault(layer, []).append(path)
+        for layer, path in r.items():
+            self.layers[layer] = [path]
+        self._commit()
+        return {layer: self.spark.read.schema(schemas.LAYERS[layer]).parquet(path)
+                for layer, path in {**a, **r}.items()}
+
+    def adopt(self, layers: dict[str, list[str]]) -> None:
+        """Point layers at folders written elsewhere (e.g. a rebuild), in one version."""
+        for layer, paths in layers.items():
+            self.layers[layer] = list(paths)
+        self._commit()
+
+    def scratch(self, name: str) -> str:
+        """A fresh folder inside the warehouse for intermediate tables."""
+        return f"{self.root}/scratch/{name}-{uuid.uuid4().hex}"
+
+    def compact(self, layer: str) -> None:
+        """Rewrite a layer made of many appended folders into one folder."""
+        if len(self.layers.get(layer) or []) > 1:
+            self.replace(layer, self.read(layer))
