@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodtide.functions.text import normalize_text as normalize_text_fn
 from moodtide.operators import activity, duplicates, layers as L, metrics as M, terms, threads
-from moodtide.operators.language import detect_language, language_profiles, sample_labels
+from moodtide.operators import language as lang_ops
 from moodtide.operators.sentiment import score_and_label, sentiment_score as score_texts
 from moodtide.plans import stages
 from moodtide.plans.warehouse import Warehouse
@@ -41,7 +41,7 @@ def _warehouse(spark: SparkSession, d: str, name: str, layers: tuple[str, ...])
 
 def _profiles(spark: SparkSession, d: str) -> DataFrame:
     """Language profiles learned from the labelled samples, materialised once per job."""
-    return language_profiles(_t(spark, d, "lang_samples")).checkpoint()
+    return lang_ops.language_profiles(_t(spark, d, "lang_samples")).checkpoint()
 
 
 def _scored(spark, d) -> DataFrame:
@@ -170,9 +170,10 @@ def normalize_text(spark, d):
     return pending_events(spark, d).select("id", normalize_text_fn("text").alias("text_clean"))
 
 
-def detect_language_job(spark, d):
+def detect_language(spark, d):
+    """Language of each pending event's normalised text (empty texts skipped)."""
     pend = pending_events(spark, d).select("id", normalize_text_fn("text").alias("text_clean"))
-    return detect_language(pend, _profiles(spark, d))
+    return lang_ops.detect_language(pend, _profiles(spark, d))
 
 
 def reject_events(spark, d):
@@ -260,18 +261,18 @@ def jdbc_layer(spark, d, url: str | None = None, table: str | None = None):
 
 
 # -- language and scoring ----------------------------------------------------------
-def language_profiles_job(spark, d):
-    return language_profiles(_t(spark, d, "lang_samples"))
+def language_profiles(spark, d):
+    return lang_ops.language_profiles(_t(spark, d, "lang_samples"))
 
 
 def language_accuracy(spark, d):
     samples = _t(spark, d, "lang_samples")
     train = samples.where(F.col("sample_id") % 2 == 0)
-    test = sample_labels(samples.where(F.col("sample_id") % 2 == 1)).select(
+    test = lang_ops.sample_labels(samples.where(F.col("sample_id") % 2 == 1)).select(
         F.col("sample_id").cast("string").alias("id"), F.col("lang").alias("label"),
         normalize_text_fn("text").alias("text_clean"))
-    profiles = language_profiles(train).checkpoint()
-    pred = detect_language(test, profiles, carry=("label",), keep_empty=True)
+    profiles = lang_ops.language_profiles(train).checkpoint()
+    pred = lang_ops.detect_language(test, profiles, carry=("label",), keep_empty=True)
     return pred.groupBy(F.col("label").alias("lang")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("lang") == F.col("label")).alias("correct"),
@@ -281,7 +282,7 @@ def language_accuracy(spark, d):
 def language_mix(spark, d):
     ev = _t(spark, d, "raw_events").select("id", "created_at", "text").dropDuplicates(["id"])
     norm = ev.select("id", F.to_date("created_at").alias("day"), normalize_text_fn("text").alias("text_clean"))
-    det = detect_language(norm, _profiles(spark, d), carry=("day",), keep_empty=True)
+    det = lang_ops.detect_language(norm, _profiles(spark, d), carry=("day",), keep_empty=True)
     return det.groupBy("day", "lang").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -452,3 +453,20 @@ def duplicate_texts(spark, d):
 
 def near_duplicate_posts(spark, d):
     return duplicates.near_duplicate_posts(_t(spark, d, "messages"))
+
+
+def label_distribution(spark, d, as_of=SNAPSHOT_AS_OF):
+    """Label counts of scored messages over the last seven days (a label with no rows is absent)."""
+    recent = M.filter_recent(_scored(spark, d), as_of)
+    return recent.groupBy("label").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def moving_average(spark, d):
+    """Daily metrics of the current layers with their 7-row moving average."""
+    daily = M.daily_metrics(_scored(spark, d))
+    return daily.select("day", "avg_compound", M.moving_average(daily).alias("ma7"))
+
+
+def daily_series(spark, d):
+    """Trend and volume chart data of the stored rollup: oldest first, day at midnight."""
+    return M.report_trend(_t(spark, d, "daily_metrics")).select("pos", "day", "avg_compound", "volume")
