@@ -61,19 +61,19 @@ def drop_empty_text(df, col: str):
     return df.where(F.length(F.col(col)) > 0)
 
 
+# Punctuation at a token's start that is followed by a letter or digit in the same
+# token, and punctuation at a token's end that follows one (tokens are split on ' ').
+TOKEN_EDGE = f"(?<=^| )[^{ALNUM} ]+(?=[^ ]*[{ALNUM}])|(?<=[{ALNUM}])[^{ALNUM} ]+(?= |$)"
+
+
 def tokens(c) -> Column:
     """Split on spaces, strip non-alphanumerics from token ends, drop tokens under 2 chars.
 
     A token with no letter or digit (an emoticon such as ':)') keeps its punctuation.
+    The stripping is one regex pass over the whole text, not one per token.
     """
-    parts = F.split(_col(c), " ")
-    stripped = F.transform(
-        parts,
-        lambda t: F.when(
-            t.rlike(f"[{ALNUM}]"), F.regexp_replace(t, f"^[^{ALNUM}]+|[^{ALNUM}]+$", "")
-        ).otherwise(t),
-    )
-    return F.filter(stripped, lambda t: F.length(t) >= 2)
+    parts = F.split(F.regexp_replace(_col(c), TOKEN_EDGE, ""), " ")
+    return F.filter(parts, lambda t: F.length(t) >= 2)
 
 
 def count_char(c, ch: str) -> Column:

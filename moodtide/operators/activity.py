@@ -37,7 +37,8 @@ def author_activity(raw: DataFrame) -> DataFrame:
 
 def hashtag_counts(raw: DataFrame) -> DataFrame:
     """Per UTC day and tag, raw events using the tag. Only (id, day, tag) rows are shuffled."""
-    tags = raw.select("id", F.to_date("created_at").alias("day"), F.explode(hashtags("text")).alias("tag"))
+    tags = raw.select("id", F.to_date("created_at").alias("day"), F.explode_outer(hashtags("text")).alias("tag")).where(
+        F.col("tag").isNotNull())
     return tags.dropDuplicates(["id", "tag"]).groupBy("day", "tag").agg(F.count(F.lit(1)).alias("events"))
 
 

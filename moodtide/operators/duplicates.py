@@ -71,7 +71,7 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
         F.struct(F.lit(i).alias("band"), F.xxhash64(*mins[i * ROWS:(i + 1) * ROWS]).alias("key"))
         for i in range(BANDS)
     ])
-    sig = docs.select("doc", F.explode(bands).alias("b")).select("doc", "b.band", "b.key")
+    sig = docs.select("doc", F.explode_outer(bands).alias("b")).select("doc", "b.band", "b.key")
     cand = sig.alias("l").join(sig.alias("r"), ["band", "key"]).where(F.col("l.doc") < F.col("r.doc")).select(
         F.col("l.doc").alias("da"), F.col("r.doc").alias("db")).dropDuplicates()
     d = docs.select("doc", "ids", "sh")

@@ -28,7 +28,7 @@ def language_profiles(samples: DataFrame) -> DataFrame:
     """(lang, gram, weight) learned from labelled samples (columns lang, text)."""
     labelled = sample_labels(samples)
     counts = (
-        labelled.select("lang", F.explode(trigrams("text")).alias("gram"))
+        labelled.select("lang", F.explode_outer(trigrams("text")).alias("gram")).where(F.col("gram").isNotNull())
         .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("cnt"))
     )
     langs = bounded_values(counts, "lang")
@@ -66,7 +66,7 @@ def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text_cl
         F.col(id_col).alias("_id"), *carry, F.substring(F.col(text_col), 1, MAX_DETECT_CHARS).alias("_t")
     )
     nonempty = F.length("_t") > 0
-    grams = texts.where(nonempty).select("_id", F.explode(trigrams("_t")).alias("gram"))
+    grams = texts.where(nonempty).select("_id", F.explode_outer(trigrams("_t")).alias("gram"))
     known = grams.join(wide, "gram", "inner").select(
         "_id", *[F.lit(None).alias(c) for c in carry], *[f"w{i}" for i in range(len(langs))]
     )

@@ -56,7 +56,7 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     lex = broadcast_if_small(lexicon.select(F.col("token").alias("_tok"), F.col("valence").alias("_v")))
     ctx = broadcast_if_small(_context_table(lexicon, modifiers))
 
-    ex = toks.select("_id", "_but", "_toks", F.posexplode("_toks").alias("_pos", "_tok"))
+    ex = toks.select("_id", "_but", "_toks", F.posexplode_outer("_toks").alias("_pos", "_tok"))
     ex = ex.select(
         "_id", "_but", "_pos", "_tok",
         *[F.get(F.col("_toks"), F.col("_pos") - d).alias(f"_p{d}") for d in (1, 2, 3)],

@@ -27,7 +27,7 @@ def token_counts(messages: DataFrame) -> DataFrame:
     aggregated shuffle on token follows.
     """
     sorted_toks = messages.select(F.array_sort(tokens("text_clean")).alias("t"))
-    ex = sorted_toks.select(F.posexplode("t").alias("pos", "token"), "t")
+    ex = sorted_toks.select(F.posexplode_outer("t").alias("pos", "token"), "t").where(F.col("token").isNotNull())
     first = (F.col("pos") == 0) | (F.get(F.col("t"), F.col("pos") - 1) != F.col("token"))
     return ex.groupBy("token").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(first).alias("docs"))
 
@@ -41,7 +41,8 @@ def approx_top_terms(messages: DataFrame, n: int = 20) -> DataFrame:
     """The n most frequent tokens in one scan: a hash aggregation whose map-side
     combine keeps one counter per distinct token per task, then a top-n merge.
     Counts are exact, which meets any approximation bound."""
-    counts = messages.select(F.explode(tokens("text_clean")).alias("token")).groupBy("token").agg(
+    counts = messages.select(F.explode_outer(tokens("text_clean")).alias("token")).where(
+        F.col("token").isNotNull()).groupBy("token").agg(
         F.count(F.lit(1)).alias("est_cnt"))
     return counts.orderBy(F.desc("est_cnt"), F.asc("token")).limit(n)
 
@@ -53,7 +54,8 @@ def trending_terms(messages: DataFrame, as_of: dt.datetime | str, days: int = 7,
     recent = (F.col("created_at") >= t - span) & (F.col("created_at") < t)
     prior = (F.col("created_at") >= t - span - span) & (F.col("created_at") < t - span)
     window = messages.where(F.col("created_at") >= t - span - span).where(F.col("created_at") < t)
-    ex = window.select(recent.alias("_r"), prior.alias("_p"), F.explode(tokens("text_clean")).alias("token"))
+    ex = window.select(recent.alias("_r"), prior.alias("_p"), F.explode_outer(tokens("text_clean")).alias("token")).where(
+        F.col("token").isNotNull())
     c = ex.groupBy("token").agg(F.count_if("_r").alias("recent"), F.count_if("_p").alias("prior"))
     c = c.where(F.col("recent") >= min_recent).withColumn("lift", (F.col("recent") + 1) / (F.col("prior") + 1))
     return _ranked(c, n, [F.desc("lift"), F.asc("token")]).select("rank", "token", "recent", "prior", "lift")
@@ -61,7 +63,8 @@ def trending_terms(messages: DataFrame, as_of: dt.datetime | str, days: int = 7,
 
 def term_sentiment(messages: DataFrame, sentiment: DataFrame, min_docs: int = 50) -> DataFrame:
     scored = messages.select("id", "text_clean").join(sentiment.select("id", "compound", "label"), "id", "inner")
-    ex = scored.select("compound", "label", F.explode(F.array_distinct(tokens("text_clean"))).alias("token"))
+    ex = scored.select("compound", "label", F.explode_outer(F.array_distinct(tokens("text_clean"))).alias("token")).where(
+        F.col("token").isNotNull())
     agg = ex.groupBy("token").agg(
         F.count(F.lit(1)).alias("docs"),
         mean_4dp("compound").alias("avg_compound"),

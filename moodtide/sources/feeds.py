@@ -55,7 +55,8 @@ def _entries(docs: DataFrame) -> DataFrame:
 def scan_feed_entries(fetches: DataFrame) -> DataFrame:
     """One row per RSS item or Atom entry of every usable document."""
     docs = fetches.where(document_problem(F.col("status"), F.col("body")).isNull())
-    ex = _entries(docs).select("fetch_id", "feed_id", "fetched_at", F.posexplode("entries").alias("pos", "e"))
+    ex = _entries(docs).select("fetch_id", "feed_id", "fetched_at", F.posexplode_outer("entries").alias("pos", "e"))
+    ex = ex.where(F.col("pos").isNotNull())
     return ex.select(
         "fetch_id", "feed_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
         *[F.col("e").getField(f).alias(f) for f in ["title", "summary", "link", "author", "published", "updated"]],

@@ -38,7 +38,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 def scan_search_hits(pages: DataFrame) -> DataFrame:
     """One row per element of ``hits``: page_id, fetched_at, pos and the declared fields."""
-    parsed = parse_pages(pages).select("page_id", "fetched_at", F.posexplode("hits").alias("pos", "hit"))
+    parsed = parse_pages(pages).select("page_id", "fetched_at", F.posexplode_outer("hits").alias("pos", "hit"))
+    parsed = parsed.where(F.col("pos").isNotNull())
     return parsed.select(
         "page_id", "fetched_at", F.col("pos").cast("int").alias("pos"),
         *[F.col("hit").getField(f).alias(f) for f in HIT_FIELDS],
