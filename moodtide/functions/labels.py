@@ -33,7 +33,7 @@ def round_half_away(c, digits: int = 4) -> Column:
 def mean_4dp(c) -> Column:
     """Mean of a 4-decimal score, summed as exact integers and divided once."""
     x = _col(c)
-    return F.sum(F.round(x * 10000).cast("bigint")) / F.count(x)
+    return F.sum(F.round(x * 10000).cast("bigint")) / (F.count(x) * 10000)
 
 
 def share(cond: Column, total: Column | None = None) -> Column:

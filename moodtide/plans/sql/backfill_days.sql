@@ -1,6 +1,6 @@
 WITH f AS (
   SELECT CAST(m.created_at AT TIME ZONE 'UTC' AS DATE) AS day,
-         CAST(SUM(CAST(ROUND(s.compound * 10000) AS BIGINT)) AS DOUBLE) / COUNT(s.compound) AS avg_compound,
+         CAST(SUM(CAST(ROUND(s.compound * 10000) AS BIGINT)) AS DOUBLE) / (COUNT(s.compound) * 10000) AS avg_compound,
          CAST(COUNT(CASE WHEN s.label = 'positive' THEN 1 END) AS DOUBLE) / COUNT(*) AS pos_ratio,
          CAST(COUNT(*) AS BIGINT) AS volume
   FROM messages m JOIN sentiment s ON m.id = s.id GROUP BY 1

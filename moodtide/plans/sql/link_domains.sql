@@ -8,7 +8,7 @@ h AS (
   FROM ev WHERE link LIKE '%://%')
 SELECT h.host, CAST(COUNT(*) AS BIGINT) AS events,
        CAST(COUNT(CASE WHEN h.source = 'hn' THEN 1 END) AS BIGINT) AS hn_events, CAST(COUNT(CASE WHEN h.source = 'rss' THEN 1 END) AS BIGINT) AS rss_events,
-       CAST(SUM(CAST(ROUND(s.compound * 10000) AS BIGINT)) AS DOUBLE) / COUNT(s.compound) AS avg_compound
+       CAST(SUM(CAST(ROUND(s.compound * 10000) AS BIGINT)) AS DOUBLE) / (COUNT(s.compound) * 10000) AS avg_compound
 FROM h LEFT JOIN sentiment s ON s.id = h.id
 WHERE h.host <> ''
 GROUP BY h.host

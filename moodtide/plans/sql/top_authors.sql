@@ -1,6 +1,6 @@
 WITH per AS (
   SELECT m.author, COUNT(*) AS messages, COUNT(s.id) AS scored,
-         CAST(SUM(CAST(ROUND(s.compound * 10000) AS BIGINT)) AS DOUBLE) / COUNT(s.compound) AS avg_compound
+         CAST(SUM(CAST(ROUND(s.compound * 10000) AS BIGINT)) AS DOUBLE) / (COUNT(s.compound) * 10000) AS avg_compound
   FROM messages m LEFT JOIN sentiment s ON m.id = s.id
   WHERE m.author IS NOT NULL
   GROUP BY m.author)
