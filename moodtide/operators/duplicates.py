@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.session import reliable_checkpoint
+
 # MinHash banding: BANDS bands of ROWS hashes each. A pair with Jaccard J shares a
 # band with probability 1 - (1 - J^ROWS)^BANDS: above 0.9999 at J = 0.9.
 BANDS, ROWS = 12, 4
@@ -63,7 +65,7 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
     docs = docs.select(F.xxhash64("text_clean").alias("doc"), "ids", shingles(F.col("text_clean")).alias("sh"))
     docs = docs.withColumn("_h", F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(MERSENNE))))
     # Materialise once: the signatures, the pair check and the copies all read it.
-    docs = docs.checkpoint()
+    docs = reliable_checkpoint(docs)
     base = F.col("_h")
     coeffs = _coeffs(BANDS * ROWS)
     mins = [F.array_min(F.transform(base, _universal_hash(a, b))) for a, b in coeffs]

@@ -31,7 +31,9 @@ def language_profiles(samples: DataFrame) -> DataFrame:
         labelled.select("lang", F.explode_outer(trigrams("text")).alias("gram")).where(F.col("gram").isNotNull())
         .groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("cnt"))
     )
-    langs = bounded_values(counts, "lang")
+    # Labels with at least one gram are those with a sample containing a letter; reading
+    # them from the samples avoids running the trigram aggregation just to plan the pivot.
+    langs = bounded_values(labelled.where(F.col("text").rlike(r"\p{L}")), "lang")
     # One row per gram with a count column per language: the vocabulary x label grid
     # is produced by one aggregation and an unpivot, without a cross join.
     wide = counts.groupBy("gram").agg(

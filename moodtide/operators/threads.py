@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.session import reliable_checkpoint
 from moodtide.sources.tables import distinct_events
 
 
@@ -31,7 +32,8 @@ def comment_depth(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("parent").alias("anc"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
         F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
-    ).checkpoint()
+    )
+    state = reliable_checkpoint(state)
     n = state.count()
     for _ in range(max_rounds):
         open_ = state.where(F.col("root").isNull() & (F.col("dist") <= n))
@@ -45,7 +47,7 @@ def comment_depth(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.when(F.col("root").isNull(), F.col("dist") + F.coalesce(F.col("d2"), F.lit(0))).otherwise(F.col("dist")).alias("dist"),
             F.coalesce(F.col("root"), F.col("r2")).alias("root"),
         )
-        state = stepped.checkpoint()
+        state = reliable_checkpoint(stepped)
     return state.select(
         "id",
         F.when(F.col("root").isNotNull(), F.col("dist")).cast("int").alias("depth"),

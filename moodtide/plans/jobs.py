@@ -19,7 +19,7 @@ from moodtide.operators import language as lang_ops
 from moodtide.operators.sentiment import score_and_label, sentiment_score as score_texts
 from moodtide.plans import stages
 from moodtide.plans.warehouse import Warehouse
-from moodtide.session import ensure_utc, new_work_path
+from moodtide.session import ensure_utc, new_work_path, reliable_checkpoint
 from moodtide.sources import feeds, jdbc, search
 from moodtide.sources.tables import read_table, table_path
 
@@ -41,7 +41,7 @@ def _warehouse(spark: SparkSession, d: str, name: str, layers: tuple[str, ...])
 
 def _profiles(spark: SparkSession, d: str) -> DataFrame:
     """Language profiles learned from the labelled samples, materialised once per job."""
-    return lang_ops.language_profiles(_t(spark, d, "lang_samples")).checkpoint()
+    return reliable_checkpoint(lang_ops.language_profiles(_t(spark, d, "lang_samples")))
 
 
 def _scored(spark, d) -> DataFrame:
@@ -271,7 +271,7 @@ def language_accuracy(spark, d):
     test = lang_ops.sample_labels(samples.where(F.col("sample_id") % 2 == 1)).select(
         F.col("sample_id").cast("string").alias("id"), F.col("lang").alias("label"),
         normalize_text_fn("text").alias("text_clean"))
-    profiles = lang_ops.language_profiles(train).checkpoint()
+    profiles = reliable_checkpoint(lang_ops.language_profiles(train))
     pred = lang_ops.detect_language(test, profiles, carry=("label",), keep_empty=True)
     return pred.groupBy(F.col("label").alias("lang")).agg(
         F.count(F.lit(1)).alias("samples"),
@@ -420,8 +420,6 @@ def thread_sentiment(spark, d):
 
 
 def comment_depth(spark, d):
-    from moodtide.session import shared_dir
-    shared_dir(spark)
     return threads.comment_depth(_t(spark, d, "raw_events"))
 
 

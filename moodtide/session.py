@@ -53,6 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Unlike a local checkpoint this survives the loss of an executor.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/moodtide/{name}-{uuid.uuid4().hex[:12]}"
