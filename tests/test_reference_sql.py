@@ -5,6 +5,7 @@ import os
 import pytest
 
 from moodtide.plans import jobs, sql
+from moodtide.streaming import jobs as stream_jobs
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_root
 
@@ -19,5 +20,6 @@ def test_job_matches_reference_sql(spark, folder, name):
         d = os.path.join(os.path.dirname(data_root().rstrip("/")), folder)
     if not os.path.isdir(d):
         pytest.skip(f"no {folder} tables")
-    got = getattr(jobs, name)(spark, d).collect()
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    got = job(spark, d).collect()
     assert diff(got, duckdb_rows(d, sql.load(name))) == ""
