@@ -12,19 +12,32 @@ from moodtide.functions.payload import as_of_lit
 from moodtide.sources.tables import distinct_events
 
 
-def pending_events(raw: DataFrame, messages: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+def absent_from(rows: DataFrame, stored: DataFrame, key: str = "id", small: bool = False) -> DataFrame:
+    """Rows whose key is not in ``stored``.
+
+    With ``small`` (a micro-batch, size-checked by the caller) the stored table is
+    probed with a broadcast of the batch's keys, so only its key column is scanned
+    and nothing of it is shuffled; otherwise both sides shuffle on the key.
+    """
+    if not small:
+        return rows.join(stored.select(key), key, "left_anti")
+    keys = F.broadcast(rows.select(key).distinct())
+    seen = stored.select(key).join(keys, key, "left_semi")
+    return rows.join(F.broadcast(seen), key, "left_anti")
+
+
+def pending_events(raw: DataFrame, messages: DataFrame, rejected: DataFrame | None = None,
+                   small: bool = False) -> DataFrame:
     """Raw events not cleaned yet (nor rejected): id, text, source, created_at, author."""
-    pend = distinct_events(raw, "text", "source", "created_at", "author").join(
-        messages.select("id"), "id", "left_anti"
-    )
+    pend = absent_from(distinct_events(raw, "text", "source", "created_at", "author"), messages, small=small)
     if rejected is not None:
-        pend = pend.join(rejected.select("id"), "id", "left_anti")
+        pend = absent_from(pend, rejected, small=small)
     return pend.select("id", "text", "source", "created_at", "author")
 
 
-def pending_messages(messages: DataFrame, sentiment: DataFrame) -> DataFrame:
+def pending_messages(messages: DataFrame, sentiment: DataFrame, small: bool = False) -> DataFrame:
     """Messages with no sentiment row; a stored NULL score counts as scored."""
-    return messages.select("id", "text_clean").join(sentiment.select("id"), "id", "left_anti")
+    return absent_from(messages.select("id", "text_clean"), sentiment, small=small)
 
 
 def take_batch(pending: DataFrame, n: int = 1000, key: str = "id") -> DataFrame:

@@ -21,7 +21,7 @@ from moodtide.plans import stages
 from moodtide.plans.warehouse import Warehouse
 from moodtide.session import ensure_utc, new_work_path, reliable_checkpoint
 from moodtide.sources import feeds, jdbc, search
-from moodtide.sources.tables import read_table, table_path
+from moodtide.sources.tables import read_table, table_path, table_version
 
 # Reference time of a run over the stored snapshot: posts run to the end of
 # February 2024, so the run happens at the start of March.
@@ -39,9 +39,19 @@ def _warehouse(spark: SparkSession, d: str, name: str, layers: tuple[str, ...])
     return Warehouse(spark, new_work_path(spark, name), seeds={l: [table_path(d, l)] for l in layers})
 
 
+_PROFILE_CACHE: dict[tuple, DataFrame] = {}
+
+
 def _profiles(spark: SparkSession, d: str) -> DataFrame:
-    """Language profiles learned from the labelled samples, materialised once per job."""
-    return reliable_checkpoint(lang_ops.language_profiles(_t(spark, d, "lang_samples")))
+    """Language profiles learned from the labelled samples.
+
+    The model is materialised in the shared checkpoint folder and reused by later
+    jobs of the same application for as long as the sample table is unchanged.
+    """
+    key = (spark.sparkContext.applicationId, table_version(table_path(d, "lang_samples")))
+    if key not in _PROFILE_CACHE:
+        _PROFILE_CACHE[key] = reliable_checkpoint(lang_ops.language_profiles(_t(spark, d, "lang_samples")))
+    return _PROFILE_CACHE[key]
 
 
 def _scored(spark, d) -> DataFrame:

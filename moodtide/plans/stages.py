@@ -18,6 +18,15 @@ from moodtide.operators import metrics as M
 from moodtide.operators.language import detect_language
 from moodtide.operators.sentiment import score_and_label
 from moodtide.plans.warehouse import Warehouse
+from moodtide.session import BROADCAST_MAX_ROWS
+
+# A micro-batch at or below this many rows has its keys broadcast when it is
+# checked against the stored layers.
+SMALL_BATCH_ROWS = min(BROADCAST_MAX_ROWS, 1_000_000)
+
+
+def is_small(df: DataFrame) -> bool:
+    return df.limit(SMALL_BATCH_ROWS + 1).count() <= SMALL_BATCH_ROWS
 from moodtide.sources import feeds, search
 
 
@@ -87,7 +96,8 @@ def clean_messages(wh: Warehouse, profiles: DataFrame, candidates: DataFrame | N
     lowest ids; by default there is no cap.
     """
     raw = wh.read("raw_events") if candidates is None else candidates
-    pending = L.pending_events(raw, wh.read("messages"), wh.read("rejected"))
+    small = candidates is not None and is_small(candidates)
+    pending = L.pending_events(raw, wh.read("messages"), wh.read("rejected"), small=small)
     if batch is not None:
         pending = L.take_batch(pending, batch)
     staged_path = wh.scratch("classified")
@@ -113,7 +123,8 @@ def score_messages(wh: Warehouse, lexicon: DataFrame, modifiers: DataFrame, as_o
     stored rows (scored_at included) are never touched.
     """
     msgs = wh.read("messages") if candidates is None else candidates
-    pending = L.pending_messages(msgs, wh.read("sentiment"))
+    small = candidates is not None and is_small(candidates)
+    pending = L.pending_messages(msgs, wh.read("sentiment"), small=small)
     if batch is not None:
         pending = L.take_batch(pending, batch)
     return wh.append("sentiment", score_pending(pending, lexicon, modifiers, as_of))

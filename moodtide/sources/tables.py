@@ -11,6 +11,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_version(path: str) -> tuple:
+    """(path, size, modification time) of a stored table, to tell when it changed."""
+    import pyarrow.fs as pafs
+
+    fs, p = pafs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    info = fs.get_file_info(p)
+    if info.type == pafs.FileType.Directory:
+        files = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+        return (path, sum(f.size or 0 for f in files), max((f.mtime_ns or 0) for f in files) if files else 0)
+    return (path, info.size, info.mtime_ns)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table; layer tables are read with their declared schema."""
     reader = spark.read
