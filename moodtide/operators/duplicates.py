@@ -55,16 +55,20 @@ def _universal_hash(a: int, b: int):
 def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity: float = 0.5) -> DataFrame:
     """Pairs (id_a < id_b) of messages whose shingle sets have Jaccard >= min_similarity.
 
-    Identical texts are collapsed first, so LSH candidates are pairs of distinct
-    texts; the id pairs of identical texts (similarity 1) are expanded at the end.
-    Candidates come from MinHash bands joined on (band, band hash); the reported
-    similarity is the exact Jaccard of the pair.
+    Identical texts are collapsed to one document, so LSH candidates are pairs of
+    distinct texts; ids stay in a separate (doc, id) table and are attached by
+    joins at the end, so no group of ids is ever gathered into one row. Candidates
+    come from MinHash bands joined on (band, band hash); the reported similarity
+    is the exact Jaccard of the pair. Ids sharing one text are pairs with
+    similarity 1, which the result must list in full.
     """
     words = F.size(F.split("text_clean", " "))
-    docs = messages.where(words >= min_words).groupBy("text_clean").agg(F.collect_list("id").alias("ids"))
-    docs = docs.select(F.xxhash64("text_clean").alias("doc"), "ids", shingles(F.col("text_clean")).alias("sh"))
+    kept = messages.where(words >= min_words).select("id", F.md5("text_clean").alias("doc"), "text_clean")
+    ids = kept.select("doc", "id")
+    docs = kept.groupBy("doc").agg(F.first("text_clean").alias("text_clean"))
+    docs = docs.select("doc", shingles(F.col("text_clean")).alias("sh"))
     docs = docs.withColumn("_h", F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(MERSENNE))))
-    # Materialise once: the signatures, the pair check and the copies all read it.
+    # Materialise once: the signatures and the pair check both read it.
     docs = reliable_checkpoint(docs)
     base = F.col("_h")
     coeffs = _coeffs(BANDS * ROWS)
@@ -76,15 +80,15 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
     sig = docs.select("doc", F.explode_outer(bands).alias("b")).select("doc", "b.band", "b.key")
     cand = sig.alias("l").join(sig.alias("r"), ["band", "key"]).where(F.col("l.doc") < F.col("r.doc")).select(
         F.col("l.doc").alias("da"), F.col("r.doc").alias("db")).dropDuplicates()
-    d = docs.select("doc", "ids", "sh")
-    pairs = cand.join(d.withColumnsRenamed({"doc": "da", "ids": "ia", "sh": "sa"}), "da").join(
-        d.withColumnsRenamed({"doc": "db", "ids": "ib", "sh": "sb"}), "db")
+    d = docs.select("doc", "sh")
+    pairs = cand.join(d.withColumnsRenamed({"doc": "da", "sh": "sa"}), "da").join(
+        d.withColumnsRenamed({"doc": "db", "sh": "sb"}), "db")
     jac = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    pairs = pairs.select("ia", "ib", jac.alias("similarity")).where(F.col("similarity") >= min_similarity)
-    cross = pairs.select(F.explode("ia").alias("x"), "ib", "similarity").select(
-        "x", F.explode("ib").alias("y"), "similarity")
-    same = docs.where(F.size("ids") > 1).select(F.explode("ids").alias("x"), "ids").select(
-        "x", F.explode("ids").alias("y"), F.lit(1.0).alias("similarity")).where(F.col("x") < F.col("y"))
+    pairs = pairs.select("da", "db", jac.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    cross = pairs.join(ids.withColumnsRenamed({"doc": "da", "id": "x"}), "da").join(
+        ids.withColumnsRenamed({"doc": "db", "id": "y"}), "db").select("x", "y", "similarity")
+    same = ids.alias("a").join(ids.alias("b"), "doc").where(F.col("a.id") < F.col("b.id")).select(
+        F.col("a.id").alias("x"), F.col("b.id").alias("y"), F.lit(1.0).alias("similarity"))
     both = cross.unionByName(same)
     return both.select(
         F.least("x", "y").alias("id_a"), F.greatest("x", "y").alias("id_b"), "similarity"
