@@ -36,18 +36,19 @@ def comment_depth(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = reliable_checkpoint(state)
     n = state.count()
     for _ in range(max_rounds):
-        open_ = state.where(F.col("root").isNull() & (F.col("dist") <= n))
-        if open_.limit(1).count() == 0:
+        open_ = state.where(F.col("root").isNull())
+        if open_.where(F.col("dist") <= n).limit(1).count() == 0:
             break
+        # Only unresolved nodes take a step; resolved ones are carried over unchanged.
         look = state.select(F.col("id").alias("anc"), F.col("anc").alias("a2"),
                             F.col("dist").alias("d2"), F.col("root").alias("r2"))
-        stepped = state.join(look, "anc", "left").select(
+        stepped = open_.join(look, "anc", "left").select(
             "id",
-            F.when(F.col("root").isNull() & F.col("r2").isNull(), F.col("a2")).otherwise(F.col("anc")).alias("anc"),
-            F.when(F.col("root").isNull(), F.col("dist") + F.coalesce(F.col("d2"), F.lit(0))).otherwise(F.col("dist")).alias("dist"),
-            F.coalesce(F.col("root"), F.col("r2")).alias("root"),
+            F.when(F.col("r2").isNull(), F.col("a2")).otherwise(F.col("anc")).alias("anc"),
+            (F.col("dist") + F.coalesce(F.col("d2"), F.lit(0))).alias("dist"),
+            F.col("r2").alias("root"),
         )
-        state = reliable_checkpoint(stepped)
+        state = reliable_checkpoint(state.where(F.col("root").isNotNull()).unionByName(stepped))
     return state.select(
         "id",
         F.when(F.col("root").isNotNull(), F.col("dist")).cast("int").alias("depth"),
