@@ -181,6 +181,11 @@ def filter_recent(df: DataFrame, as_of: dt.datetime | str, days: int = 7) -> Dat
     return df.where(F.col("created_at") >= as_of_lit(as_of) - F.make_dt_interval(F.lit(days)))
 
 
+def sort_labels(distribution: DataFrame) -> DataFrame:
+    """Label counts largest first; ties broken by label, a NULL label last."""
+    return distribution.orderBy(F.desc("cnt"), F.asc_nulls_last("label"))
+
+
 def report_label_mix(scored: DataFrame, as_of: dt.datetime | str, days: int = 7) -> DataFrame:
     """Label counts and shares over the recent window, largest first (pos from 1)."""
     dist = filter_recent(scored, as_of, days).groupBy("label").agg(F.count(F.lit(1)).alias("cnt"))

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtide.functions import labels, payload
+from moodtide.functions import text as textfn
 from moodtide.functions.text import normalize_text as normalize_text_fn
 from moodtide.operators import activity, duplicates, layers as L, metrics as M, terms, threads
 from moodtide.operators import language as lang_ops
@@ -21,7 +23,7 @@ from moodtide.plans import stages
 from moodtide.plans.warehouse import Warehouse
 from moodtide.session import ensure_utc, new_work_path, reliable_checkpoint
 from moodtide.sources import feeds, jdbc, search
-from moodtide.sources.tables import read_table, table_path, table_version
+from moodtide.sources.tables import distinct_events, read_table, table_path, table_version
 
 # Reference time of a run over the stored snapshot: posts run to the end of
 # February 2024, so the run happens at the start of March.
@@ -478,3 +480,103 @@ def moving_average(spark, d):
 def daily_series(spark, d):
     """Trend and volume chart data of the stored rollup: oldest first, day at midnight."""
     return M.report_trend(_t(spark, d, "daily_metrics")).select("pos", "day", "avg_compound", "volume")
+
+
+# -- filters and orderings of the stages, over whole stored tables ----------------
+def drop_empty_text(spark, d):
+    """Every raw event's normalised text, rows whose text normalises to nothing dropped."""
+    norm = _t(spark, d, "raw_events").select("id", normalize_text_fn("text").alias("text_clean"))
+    return textfn.drop_empty_text(norm, "text_clean")
+
+
+def filter_language(spark, d, keep: str = "en"):
+    """Distinct raw events whose normalised text is in ``keep`` or has no detectable language."""
+    events = distinct_events(_t(spark, d, "raw_events"), "text")
+    norm = textfn.drop_empty_text(events.select("id", normalize_text_fn("text").alias("text_clean")), "text_clean")
+    detected = lang_ops.detect_language(norm, _profiles(spark, d))
+    return detected.where(F.col("lang").isNull() | (F.col("lang") == keep))
+
+
+def filter_recent(spark, d, as_of=None, days: int = 7):
+    """Scored messages of the last ``days`` days up to ``as_of`` (default: the newest message)."""
+    messages = _t(spark, d, "messages")
+    if as_of is None:
+        as_of = messages.agg(F.max("created_at")).first()[0] or SNAPSHOT_AS_OF
+    scored = M.join_scores(messages, _t(spark, d, "sentiment"))
+    return M.filter_recent(scored, as_of, days).select("id", "created_at", "compound", "label")
+
+
+def sort_labels(spark, d):
+    """Label counts over all scored messages, largest first."""
+    dist = _scored(spark, d).groupBy("label").agg(F.count(F.lit(1)).alias("cnt"))
+    return M.sort_labels(dist)
+
+
+# -- column functions, applied over whole stored tables ---------------------------
+def _hits(spark, d) -> DataFrame:
+    return search.scan_search_hits(_t(spark, d, "search_pages"))
+
+
+def _entries(spark, d) -> DataFrame:
+    return feeds.scan_feed_entries(_t(spark, d, "feed_fetches"))
+
+
+def pick_text(spark, d):
+    """Each landed hit's text: the title when non-empty, else the comment, stripped."""
+    return _hits(spark, d).select("page_id", "pos", payload.pick_text("title", "comment_text").alias("text"))
+
+
+def hit_id(spark, d):
+    return _hits(spark, d).select("page_id", "pos", payload.hit_id("objectID").alias("id"))
+
+
+def epoch_to_timestamp(spark, d):
+    return _hits(spark, d).select(
+        "page_id", "pos", "created_at_i", payload.epoch_to_timestamp("created_at_i").alias("created_at"))
+
+
+def pack_meta(spark, d):
+    """Each landed hit's source-specific fields as one JSON object."""
+    meta = payload.pack_meta(url=F.col("url"), points=F.col("points"), parent_id=F.col("parent_id"),
+                             story_id=F.col("story_id"), story_title=F.col("story_title"))
+    return _hits(spark, d).select("page_id", "pos", meta.alias("meta"))
+
+
+def join_title_summary(spark, d):
+    """Each feed entry's text: stripped title and summary joined with '. '."""
+    return _entries(spark, d).select("fetch_id", "pos", payload.join_title_summary("title", "summary").alias("text"))
+
+
+def entry_timestamp(spark, d, as_of=SNAPSHOT_AS_OF):
+    return _entries(spark, d).select(
+        "fetch_id", "pos", payload.entry_timestamp("published", "updated", as_of).alias("created_at"))
+
+
+def entry_id(spark, d):
+    return _entries(spark, d).select(
+        "fetch_id", "pos", payload.entry_id("link", "title", "published", "updated").alias("id"))
+
+
+def strip_urls(spark, d):
+    return _t(spark, d, "raw_events").select("id", textfn.strip_urls("text").alias("text"))
+
+
+def strip_tags(spark, d):
+    return _t(spark, d, "raw_events").select("id", textfn.strip_tags("text").alias("text"))
+
+
+def fold_case(spark, d):
+    return _t(spark, d, "raw_events").select("id", textfn.fold_case("text").alias("text"))
+
+
+def collapse_whitespace(spark, d):
+    return _t(spark, d, "raw_events").select("id", textfn.collapse_whitespace("text").alias("text"))
+
+
+def sentiment_label(spark, d):
+    """Each stored score with the label its value gives."""
+    return _t(spark, d, "sentiment").select("id", "compound", labels.sentiment_label("compound").alias("label"))
+
+
+def volume_caption(spark, d):
+    return _t(spark, d, "daily_metrics").select("day", "volume", labels.volume_caption("volume").alias("caption"))

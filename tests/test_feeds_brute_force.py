@@ -90,3 +90,17 @@ def test_feed_entries_and_events_match_python(spark, folder):
     assert got == want
     events = {(r["fetch_id"], r["pos"]): (r["id"], r["created_at"], r["text"]) for r in jobs.entries_to_events(spark, d).collect()}
     assert events == {k: python_event(v) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_column_functions_match_python(spark, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    want = {k: python_event(v) for k, v in python_entries(d).items()}
+    ids = {(r["fetch_id"], r["pos"]): r["id"] for r in jobs.entry_id(spark, d).collect()}
+    times = {(r["fetch_id"], r["pos"]): r["created_at"] for r in jobs.entry_timestamp(spark, d).collect()}
+    texts = {(r["fetch_id"], r["pos"]): r["text"] for r in jobs.join_title_summary(spark, d).collect()}
+    assert ids == {k: v[0] for k, v in want.items()}
+    assert times == {k: v[1] for k, v in want.items()}
+    assert texts == {k: v[2] for k, v in want.items()}
