@@ -23,3 +23,15 @@ def test_job_matches_reference_sql(spark, folder, name):
     job = getattr(jobs, name, None) or getattr(stream_jobs, name)
     got = job(spark, d).collect()
     assert diff(got, duckdb_rows(d, sql.load(name))) == ""
+
+
+@pytest.mark.parametrize("as_of", ["2024-02-10 00:00:00", "2024-02-20 00:00:00"])
+def test_trending_terms_inside_the_stored_range(spark, as_of):
+    """The stored posts end before the default run time; move it inside so both windows hold rows."""
+    from moodtide.operators import terms
+    d = os.path.join(data_root(), "sf0.01")
+    messages = spark.read.parquet(os.path.join(d, "messages.parquet"))
+    got = terms.trending_terms(messages, as_of).collect()
+    want = duckdb_rows(d, sql.load("trending_terms").replace("2024-03-01 00:00:00", as_of))
+    assert len(want) > 0
+    assert diff(got, want) == ""
