@@ -104,3 +104,91 @@ def test_feed_column_functions_match_python(spark, folder):
     assert ids == {k: v[0] for k, v in want.items()}
     assert times == {k: v[1] for k, v in want.items()}
     assert texts == {k: v[2] for k, v in want.items()}
+
+
+def _well_formed(body):
+    try:
+        ET.fromstring(body.encode())
+        return True
+    except ET.ParseError:
+        return False
+
+
+def python_search_problem(status, body):
+    import json
+    if status != 200:
+        return "http_status"
+    if not body:
+        return "empty"
+    try:
+        doc = json.loads(body)
+    except ValueError:
+        return "unparseable"
+    if not (isinstance(doc, dict) and isinstance(doc.get("hits"), list)):
+        return "no_hits"
+    return None
+
+
+def python_feed_problem(status, body):
+    if status != 200:
+        return "http_status"
+    if not body:
+        return "empty"
+    return None if _well_formed(body) else "unparseable"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_health_matches_python(spark, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    entries = {}
+    for fetch_id, _ in python_entries(d):
+        entries[fetch_id] = entries.get(fetch_id, 0) + 1
+    want = {}
+    for s in pq.read_table(f"{d}/feed_sources.parquet").to_pylist():
+        want[s["feed_id"]] = [s["url"], 0, 0, 0, 0, None]
+    for f in pq.read_table(f"{d}/feed_fetches.parquet").to_pylist():
+        if f["feed_id"] not in want:
+            continue
+        w = want[f["feed_id"]]
+        w[1] += 1
+        w[2] += f["status"] is not None and f["status"] != 200
+        w[3] += f["status"] == 200 and not (f["body"] and _well_formed(f["body"]))
+        w[4] += entries.get(f["fetch_id"], 0)
+        w[5] = f["fetched_at"] if w[5] is None or (f["fetched_at"] and f["fetched_at"] > w[5]) else w[5]
+    got = {r["feed_id"]: [r["url"], r["fetches"], r["failed"], r["malformed"], r["entries"], r["latest_fetch"]]
+           for r in jobs.feed_health(spark, d).collect()}
+    naive = [None if v[5] is None else v[5].replace(tzinfo=None) for v in want.values()]
+    assert got == {k: [v[0], v[1], int(v[2]), int(v[3]), v[4], t] for (k, v), t in zip(want.items(), naive)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_python(spark, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    want = set()
+    for p in pq.read_table(f"{d}/search_pages.parquet").to_pylist():
+        reason = python_search_problem(p["status"], p["body"])
+        if reason:
+            want.add(("search_pages", p["page_id"], reason))
+    for f in pq.read_table(f"{d}/feed_fetches.parquet").to_pylist():
+        reason = python_feed_problem(f["status"], f["body"])
+        if reason:
+            want.add(("feed_fetches", f["fetch_id"], reason))
+    rows = jobs.quarantine_bad_payloads(spark, d).collect()
+    assert len(rows) == len(want)
+    assert {(r["source_table"], r["payload_id"], r["reason"]) for r in rows} == want
+
+
+def test_search_problem_on_odd_bodies(spark):
+    from pyspark.sql import functions as F
+    from moodtide.sources import search
+    # Made-up page bodies covering each reason, including JSON that is not an object.
+    cases = [(200, '{"hits": []}'), (200, '{"hits": [{"objectID": "1"}]}'), (200, '{"nbHits": 3}'),
+             (200, '{"hits": {"a": 1}}'), (200, "[1, 2]"), (200, "17"), (200, "{not json"), (200, ""),
+             (200, None), (500, '{"hits": []}'), (404, None)]
+    df = spark.createDataFrame(cases, "status int, body string")
+    got = [r[0] for r in df.select(search.body_problem(F.col("status"), F.col("body"))).collect()]
+    assert got == [python_search_problem(s, b) for s, b in cases]
