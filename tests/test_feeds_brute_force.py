@@ -192,3 +192,33 @@ def test_search_problem_on_odd_bodies(spark):
     df = spark.createDataFrame(cases, "status int, body string")
     got = [r[0] for r in df.select(search.body_problem(F.col("status"), F.col("body"))).collect()]
     assert got == [python_search_problem(s, b) for s, b in cases]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_union_sources_is_the_bag_of_both_parts(spark, folder):
+    """Search rows passing the topic and lookback filters (by their reference SQL) plus every feed row."""
+    import collections
+    import json
+    import os
+    from moodtide.plans import sql
+    from tests.compare import duckdb_rows
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    search_sql = (f"WITH h AS ({sql.load('hits_to_events')}), t AS ({sql.load('filter_topic')}), "
+                  f"l AS ({sql.load('filter_lookback')}) "
+                  "SELECT h.id, h.source, h.created_at, h.author, h.text, h.lang, h.meta "
+                  "FROM h JOIN t USING (page_id, pos) JOIN l USING (page_id, pos)")
+    cols = ["id", "source", "created_at", "author", "text", "lang", "meta"]
+
+    def key(row):
+        row = list(row)
+        if isinstance(row[2], dt.datetime) and row[2].tzinfo is not None:
+            row[2] = row[2].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        row[6] = None if row[6] is None else json.dumps(json.loads(row[6]), sort_keys=True)
+        return tuple(row)
+
+    want = collections.Counter(key(r) for r in duckdb_rows(d, search_sql))
+    want.update(key([r[c] for c in cols]) for r in jobs.entries_to_events(spark, d).collect())
+    got = collections.Counter(key([r[c] for c in cols]) for r in jobs.union_sources(spark, d).collect())
+    assert sum(got.values()) == sum(want.values())
+    assert got == want
