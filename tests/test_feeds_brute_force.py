@@ -222,3 +222,42 @@ def test_union_sources_is_the_bag_of_both_parts(spark, folder):
     got = collections.Counter(key([r[c] for c in cols]) for r in jobs.union_sources(spark, d).collect())
     assert sum(got.values()) == sum(want.values())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingest_keeps_the_earliest_landing_of_each_new_id(spark, folder):
+    import json
+    import os
+    from moodtide.plans import sql
+    from tests.compare import duckdb_rows
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    search_sql = (f"WITH h AS ({sql.load('hits_to_events')}), t AS ({sql.load('filter_topic')}), "
+                  f"l AS ({sql.load('filter_lookback')}) "
+                  "SELECT p.fetched_at, h.page_id, h.pos, h.id, h.source, h.created_at, h.author, h.text, h.meta "
+                  "FROM h JOIN t USING (page_id, pos) JOIN l USING (page_id, pos) JOIN search_pages p USING (page_id)")
+
+    def naive(t):
+        return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t is not None and t.tzinfo else t
+
+    landed = [(naive(r[0]), r[1], r[2], r[3:]) for r in duckdb_rows(d, search_sql)]
+    fetched = {f["fetch_id"]: naive(f["fetched_at"]) for f in pq.read_table(f"{d}/feed_fetches.parquet").to_pylist()}
+    for r in jobs.entries_to_events(spark, d).collect():
+        landed.append((fetched[r["fetch_id"]], r["fetch_id"], r["pos"],
+                       (r["id"], r["source"], r["created_at"], r["author"], r["text"], r["meta"])))
+    stored = {r["id"] for r in pq.read_table(f"{d}/raw_events.parquet").to_pylist()}
+    first = {}
+    for t, payload_id, pos, row in sorted(landed, key=lambda x: (x[0], x[1], x[2])):
+        if row[0] not in stored and row[0] not in first:
+            first[row[0]] = row
+
+    def canon(row):
+        meta = None if row[5] is None else json.dumps(json.loads(row[5]), sort_keys=True)
+        return (row[1], naive(row[2]), row[3], row[4], meta)
+
+    assert first, "the landing should hold ids not yet stored"
+    got = jobs.ingest_events(spark, d).collect()
+    assert len(got) == len({r["id"] for r in got})
+    assert all(r["lang"] is None and r["ingested_at"] == dt.datetime(2024, 3, 1) for r in got)
+    assert {r["id"]: canon((r["id"], r["source"], r["created_at"], r["author"], r["text"], r["meta"])) for r in got} == \
+        {k: canon(v) for k, v in first.items()}
