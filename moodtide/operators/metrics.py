@@ -59,6 +59,33 @@ def source_comparison(scored: DataFrame) -> DataFrame:
     )
 
 
+def source_sentiment_gap(scored: DataFrame, search_source: str = "hn", feed_source: str = "rss",
+                         z: float = 1.96) -> DataFrame:
+    """Per day, mean sentiment of search posts minus that of feed posts, with a Welch t-test.
+
+    One aggregation on the day (combined map-side, so a hot day costs no more than
+    others) carries count, exact mean and sample variance of each source. ``t`` is
+    NULL when a side has fewer than two scores or both variances are zero;
+    ``significant`` is |t| >= z (1.96: two-sided 5% under the normal approximation).
+    """
+    src = F.col("source")
+    search_x = F.when(src == search_source, F.col("compound"))
+    feed_x = F.when(src == feed_source, F.col("compound"))
+    per_day = scored.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.count(search_x).alias("n_search"), mean_4dp(search_x).alias("avg_search"),
+        F.var_samp(search_x).alias("_vs"),
+        F.count(feed_x).alias("n_feed"), mean_4dp(feed_x).alias("avg_feed"),
+        F.var_samp(feed_x).alias("_vf"),
+    )
+    se = F.sqrt(F.col("_vs") / F.col("n_search") + F.col("_vf") / F.col("n_feed"))
+    gap = F.col("avg_search") - F.col("avg_feed")
+    t = F.when((F.col("n_search") >= 2) & (F.col("n_feed") >= 2) & (se > 0), gap / se)
+    return per_day.select(
+        "day", "n_search", "avg_search", "n_feed", "avg_feed", gap.alias("gap"), t.alias("t"),
+        F.coalesce(F.abs(t) >= z, F.lit(False)).alias("significant"),
+    )
+
+
 def overall_sentiment(scored: DataFrame) -> DataFrame:
     """Always one row, also for an empty input."""
     return scored.agg(

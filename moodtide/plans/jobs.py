@@ -339,6 +339,11 @@ def source_comparison(spark, d):
     return M.source_comparison(_scored(spark, d))
 
 
+def source_sentiment_gap(spark, d):
+    """Per day, search minus feed mean sentiment, with a significance flag."""
+    return M.source_sentiment_gap(_scored(spark, d))
+
+
 def ma7_by_source(spark, d):
     return M.ma7_by_source(_scored(spark, d))
 

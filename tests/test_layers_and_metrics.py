@@ -88,3 +88,46 @@ def test_merge_days_never_deletes(spark):
     fresh = spark.createDataFrame([(dt.date(2024, 1, 1), 0.3, 1.0, 5)], "day date, avg_compound double, pos_ratio double, volume bigint")
     out = sorted(tuple(r) for r in M.merge_days(stored, fresh).collect())
     assert out == [(dt.date(2023, 12, 1), 0.1, 0.5, 2), (dt.date(2024, 1, 1), 0.3, 1.0, 5)]
+
+
+def test_source_sentiment_gap_edge_days(spark):
+    import math
+    import statistics
+    from moodtide.operators import metrics as M
+    D = dt.datetime
+    rows = [
+        # two scores per side, so the test runs
+        ("a", D(2024, 2, 1, 1), "hn", 0.5), ("b", D(2024, 2, 1, 2), "hn", 0.7),
+        ("c", D(2024, 2, 1, 3), "rss", -0.2), ("d", D(2024, 2, 1, 23, 59), "rss", 0.0),
+        # one side only
+        ("e", D(2024, 2, 2, 5), "hn", 0.3), ("f", D(2024, 2, 2, 6), "hn", 0.1),
+        # a single feed score: no variance on that side
+        ("g", D(2024, 2, 3), "hn", 0.2), ("h", D(2024, 2, 3, 1), "hn", 0.4), ("i", D(2024, 2, 3, 2), "rss", 0.9),
+        # equal scores on both sides: zero variance, no t
+        ("j", D(2024, 2, 4), "hn", 0.1), ("k", D(2024, 2, 4), "hn", 0.1),
+        ("l", D(2024, 2, 4), "rss", 0.1), ("m", D(2024, 2, 4), "rss", 0.1),
+        # another source and a NULL score are ignored by both sides
+        ("n", D(2024, 2, 1, 4), "other", 0.9), ("o", D(2024, 2, 1, 5), "hn", None),
+    ]
+    scored = spark.createDataFrame(rows, "id string, created_at timestamp, source string, compound double")
+    got = {r["day"]: r for r in M.source_sentiment_gap(scored).collect()}
+
+    def side(day, src):
+        return [c for _, t, s, c in rows if t.date() == day and s == src and c is not None]
+
+    assert set(got) == {dt.date(2024, 2, d) for d in (1, 2, 3, 4)}
+    for day, r in got.items():
+        s, f = side(day, "hn"), side(day, "rss")
+        assert (r["n_search"], r["n_feed"]) == (len(s), len(f))
+        ms = statistics.fmean(s) if s else None
+        mf = statistics.fmean(f) if f else None
+        assert r["avg_search"] == pytest.approx(ms) if s else r["avg_search"] is None
+        assert r["avg_feed"] == pytest.approx(mf) if f else r["avg_feed"] is None
+        t = None
+        if len(s) >= 2 and len(f) >= 2:
+            se = math.sqrt(statistics.variance(s) / len(s) + statistics.variance(f) / len(f))
+            t = (ms - mf) / se if se > 0 else None
+        assert (r["t"] is None) == (t is None)
+        if t is not None:
+            assert r["t"] == pytest.approx(t)
+        assert r["significant"] == (t is not None and abs(t) >= 1.96)
