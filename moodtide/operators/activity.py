@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodtide.functions import payload
 from moodtide.functions.labels import mean_4dp, share
 from moodtide.functions.text import hashtags, link_host
 from moodtide.operators.quantiles import nearest_rank
@@ -139,3 +140,27 @@ def author_bursts(events: DataFrame, gap_minutes: int = 30, min_posts: int = 3)
     stitched = edges.groupBy("author", "_burst").agg(
         F.min("start").alias("start"), F.max("finish").alias("finish"), F.sum("posts").alias("posts"))
     return interior.unionByName(stitched.drop("_burst")).where(F.col("posts") >= min_posts)
+
+
+def feed_latency(entries: DataFrame) -> DataFrame:
+    """Per feed, how long its dated entries took to land: seconds from an entry's stated
+    time (published, else updated) to the first fetch of that feed that carried it.
+
+    Two aggregations, both combined map-side: first landing per (feed, entry id), then
+    per feed. Entries with no parseable time are left out; a negative latency means
+    the stated time is later than the fetch.
+    """
+    stated = F.coalesce(payload.parse_feed_time(F.col("published")), payload.parse_feed_time(F.col("updated")))
+    dated = entries.select(
+        "feed_id", payload.entry_id("link", "title", "published", "updated").alias("id"),
+        "fetched_at", stated.alias("stated"),
+    ).where(F.col("stated").isNotNull())
+    first = dated.groupBy("feed_id", "id").agg(F.min("fetched_at").alias("first_fetch"), F.min("stated").alias("stated"))
+    lat = F.col("first_fetch").cast("long") - F.col("stated").cast("long")
+    return first.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.avg(lat).alias("avg_latency_s"),
+        F.min(lat).alias("min_latency_s"),
+        F.max(lat).alias("max_latency_s"),
+        F.count_if(lat < 0).alias("stated_after_fetch"),
+    )

@@ -118,6 +118,11 @@ def search_health(spark, d):
     )
 
 
+def feed_latency(spark, d):
+    """Per feed, seconds from each dated entry's stated time to the fetch that first landed it."""
+    return activity.feed_latency(feeds.scan_feed_entries(_t(spark, d, "feed_fetches")))
+
+
 def feed_health(spark, d):
     sources = _t(spark, d, "feed_sources")
     fetches = _t(spark, d, "feed_fetches")

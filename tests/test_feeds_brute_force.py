@@ -261,3 +261,31 @@ def test_ingest_keeps_the_earliest_landing_of_each_new_id(spark, folder):
     assert all(r["lang"] is None and r["ingested_at"] == dt.datetime(2024, 3, 1) for r in got)
     assert {r["id"]: canon((r["id"], r["source"], r["created_at"], r["author"], r["text"], r["meta"])) for r in got} == \
         {k: canon(v) for k, v in first.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_latency_matches_python(spark, folder):
+    import os
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    fetches = {f["fetch_id"]: (f["feed_id"], f["fetched_at"].replace(tzinfo=None))
+               for f in pq.read_table(f"{d}/feed_fetches.parquet").to_pylist()}
+    first = {}
+    for (fetch_id, _), e in python_entries(d).items():
+        stated = parse_time(e[4]) or parse_time(e[5])
+        if stated is None:
+            continue
+        feed_id, fetched_at = fetches[fetch_id]
+        key = (feed_id, python_event(e)[0])
+        first[key] = (min(first[key][0], fetched_at) if key in first else fetched_at, stated)
+    per = {}
+    for (feed_id, _), (f, s) in first.items():
+        per.setdefault(feed_id, []).append(int((f - s).total_seconds()))
+    assert per, "some entries should carry a time"
+    got = {r["feed_id"]: r for r in jobs.feed_latency(spark, d).collect()}
+    assert set(got) == set(per)
+    for feed_id, lats in per.items():
+        r = got[feed_id]
+        assert (r["entries"], r["min_latency_s"], r["max_latency_s"], r["stated_after_fetch"]) == \
+            (len(lats), min(lats), max(lats), sum(x < 0 for x in lats))
+        assert r["avg_latency_s"] == pytest.approx(sum(lats) / len(lats))
