@@ -11,15 +11,18 @@ those of the SentencePiece library for byte-pair models with byte fallback.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose ids a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 400_000, 48
+REMEMBERED, REMEMBERED_CHARS = 600_000, 48
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 # blanks belong to the word after them; no piece has a blank behind another character
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -32,22 +35,28 @@ class Pieces:
         from sentencepiece import SentencePieceProcessor
 
         reader = SentencePieceProcessor(model_proto=model)
-        self.text = [reader.id_to_piece(i) for i in range(reader.get_piece_size())]
+        self.size = reader.get_piece_size()
+        self.piece = [reader.id_to_piece(i) for i in range(self.size)]
+        self.length = list(map(len, self.piece))
         self.byte: list[int] = [0] * 256
-        self.value: dict[int, int] = {}
-        self.id: dict[str, int] = {}
+        self.plain = [""] * self.size  # what each id says; bytes beyond ASCII as lone surrogates
         self.rank: dict[str, float] = {}
-        for i, piece in enumerate(self.text):
+        self.finder = ahocorasick.Automaton()
+        for i, piece in enumerate(self.piece):
             if reader.is_byte(i):
-                self.value[i] = int(_BYTE.fullmatch(piece)[1], 16)
-                self.byte[self.value[i]] = i
+                value = int(_BYTE.fullmatch(piece)[1], 16)
+                self.byte[value] = i
+                self.plain[i] = bytes([value]).decode("utf-8", "surrogateescape")
             elif not (reader.is_control(i) or reader.is_unknown(i) or reader.is_unused(i)):
-                self.id[piece], self.rank[piece] = i, -reader.get_score(i)
-        if len(self.value) != 256:
+                self.rank[piece] = -reader.get_score(i)
+                self.plain[i] = piece.replace(SPACE, " ")
+                self.finder.add_word(piece, i)
+        if 0 in self.byte:
             raise ValueError("the model has no byte fallback, so it cannot encode every text")
-        self.longest = max(map(len, self.id), default=1)
+        self.finder.make_automaton()
+        self.longest = max(map(len, self.rank))
         self.known: dict[str, list[int]] = {}
-        self.fit: dict[tuple[str, str], bool] = {}
+        self.fit: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """The model's own merges: the best-ranked neighbours join, the leftmost first."""
@@ -58,58 +67,69 @@ class Pieces:
                 return parts
             parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
 
-    def fits(self, before: str, piece: str) -> bool:
+    def fits(self, before: int, piece: int) -> bool:
         """Whether the model leaves these two pieces as they are when they meet."""
-        pair = (before, piece)
+        pair = before * self.size + piece
         found = self.fit.get(pair)
         if found is None:
             if len(self.fit) >= REMEMBERED:
                 self.fit.clear()
-            found = self.fit[pair] = self.merged(before + piece) == [before, piece]
+            two = [self.piece[before], self.piece[piece]]
+            found = self.fit[pair] = self.merged("".join(two)) == two
         return found
 
-    def search(self, text: str) -> Iterator[str]:
-        """The pieces of a text, handed out as soon as they are certain."""
-        done = 0
-        # boundary -> the piece that ends there on its path; None at the last certain boundary
-        ends: dict[int, str | None] = {0: None}
-        certain: str | None = None
-        for end in range(1, len(text) + 1):
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                if start not in ends or (piece not in self.id and end - start > 1):
-                    continue
-                before = ends[start] if start > done else certain
-                if before is None or before not in self.id or piece not in self.id or self.fits(before, piece):
-                    ends[end] = piece
-                    break
-            if end - done >= 4 * self.longest or end == len(text):
-                paths = [end] if end == len(text) else [b for b in range(end - self.longest + 1, end + 1) if b in ends]
-                chain: list[int] = []
-                while len(paths) > 1:  # walk the furthest path back until all meet
-                    last = max(paths)
-                    paths = list({*paths, last - len(ends[last])} - {last})
-                    if min(paths) <= done:
-                        paths = [done]
-                at = paths[0]
-                while at > done:
-                    chain.append(at)
-                    at -= len(ends[at])
-                for b in reversed(chain):
-                    certain = ends[b]
-                    yield certain
-                if chain:
-                    done = chain[0]
-                    ends = {b: p for b, p in ends.items() if b >= done}
-
-    def ids(self, pieces: Iterator[str]) -> list[int]:
+    def search(self, text: str) -> Iterator[int]:
+        """The ids of a text without bytes for unknown characters (-1 each), handed out as soon as they are certain."""
+        certain, done = -1, 0  # the last id handed out and where it ended
+        last = [-1]  # the id that ends at each boundary from there on; -1 for an unknown character
+        for at, piece in self.finder.iter(text):  # all pieces that end behind a character, the longest first
+            end = at + 1 - done
+            if end < len(last):
+                continue  # this boundary has its path
+            while end > len(last):
+                last.append(-1)
+            start = end - self.length[piece]
+            before = last[start] if start > 0 else certain if start == 0 else None
+            if before is None or before >= 0 and not self.fits(before, piece):
+                continue
+            last.append(piece)
+            if end >= 8 * self.longest:
+                ids, kept = self._settle(last)
+                if ids:
+                    yield from ids
+                    certain, done, last = ids[-1], done + kept, [-1, *last[kept + 1 :]]
+        while done + len(last) <= len(text):
+            last.append(-1)
+        yield from self._path(last, len(last) - 1)
+
+    def _path(self, last: list[int], at: int) -> list[int]:
+        """The ids on the way to a boundary."""
+        ids = []
+        while at > 0:
+            ids.append(last[at])
+            at -= self.length[last[at]] if last[at] >= 0 else 1
+        return ids[::-1]
+
+    def _settle(self, last: list[int]) -> tuple[list[int], int]:
+        """The ids up to the boundary that the paths of the whole window share, and that boundary."""
+        open_ends = set(range(len(last) - self.longest, len(last)))
+        while len(open_ends) > 1:  # the furthest path steps back until all have met
+            at = max(open_ends)
+            open_ends.remove(at)
+            open_ends.add(max(0, at - (self.length[last[at]] if last[at] >= 0 else 1)))
+        at = open_ends.pop()
+        return self._path(last, at), at
+
+    def ids(self, text: str) -> list[int]:
         out: list[int] = []
-        for piece in pieces:
-            i = self.id.get(piece)
-            if i is None:  # a character without a piece goes byte by byte
-                out += [self.byte[b] for b in piece.encode("utf-8", "surrogatepass")]
+        at = 0
+        for i in self.search(text):
+            if i < 0:  # a character without a piece goes byte by byte
+                out += [self.byte[b] for b in text[at].encode("utf-8", "surrogatepass")]
+                at += 1
             else:
                 out.append(i)
+                at += self.length[i]
         return out
 
     def encode(self, text: str | None) -> list[int]:
@@ -124,7 +144,7 @@ class Pieces:
             for word in _WORD.findall((SPACE if k == 0 else "") + part.replace(" ", SPACE)):
                 found = self.known.get(word)
                 if found is None:
-                    found = self.ids(self.search(word))
+                    found = self.ids(word)
                     if len(word) <= REMEMBERED_CHARS:
                         if len(self.known) >= REMEMBERED:
                             self.known.clear()
@@ -134,23 +154,13 @@ class Pieces:
 
     def decode(self, ids: list[int] | None) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters, control pieces nothing."""
-        data = bytearray()
-        for i in ids or []:
-            if i in self.value:
-                data.append(self.value[i])
-            elif self.text[i] in self.id:
-                data += self.text[i].replace(SPACE, " ").encode()
-        text = _utf8(bytes(data))
+        said = self.plain
+        text = "".join([said[i] for i in ids or []])
+        if not text.isascii():
+            text = text.encode("utf-8", "surrogateescape").decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
 
-def _utf8(data: bytes) -> str:
-    try:
-        return data.decode("utf-8", "surrogatepass")
-    except UnicodeDecodeError:
-        return data.decode("utf-8", "replace")
-
-
 _loaded: dict[int, Pieces] = {}
 
 
@@ -181,7 +191,11 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "ids") -
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _pieces(shared)
         for texts in batches:
-            yield pa.array([pieces.encode(t.as_py()) for t in texts], pa.list_(pa.int32()))
+            ids, ends = array("i"), [0]
+            for t in texts:
+                ids.extend(pieces.encode(t.as_py()))
+                ends.append(len(ids))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
 
     return docs.withColumn(to, run(F.col(text)))
 
@@ -194,6 +208,6 @@ def decode(rows: DataFrame, model: bytes, ids: str = "ids", to: str = "decoded")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _pieces(shared)
         for arrays in batches:
-            yield pa.array([pieces.decode(a.as_py()) for a in arrays], pa.string())
+            yield pa.array([pieces.decode(a.values.to_numpy().tolist() if a.is_valid else None) for a in arrays], pa.string())
 
     return rows.withColumn(to, run(F.col(ids)))
