@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Words whose ids a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 600_000, 48
+REMEMBERED, REMEMBERED_CHARS = 200_000, 48
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 # blanks belong to the word after them; no piece has a blank behind another character
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -55,7 +55,7 @@ class Pieces:
             raise ValueError("the model has no byte fallback, so it cannot encode every text")
         self.finder.make_automaton()
         self.longest = max(map(len, self.rank))
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         self.fit: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -144,7 +144,7 @@ class Pieces:
             for word in _WORD.findall((SPACE if k == 0 else "") + part.replace(" ", SPACE)):
                 found = self.known.get(word)
                 if found is None:
-                    found = self.ids(word)
+                    found = tuple(self.ids(word))
                     if len(word) <= REMEMBERED_CHARS:
                         if len(self.known) >= REMEMBERED:
                             self.known.clear()
