@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Words whose ids a task remembers, and the longest of them.
 REMEMBERED, REMEMBERED_CHARS = 200_000, 48
+#: Pairs of pieces of which a task remembers whether they fit.
+PAIRS = 500_000
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 # blanks belong to the word after them; no piece has a blank behind another character
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -58,40 +60,54 @@ class Pieces:
         self.known: dict[str, tuple[int, ...]] = {}
         self.fit: dict[int, bool] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """The model's own merges: the best-ranked neighbours join, the leftmost first."""
-        parts = list(text)
-        while True:
-            best = min(((self.rank[a + b], k) for k, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.rank), default=None)
-            if best is None:
-                return parts
-            parts[best[1] : best[1] + 2] = [parts[best[1]] + parts[best[1] + 1]]
-
     def fits(self, before: int, piece: int) -> bool:
-        """Whether the model leaves these two pieces as they are when they meet."""
-        pair = before * self.size + piece
-        found = self.fit.get(pair)
-        if found is None:
-            if len(self.fit) >= REMEMBERED:
-                self.fit.clear()
-            two = [self.piece[before], self.piece[piece]]
-            found = self.fit[pair] = self.merged("".join(two)) == two
-        return found
+        """Whether the model leaves these two pieces as they are when they meet.
+
+        It joins the best-ranked neighbours first, the leftmost among equals; the pieces
+        stand if no such step crosses the boundary between them.
+        """
+        parts, border, rank = [*self.piece[before], *self.piece[piece]], self.length[before], self.rank
+        joined = [rank.get(a + b) for a, b in zip(parts, parts[1:])]
+        while True:
+            best, at = None, -1
+            for k, r in enumerate(joined):
+                if r is not None and (best is None or r < best):
+                    best, at = r, k
+            if at < 0:
+                return len(parts) == 2
+            if at == border - 1:
+                return False
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del joined[at]
+            border -= at < border
+            if at:
+                joined[at - 1] = rank.get(parts[at - 1] + parts[at])
+            if at < len(joined):
+                joined[at] = rank.get(parts[at] + parts[at + 1])
 
     def search(self, text: str) -> Iterator[int]:
         """The ids of a text without bytes for unknown characters (-1 each), handed out as soon as they are certain."""
         certain, done = -1, 0  # the last id handed out and where it ended
         last = [-1]  # the id that ends at each boundary from there on; -1 for an unknown character
+        length, fit, size = self.length, self.fit, self.size
         for at, piece in self.finder.iter(text):  # all pieces that end behind a character, the longest first
             end = at + 1 - done
             if end < len(last):
                 continue  # this boundary has its path
             while end > len(last):
                 last.append(-1)
-            start = end - self.length[piece]
-            before = last[start] if start > 0 else certain if start == 0 else None
-            if before is None or before >= 0 and not self.fits(before, piece):
+            start = end - length[piece]
+            if start < 0:
                 continue
+            before = last[start] if start else certain
+            if before >= 0:
+                fits = fit.get(before * size + piece)
+                if fits is None:
+                    if len(fit) >= PAIRS:
+                        fit.clear()
+                    fits = fit[before * size + piece] = self.fits(before, piece)
+                if not fits:
+                    continue
             last.append(piece)
             if end >= 8 * self.longest:
                 ids, kept = self._settle(last)
