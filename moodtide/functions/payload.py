@@ -49,10 +49,17 @@ def epoch_to_timestamp(seconds) -> Column:
 
 
 def parse_feed_time(c) -> Column:
-    """RFC 822 or ISO 8601 text to a UTC timestamp cut to whole seconds; NULL if unparseable."""
+    """RFC 822 or ISO 8601 text to a UTC timestamp cut to whole seconds; NULL if unparseable.
+
+    Seconds may be missing. Two-digit years are 1950 to 2049. A time without a date is
+    unparseable, so no result depends on the day of the run.
+    """
     s = strip_ws(_col(c))
-    iso = F.try_to_timestamp(s)
+    iso = F.when(s.rlike(r"^\d{4}-\d"), F.try_to_timestamp(F.regexp_replace(s, r"^(\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d)(?=$|[Z +-])", "$1:00")))
     rfc = F.regexp_replace(s, r"^[A-Za-z]{3},\s*", "")
+    rfc = F.regexp_replace(rfc, r"(\s\d{1,2}:\d\d)(?=\s|$)", "$1:00")
+    for century, first in (("20", "[0-4]"), ("19", "[5-9]")):
+        rfc = F.regexp_replace(rfc, rf"^(\d\d? [A-Za-z]{{3}}) ({first}\d) ", f"$1 {century}$2 ")
     for name, offset in ZONE_OFFSETS.items():
         rfc = F.regexp_replace(rfc, rf"\s+{name}$", f" {offset}")
     rfc_ts = F.try_to_timestamp(rfc, F.lit("d MMM yyyy HH:mm:ss Z"))

@@ -6,6 +6,8 @@ and ``trim`` removes spaces only.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,13 +68,19 @@ def drop_empty_text(df, col: str):
 TOKEN_EDGE = f"(?<=^| )[^{ALNUM} ]+(?=[^ ]*[{ALNUM}])|(?<=[{ALNUM}])[^{ALNUM} ]+(?= |$)"
 
 
-def tokens(c) -> Column:
+def tokens(c, keep: Sequence[str] = ()) -> Column:
     """Split on spaces, strip non-alphanumerics from token ends, drop tokens under 2 chars.
 
-    A token with no letter or digit (an emoticon such as ':)') keeps its punctuation.
+    A token with no letter or digit (an emoticon such as ':)') keeps its punctuation, and
+    so does one that equals an element of ``keep`` (such as ':-d').
     The stripping is one regex pass over the whole text, not one per token.
     """
-    parts = F.split(F.regexp_replace(_col(c), TOKEN_EDGE, ""), " ")
+    edge = TOKEN_EDGE
+    if keep:
+        kept = "|".join("".join(ch if ch.isalnum() else f"\\x{{{ord(ch):x}}}" for ch in k) for k in keep)
+        start, end = TOKEN_EDGE.split("|(?<=[", 1)
+        edge = f"(?<=^| )(?!(?:{kept})(?: |$)){start.removeprefix('(?<=^| )')}|(?<=[{end}(?<!(?:^| )(?:{kept}))"
+    parts = F.split(F.regexp_replace(_col(c), edge, ""), " ")
     return F.filter(parts, lambda t: F.length(t) >= 2)
 
 

@@ -57,7 +57,7 @@ def link_domains(raw: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def text_length_profile(raw: DataFrame) -> DataFrame:
-    ev = distinct_events(raw, "source", "text").select("source", F.length("text").alias("len"))
+    ev = distinct_events(raw.select("id", "source", F.length("text").alias("len")), "source", "len").drop("id")
     stats = ev.groupBy("source").agg(
         F.count(F.lit(1)).alias("events"), F.avg("len").alias("mean_len"),
         F.max("len").cast("bigint").alias("max_len"), F.count_if(F.col("len") > 10_000).alias("over_10k"),

@@ -67,12 +67,13 @@ def unique_by_key(df: DataFrame, layer: str) -> DataFrame:
     """One row per key; fails naming the id when two rows share a key but differ."""
     key = schemas.KEYS[layer]
     others = [c for c in df.columns if c not in key]
-    g = df.groupBy(*key).agg(
-        F.count_distinct(F.struct(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in others])).alias("_v"),
+    row = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in others])
+    g = df.withColumn("_row", row).groupBy(*key).agg(
+        (F.min("_row") != F.max("_row")).alias("_v"),
         *[F.first(c).alias(c) for c in others],
     )
     keycol = F.col(key[0]).cast("string")
-    checked = F.when(F.col("_v") > 1, F.raise_error(F.concat(F.lit(f"{layer}: conflicting rows for key "), keycol)))
+    checked = F.when(F.col("_v"), F.raise_error(F.concat(F.lit(f"{layer}: conflicting rows for key "), keycol)))
     return g.withColumn("_v", checked).where(F.col("_v").isNull()).select(*df.columns)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodtide.functions.labels import round_half_away, sentiment_label
-from moodtide.functions.text import count_char, tokens
-from moodtide.session import broadcast_if_small
+from moodtide.functions.text import ALNUM, count_char, tokens
+from moodtide.session import bounded_values, broadcast_if_small
 
 # Rule constants of the scoring method.
 BOOST = 0.293            # booster / dampener step
@@ -21,6 +21,7 @@ NEGATION = -0.74
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 BANG_STEP, BANG_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MANY = 0.18, 0.96
+EXACT = "decimal(28,12)"  # holds every product of the constants and a valence of up to five decimals
 ALPHA = 15.0             # normalisation constant of s / sqrt(s^2 + alpha)
 
 
@@ -44,11 +45,15 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                     text_col: str = "text_clean", id_col: str = "id") -> DataFrame:
     """Compound score in [-1, 1] per row of ``df``: columns (id, compound).
 
-    A text with no lexicon token scores 0 and keeps its row.
+    A text with no lexicon token scores 0 and keeps its row. Valences are summed as
+    decimals, so opposite words cancel to exactly 0 in any order.
     """
+    # lexicon entries such as ':-d' that stripping a token's ends would change
+    edged = lexicon.where(F.col("token").rlike(f"[{ALNUM}]") & F.col("token").rlike(f"^[^{ALNUM}]|[^{ALNUM}]$"))
+    keep = bounded_values(edged, "token")
     toks = df.select(
         F.col(id_col).alias("_id"),
-        tokens(F.col(text_col)).alias("_toks"),
+        tokens(F.col(text_col), keep).alias("_toks"),
         count_char(F.col(text_col), "!").alias("_bangs"),
         count_char(F.col(text_col), "?").alias("_qmarks"),
     ).withColumn("_but", F.array_position("_toks", "but"))
@@ -76,9 +81,9 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         .when(F.col("_pos") > but0, AFTER_BUT)
         .otherwise(1.0)
     )
-    parts = hits.select("_id", (v * weight).alias("_part"),
+    parts = hits.select("_id", (v * weight).cast(EXACT).alias("_part"),
                         F.lit(None).cast("bigint").alias("_bangs"), F.lit(None).cast("bigint").alias("_qmarks"))
-    base = toks.select("_id", F.lit(0.0).alias("_part"), "_bangs", "_qmarks")
+    base = toks.select("_id", F.lit(0).cast(EXACT).alias("_part"), "_bangs", "_qmarks")
 
     summed = parts.unionByName(base).groupBy("_id").agg(
         F.sum("_part").alias("_s"), F.max("_bangs").alias("_bangs"), F.max("_qmarks").alias("_qmarks")
@@ -87,7 +92,7 @@ def sentiment_score(df: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     emphasis = F.least(F.col("_bangs"), F.lit(BANG_MAX)) * BANG_STEP + (
         F.when(q > 3, QUESTION_MANY).when(q > 1, q * QUESTION_STEP).otherwise(0.0)
     )
-    s = F.col("_s")
+    s = F.col("_s").cast("double")
     s2 = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
     compound = round_half_away(s2 / F.sqrt(s2 * s2 + ALPHA), 4)
     return summed.select(F.col("_id").alias(id_col), compound.alias("compound"))

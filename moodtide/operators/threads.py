@@ -19,7 +19,7 @@ def reply_edges(raw: DataFrame) -> DataFrame:
         "id", F.when(F.col("_known"), F.col("parent")).alias("parent"))
 
 
-def comment_depth(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
+def comment_depth(raw: DataFrame) -> DataFrame:
     """(id, depth, root_id) for every search post; NULL depth and root on a cycle.
 
     Each round replaces a node's pointer by its pointer's pointer, so a chain of
@@ -30,12 +30,12 @@ def comment_depth(raw: DataFrame, max_rounds: int = 64) -> DataFrame:
     state = edges.select(
         "id",
         F.col("parent").alias("anc"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
+        F.when(F.col("parent").isNull(), F.lit(0).cast("long")).otherwise(F.lit(1).cast("long")).alias("dist"),
         F.when(F.col("parent").isNull(), F.col("id")).alias("root"),
     )
     state = reliable_checkpoint(state)
     n = state.count()
-    for _ in range(max_rounds):
+    while True:
         open_ = state.where(F.col("root").isNull())
         if open_.where(F.col("dist") <= n).limit(1).count() == 0:
             break

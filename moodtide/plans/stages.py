@@ -19,6 +19,7 @@ from moodtide.operators.language import detect_language
 from moodtide.operators.sentiment import score_and_label
 from moodtide.plans.warehouse import Warehouse
 from moodtide.session import BROADCAST_MAX_ROWS
+from moodtide.sources import feeds, search
 
 # A micro-batch at or below this many rows has its keys broadcast when it is
 # checked against the stored layers.
@@ -26,8 +27,7 @@ SMALL_BATCH_ROWS = min(BROADCAST_MAX_ROWS, 1_000_000)
 
 
 def is_small(df: DataFrame) -> bool:
-    return df.limit(SMALL_BATCH_ROWS + 1).count() <= SMALL_BATCH_ROWS
-from moodtide.sources import feeds, search
+    return df.count() <= SMALL_BATCH_ROWS
 
 
 # -- ingest -------------------------------------------------------------------

@@ -18,7 +18,8 @@ def is_malformed(body: Column) -> Column:
 
 
 def is_atom(body: Column) -> Column:
-    return body.rlike(r"<feed[\s>]")
+    """Whether the root element is an Atom feed; what the text mentions does not count."""
+    return body.rlike(r"(?s)^\s*(?:(?><\?.*?\?>|<!--.*?-->|<![^>]*>)\s*)*+<feed[\s>]")
 
 
 def document_problem(status: Column, body: Column) -> Column:

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of stored tables: each takes (spark, tables_dir).
 
-The stored tables are read as file streams (``<name>.parquet`` in the folder);
-new files landing there are picked up by later triggers. Each job runs until
+The stored tables (``<name>.parquet`` in the folder, one file or a folder of part files)
+are read as file streams; new part files are picked up by later triggers. Each job runs until
 everything present has been processed and returns the resulting table.
 """
 
@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from moodtide import schemas
 from moodtide.plans.jobs import SNAPSHOT_AS_OF, _profiles, _t, _warehouse
+from moodtide.sources.tables import table_path
 from moodtide.streaming import stages as S
 
 
 def _stream(spark, d, name, ddl):
-    return S.file_stream(spark, d, ddl, glob=f"{name}.parquet")
+    # as a pattern, the path may be a file or a folder; a plain path to a stream has to be a folder
+    return S.file_stream(spark, table_path(d, name).removesuffix("t") + "[t]", ddl)
 
 
 def _payloads(spark, d):
