@@ -103,12 +103,14 @@ class CrossParser:
         self.width = len(alphabet) + 3
         # every language gets the same amount of text where there is enough
         texts = {lang: self.squeeze(code_points(samples[lang])) for lang in self.languages}
+        # an automaton has at most two states per character
+        kind = np.int32 if 8 * self.width * sum(map(len, texts.values())) + 8 < 2**31 else np.int64
         tables, self.start, self.cost, at = [], [], [], 0
         for lang in self.languages:
             text = texts[lang]
             steps = suffix_automaton(text.tolist())
-            own = np.empty((len(steps), self.width), np.int64)
-            root = np.full(self.width, at * 4 + 1, np.int64)  # a symbol the language lacks is a phrase
+            own = np.empty((len(steps), self.width), kind)
+            root = np.full(self.width, at * 4 + 1, kind)  # a symbol the language lacks is a phrase
             for c, to in steps[0].items():
                 root[c] = (at + to * self.width) * 4
             own[0] = root
@@ -122,8 +124,7 @@ class CrossParser:
             self.start.append(at)
             self.cost.append(math.log2(len(text) + 2))
             at += own.size
-        table = np.concatenate(tables) if tables else np.zeros(0, np.int64)
-        self.table = table.astype(np.int32) if at * 4 + 4 < 2**31 else table
+        self.table = np.concatenate(tables) if tables else np.zeros(0, kind)
 
     def squeeze(self, points: np.ndarray) -> np.ndarray:
         """Symbols of a text with each run of non-letters made one gap."""

@@ -177,35 +177,13 @@ class Pieces:
         return text[1:] if text.startswith(" ") else text
 
 
-_loaded: dict[int, Pieces] = {}
-
-
-def _pieces(shared) -> Pieces:
-    """The model of a broadcast, built once in each Python worker."""
-    if shared.id not in _loaded:
-        _loaded.clear()
-        _loaded[shared.id] = Pieces(shared.value[0])
-    return _loaded[shared.id]
-
-
-class _Shared:
-    """A broadcast of the model's bytes under a name that outlives a task."""
-
-    def __init__(self, spark, model: bytes):
-        self.broadcast, self.id = spark.sparkContext.broadcast((model,)), hash(model)
-
-    @property
-    def value(self) -> tuple[bytes]:
-        return self.broadcast.value
-
-
 def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "ids") -> DataFrame:
     """Add the ids of every whole text as ``to`` (an array; empty for null and empty texts)."""
-    shared = _Shared(docs.sparkSession, model)
+    shared = docs.sparkSession.sparkContext.broadcast((model,))
 
     @F.arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _pieces(shared)
+        pieces = Pieces(*shared.value)  # goes with the task, and so does what it remembers
         for texts in batches:
             ids, ends = array("i"), [0]
             for t in texts:
@@ -218,11 +196,11 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "ids") -
 
 def decode(rows: DataFrame, model: bytes, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the text of every array of ids as ``to``; null and empty arrays give an empty text."""
-    shared = _Shared(rows.sparkSession, model)
+    shared = rows.sparkSession.sparkContext.broadcast((model,))
 
     @F.arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _pieces(shared)
+        pieces = Pieces(*shared.value)  # goes with the task, and so does what it remembers
         for arrays in batches:
             yield pa.array([pieces.decode(a.values.to_numpy().tolist() if a.is_valid else None) for a in arrays], pa.string())
 
