@@ -220,7 +220,7 @@ def _predict_column(text: Column, shared) -> Column:
             langs, scores = parser.predict(texts.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # or a filter on the result would have it computed twice
 
 
 def identify(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
