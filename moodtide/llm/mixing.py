@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import heapq
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -374,11 +375,14 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     keys, counts = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.int64)
     at = common["word"].to_numpy() & (PLACES - 1)
     keys[at], counts[at] = common["word"].to_numpy(), common["n"].to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast((model.mixer, keys, counts))
+    plain = pickle.dumps((model.mixer, keys, counts), 5)  # mostly zeros, so it travels packed
+    shared = docs.sparkSession.sparkContext.broadcast((pa.compress(plain, "zstd", asbytes=True), len(plain)))
+    del plain
     ends, known_end = float(np.log10(model.texts + 1)), int(model.texts > 0)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        mixer, keys, counts = shared.value
+        packed, size = shared.value
+        mixer, keys, counts = pickle.loads(pa.decompress(packed, size, "zstd", asbytes=True))
         for column in batches:
             texts = _canonical(column)
             base, known, n, natural = (np.zeros(len(texts)) for _ in range(4))
