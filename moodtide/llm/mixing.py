@@ -199,7 +199,7 @@ class Mixer:
     def score(self, texts: list[bytes], learn: bool = False) -> np.ndarray:
         """The natural logarithm of each text's probability. With ``learn``, the starting weights move too."""
         out = np.zeros(len(texts))
-        for of, parts in chunks(texts):
+        for of, parts in chunks(texts, BYTES_AT_ONCE // (8 if learn else 1)):  # learning runs on the driver
             np.add.at(out, of, self._score(parts, learn))
         return out
 
