@@ -134,12 +134,18 @@ def author_bursts(events: DataFrame, gap_minutes: int = 30, min_posts: int = 3)
     edge = (F.col("_run") == 1) | (F.col("_run") == F.col("_last"))
     interior = runs.where(~edge).select("author", "start", "finish", "posts")
     edges = runs.where(edge)
-    wa = Window.partitionBy("author").orderBy("start")
-    joins = F.coalesce(F.unix_micros("start") - F.unix_micros(F.lag("finish").over(wa)) > gap, F.lit(True))
-    edges = edges.withColumn("_burst", F.sum(joins.cast("int")).over(wa.rowsBetween(Window.unboundedPreceding, 0)))
-    stitched = edges.groupBy("author", "_burst").agg(
-        F.min("start").alias("start"), F.max("finish").alias("finish"), F.sum("posts").alias("posts"))
-    return interior.unionByName(stitched.drop("_burst")).where(F.col("posts") >= min_posts)
+    return interior.unionByName(join_runs(edges, gap_minutes)).where(F.col("posts") >= min_posts)
+
+
+def join_runs(runs: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Join an author's runs (start, finish, posts) that overlap or lie at most ``gap_minutes`` apart."""
+    by_start = Window.partitionBy("author").orderBy("start")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    apart = F.unix_micros("start") - F.unix_micros(F.max("finish").over(before)) > gap_minutes * 60_000_000
+    marked = runs.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+    marked = marked.withColumn("_burst", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy("author", "_burst").agg(
+        F.min("start").alias("start"), F.max("finish").alias("finish"), F.sum("posts").alias("posts")).drop("_burst")
 
 
 def feed_latency(entries: DataFrame) -> DataFrame:

@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 
 from moodtide.session import reliable_checkpoint
 
-# MinHash banding: BANDS bands of ROWS hashes each. A pair with Jaccard J shares a
-# band with probability 1 - (1 - J^ROWS)^BANDS: above 0.9999 at J = 0.9.
-BANDS, ROWS = 12, 4
-MERSENNE = 2_147_483_647  # 2^31 - 1, the modulus of the universal hash family
-
 
 def duplicate_texts(messages: DataFrame) -> DataFrame:
     """Cleaned texts stored under two or more ids (sources is bounded by the source list)."""
@@ -36,50 +31,26 @@ def shingles(text) -> F.Column:
         triples, lambda z: F.concat_ws(" ", z.getField("a"), z.getField("b"), z.getField("c"))))
 
 
-def _coeffs(k: int) -> list[tuple[int, int]]:
-    """Deterministic (a, b) pairs for k universal hash functions."""
-    out, x = [], 2_654_435_761
-    for _ in range(k):
-        x = (x * 6364136223846793005 + 1442695040888963407) % (1 << 63)
-        a = 1 + (x >> 20) % (MERSENNE - 1)
-        x = (x * 6364136223846793005 + 1442695040888963407) % (1 << 63)
-        b = (x >> 20) % MERSENNE
-        out.append((a, b))
-    return out
-
-
-def _universal_hash(a: int, b: int):
-    return lambda h: F.pmod(h * a + b, F.lit(MERSENNE))
-
-
-def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """Pairs (id_a < id_b) of messages whose shingle sets have Jaccard >= min_similarity.
+def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity: float = 0.9) -> DataFrame:
+    """All pairs (id_a < id_b) of messages whose shingle sets have Jaccard >= min_similarity.
 
-    Identical texts are collapsed to one document, so LSH candidates are pairs of
-    distinct texts; ids stay in a separate (doc, id) table and are attached by
-    joins at the end, so no group of ids is ever gathered into one row. Candidates
-    come from MinHash bands joined on (band, band hash); the reported similarity
-    is the exact Jaccard of the pair. Ids sharing one text are pairs with
-    similarity 1, which the result must list in full.
+    Identical texts are collapsed to one document; ids stay in a separate (doc, id)
+    table and are attached by joins at the end, so no group of ids is ever gathered
+    into one row. Two sets that are similar enough must share one of their few rarest
+    shingles, so only documents that do are compared. Variants of one template share
+    their common shingles but seldom the rare ones. Ids sharing one text are pairs with
+    similarity 1, which the result lists in full.
     """
     words = F.size(F.split("text_clean", " "))
     kept = messages.where(words >= min_words).select("id", F.md5("text_clean").alias("doc"), "text_clean")
     ids = kept.select("doc", "id")
-    docs = kept.groupBy("doc").agg(F.first("text_clean").alias("text_clean"))
-    docs = docs.select("doc", shingles(F.col("text_clean")).alias("sh"))
-    docs = docs.withColumn("_h", F.transform("sh", lambda s: F.pmod(F.xxhash64(s), F.lit(MERSENNE))))
-    # Materialise once: the signatures and the pair check both read it.
-    docs = reliable_checkpoint(docs)
-    base = F.col("_h")
-    coeffs = _coeffs(BANDS * ROWS)
-    mins = [F.array_min(F.transform(base, _universal_hash(a, b))) for a, b in coeffs]
-    bands = F.array(*[
-        F.struct(F.lit(i).alias("band"), F.xxhash64(*mins[i * ROWS:(i + 1) * ROWS]).alias("key"))
-        for i in range(BANDS)
-    ])
-    sig = docs.select("doc", F.explode_outer(bands).alias("b")).select("doc", "b.band", "b.key")
-    cand = sig.alias("l").join(sig.alias("r"), ["band", "key"]).where(F.col("l.doc") < F.col("r.doc")).select(
-        F.col("l.doc").alias("da"), F.col("r.doc").alias("db")).dropDuplicates()
+    docs = kept.dropDuplicates(["doc"]).select("doc", shingles(F.col("text_clean")).alias("sh"))
+    # Materialise once: the counts, the prefixes and the pair check all read it.
+    docs = reliable_checkpoint(docs.withColumn("n", F.size("sh")))
+    rare = _rarest(docs, min_similarity)
+    left, right = (rare.select("shingle", F.col("doc").alias(d), F.col("n").alias(n)) for d, n in (("da", "na"), ("db", "nb")))
+    close = (F.col("na") >= F.col("nb") * min_similarity) & (F.col("nb") >= F.col("na") * min_similarity)
+    cand = left.join(right, "shingle").where((F.col("da") < F.col("db")) & close).select("da", "db").distinct()
     d = docs.select("doc", "sh")
     pairs = cand.join(d.withColumnsRenamed({"doc": "da", "sh": "sa"}), "da").join(
         d.withColumnsRenamed({"doc": "db", "sh": "sb"}), "db")
@@ -95,6 +66,24 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
     ).where(F.col("id_a") != F.col("id_b"))
 
 
+def _rarest(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """(doc, n, shingle) for the rarest shingles of each document that others have too.
+
+    Of n shingles, similar sets can differ in at most (1 - min_similarity) * n, so one
+    more than that, taken in one order for all documents, must hold a shared one.
+    Shingles of a single document come first in that order and match nothing: they are
+    only counted.
+    """
+    each = docs.select("doc", "n", F.explode("sh").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1)
+    found = each.join(shared, "shingle").groupBy("doc", "n").agg(
+        F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("by_df"))
+    # a little slack, so that rounding never costs a shingle
+    prefix = F.floor(F.col("n") * (1 - min_similarity) + 1e-6).cast("int") + 1
+    left = F.greatest(F.lit(0), prefix - (F.col("n") - F.size("by_df")))
+    return found.select("doc", "n", F.explode(F.slice("by_df", F.lit(1), left)).alias("s")).select("doc", "n", "s.shingle")
+
+
 def landed_duplicates(hits: DataFrame, raw: DataFrame) -> DataFrame:
     """objectIDs on two or more hits: copies, distinct (title, comment, points) variants, stored."""
     v = hits.groupBy("objectID", "title", "comment_text", "points").agg(F.count(F.lit(1)).alias("_c"))

@@ -52,37 +52,29 @@ def language_profiles(samples: DataFrame) -> DataFrame:
     )
 
 
-def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text_clean",
-                    id_col: str = "id", carry: tuple[str, ...] = (), keep_empty: bool = False) -> DataFrame:
-    """(id, *carry, lang) per row of ``df``; lang is NULL when no trigram is known.
+def detect_language(df: DataFrame, profiles: DataFrame, text_col: str = "text_clean", id_col: str = "id") -> DataFrame:
+    """(id, lang) per row of ``df`` with a text; lang is NULL when no trigram is known.
 
-    Rows with an empty text are skipped unless ``keep_empty``, which keeps them with
-    a NULL lang. ``carry`` columns ride along through the single shuffle on id.
+    Rows with an empty text are skipped. Only ids and numbers are aggregated, so the
+    trigrams are summed in hash tables and no text travels with them; join the result
+    back on the id where other columns are needed.
     """
     langs = bounded_values(profiles, "lang")
+    if not langs:  # nothing was learned
+        return df.where(F.length(text_col) > 0).select(id_col, F.lit(None).cast("string").alias("lang"))
     wide = profiles.groupBy("gram").agg(
         *[F.max(F.when(F.col("lang") == l, F.col("weight"))).alias(f"w{i}") for i, l in enumerate(langs)]
     )
     wide = broadcast_if_small(wide)
-    texts = df.select(
-        F.col(id_col).alias("_id"), *carry, F.substring(F.col(text_col), 1, MAX_DETECT_CHARS).alias("_t")
-    )
-    nonempty = F.length("_t") > 0
-    grams = texts.where(nonempty).select("_id", F.explode_outer(trigrams("_t")).alias("gram"))
-    known = grams.join(wide, "gram", "inner").select(
-        "_id", *[F.lit(None).alias(c) for c in carry], *[f"w{i}" for i in range(len(langs))]
-    )
-    # Texts without a known gram join the same aggregation with empty weights, so the
-    # result keeps every text after a single, partially aggregated shuffle on id.
-    base = texts if keep_empty else texts.where(nonempty)
-    empty = base.select("_id", *carry, *[F.lit(None).cast("bigint").alias(f"w{i}") for i in range(len(langs))])
-    scores = empty.unionByName(known, allowMissingColumns=False).groupBy("_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in carry],
-        *[F.sum(f"w{i}").alias(f"s{i}") for i in range(len(langs))],
-    )
+    texts = df.select(F.col(id_col).alias("_id"), F.substring(F.col(text_col), 1, MAX_DETECT_CHARS).alias("_t")).where(
+        F.length("_t") > 0)
+    # A text without trigrams keeps its row with a NULL gram, and the outer join keeps unknown grams.
+    grams = texts.select("_id", F.explode_outer(trigrams("_t")).alias("gram"))
+    scores = grams.join(wide, "gram", "left").groupBy("_id").agg(
+        *[F.sum(f"w{i}").alias(f"s{i}") for i in range(len(langs))])
     best = F.greatest(*[
         F.struct(F.col(f"s{i}").alias("score"), F.lit(-i).alias("rank"), F.lit(l).alias("lang"))
         for i, l in enumerate(langs)
-    ])
+    ]) if len(langs) > 1 else F.struct(F.lit(langs[0]).alias("lang"))
     any_known = F.coalesce(*[F.col(f"s{i}") for i in range(len(langs))]).isNotNull()
-    return scores.select(F.col("_id").alias(id_col), *carry, F.when(any_known, best.getField("lang")).alias("lang"))
+    return scores.select(F.col("_id").alias(id_col), F.when(any_known, best.getField("lang")).alias("lang"))

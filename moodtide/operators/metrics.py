@@ -233,9 +233,30 @@ def label_consistency(sentiment: DataFrame) -> DataFrame:
 
 def merge_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh days replace stored ones; stored days without a fresh row stay as they are."""
-    cols = ["day", "avg_compound", "pos_ratio", "volume"]
-    kept = stored.select(*cols).join(fresh.select("day"), "day", "left_anti")
-    return kept.unionByName(fresh.select(*cols))
+    values = F.struct("avg_compound", "pos_ratio", "volume")
+    both = stored.select("day", values.alias("_old")).join(fresh.select("day", values.alias("_new")), "day", "full")
+    return both.select("day", F.coalesce("_new", "_old").alias("_row")).select("day", "_row.*")
+
+
+def day_totals(scored: DataFrame) -> DataFrame:
+    """Per UTC day, the whole numbers behind the daily metrics; totals of disjoint rows add up."""
+    return scored.groupBy(F.to_date("created_at").alias("day")).agg(
+        F.coalesce(F.sum(F.round(F.col("compound") * 10000).cast("bigint")), F.lit(0)).alias("compound_10k"),
+        F.count("compound").alias("n_compound"),
+        F.count_if(F.col("label") == "positive").alias("positive"),
+        F.count(F.lit(1)).alias("volume"),
+    )
+
+
+def add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+    numbers = ["compound_10k", "n_compound", "positive", "volume"]
+    return stored.unionByName(added).groupBy("day").agg(*[F.sum(c).alias(c) for c in numbers])
+
+
+def totals_to_metrics(totals: DataFrame) -> DataFrame:
+    """Daily metrics, equal to ``daily_metrics`` over the rows that the totals count."""
+    mean = F.when(F.col("n_compound") > 0, F.col("compound_10k") / (F.col("n_compound") * 10000))
+    return totals.select("day", mean.alias("avg_compound"), (F.col("positive") / F.col("volume")).alias("pos_ratio"), "volume")
 
 
 def reconcile_rollup(stored: DataFrame, fresh: DataFrame, tol: float = 1e-9) -> DataFrame:

@@ -23,7 +23,7 @@ from moodtide.plans import stages
 from moodtide.plans.warehouse import Warehouse
 from moodtide.session import ensure_utc, new_work_path, reliable_checkpoint
 from moodtide.sources import feeds, jdbc, search
-from moodtide.sources.tables import distinct_events, read_table, table_path, table_version
+from moodtide.sources.tables import read_table, table_path, table_version
 
 # Reference time of a run over the stored snapshot: posts run to the end of
 # February 2024, so the run happens at the start of March.
@@ -194,8 +194,13 @@ def detect_language(spark, d):
 
 
 def reject_events(spark, d):
-    pend = pending_events(spark, d)
-    return stages.classify_pending(pend, _profiles(spark, d)).where(F.col("reason").isNotNull()).select("id", "reason")
+    return stages.rejected_events(pending_events(spark, d), _profiles(spark, d)).select("id", "reason")
+
+
+def rejected_by_reason(spark, d):
+    """Per day of posting, how many pending raw events cleaning refuses, by reason and detected language."""
+    found = stages.rejected_events(pending_events(spark, d), _profiles(spark, d))
+    return found.groupBy(F.to_date("created_at").alias("day"), "reason", "lang").agg(F.count(F.lit(1)).alias("events"))
 
 
 def clean_messages(spark, d):
@@ -289,18 +294,24 @@ def language_accuracy(spark, d):
         F.col("sample_id").cast("string").alias("id"), F.col("lang").alias("label"),
         normalize_text_fn("text").alias("text_clean"))
     profiles = reliable_checkpoint(lang_ops.language_profiles(train))
-    pred = lang_ops.detect_language(test, profiles, carry=("label",), keep_empty=True)
+    pred = test.select("id", "label").join(lang_ops.detect_language(test, profiles), "id", "left")
     return pred.groupBy(F.col("label").alias("lang")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("lang") == F.col("label")).alias("correct"),
     ).withColumn("accuracy", F.col("correct") / F.col("samples"))
 
 
+def _detectable(events: DataFrame) -> DataFrame:
+    """Per event id, the start of its normalised text that detection reads; copies go after the cut."""
+    start = F.substring(normalize_text_fn("text"), 1, lang_ops.MAX_DETECT_CHARS)
+    return events.select("id", start.alias("text_clean")).dropDuplicates(["id"])
+
+
 def language_mix(spark, d):
-    ev = _t(spark, d, "raw_events").select("id", "created_at", "text").dropDuplicates(["id"])
-    norm = ev.select("id", F.to_date("created_at").alias("day"), normalize_text_fn("text").alias("text_clean"))
-    det = lang_ops.detect_language(norm, _profiles(spark, d), carry=("day",), keep_empty=True)
-    return det.groupBy("day", "lang").agg(F.count(F.lit(1)).alias("cnt"))
+    events = _t(spark, d, "raw_events")
+    days = events.select("id", F.to_date("created_at").alias("day")).dropDuplicates(["id"])
+    found = lang_ops.detect_language(_detectable(events), _profiles(spark, d))
+    return days.join(found, "id", "left").groupBy("day", "lang").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def sentiment_score(spark, d):
@@ -501,9 +512,7 @@ def drop_empty_text(spark, d):
 
 def filter_language(spark, d, keep: str = "en"):
     """Distinct raw events whose normalised text is in ``keep`` or has no detectable language."""
-    events = distinct_events(_t(spark, d, "raw_events"), "text")
-    norm = textfn.drop_empty_text(events.select("id", normalize_text_fn("text").alias("text_clean")), "text_clean")
-    detected = lang_ops.detect_language(norm, _profiles(spark, d))
+    detected = lang_ops.detect_language(_detectable(_t(spark, d, "raw_events")), _profiles(spark, d))
     return detected.where(F.col("lang").isNull() | (F.col("lang") == keep))
 
 

@@ -78,13 +78,28 @@ def ingest_events(wh: Warehouse, pages: DataFrame, fetches: DataFrame, as_of: dt
 
 
 # -- clean --------------------------------------------------------------------
-def classify_pending(pending: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Normalise, detect language, and give each pending event a reason or none."""
-    norm = pending.select("id", "created_at", "author", "source", normalize_text("text").alias("text_clean"))
-    det = detect_language(norm, profiles, carry=("created_at", "author", "source", "text_clean"), keep_empty=True)
-    reason = F.when(F.col("text_clean") == "", "empty").when(
-        F.col("lang").isNotNull() & (F.col("lang") != "en"), "language")
-    return det.withColumn("reason", reason)
+def normalize_pending(wh: Warehouse, pending: DataFrame) -> DataFrame:
+    """Pending events with their normalised text, written once: detection and the layers read it again."""
+    path = wh.scratch("normalised")
+    pending.select("id", "created_at", "author", "source", normalize_text("text").alias("text_clean")).write.parquet(path)
+    return wh.spark.read.parquet(path)
+
+
+def classify(norm: DataFrame, languages: DataFrame) -> DataFrame:
+    """Give each event with a normalised text its language and a reason for rejecting it, or none.
+
+    Callers that drop ``text_clean`` from the result keep it out of the join.
+    """
+    empty = norm.withColumn("_empty", F.col("text_clean") == "")
+    reason = F.when(F.col("_empty"), "empty").when(F.col("lang") != "en", "language")
+    return empty.join(languages, "id", "left").withColumn("reason", reason).drop("_empty")
+
+
+def rejected_events(pending: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pending events that cleaning refuses: id, created_at, lang and reason."""
+    norm = pending.select("id", "created_at", normalize_text("text").alias("text_clean"))
+    found = classify(norm, detect_language(norm, profiles))
+    return found.where(F.col("reason").isNotNull()).select("id", "created_at", "lang", "reason")
 
 
 def clean_messages(wh: Warehouse, profiles: DataFrame, candidates: DataFrame | None = None,
@@ -100,9 +115,10 @@ def clean_messages(wh: Warehouse, profiles: DataFrame, candidates: DataFrame | N
     pending = L.pending_events(raw, wh.read("messages"), wh.read("rejected"), small=small)
     if batch is not None:
         pending = L.take_batch(pending, batch)
-    staged_path = wh.scratch("classified")
-    classify_pending(pending, profiles).write.parquet(staged_path)
-    staged = wh.spark.read.parquet(staged_path)
+    norm = normalize_pending(wh, pending)
+    languages = wh.scratch("languages")
+    detect_language(norm, profiles).write.parquet(languages)
+    staged = classify(norm, wh.spark.read.parquet(languages))
     out = wh.write_many(appends={
         "messages": staged.where(F.col("reason").isNull()),
         "rejected": staged.where(F.col("reason").isNotNull()),
@@ -131,24 +147,45 @@ def score_messages(wh: Warehouse, lexicon: DataFrame, modifiers: DataFrame, as_o
 
 
 # -- roll up ------------------------------------------------------------------
-def fresh_daily(wh: Warehouse, days: DataFrame | None = None) -> DataFrame:
-    scored = M.join_scores(wh.read("messages"), wh.read("sentiment"))
-    if days is not None:
-        scored = scored.join(F.broadcast(days.select("day").distinct()), F.to_date("created_at") == F.col("day"),
-                             "left_semi")
-    return M.daily_metrics(scored)
+def fresh_daily(wh: Warehouse) -> DataFrame:
+    return M.daily_metrics(M.join_scores(wh.read("messages"), wh.read("sentiment")))
+
 
+def store_days(wh: Warehouse, fresh: DataFrame) -> DataFrame:
+    """Put fresh days into the stored rollup, which keeps a folder for each day; other days' files stay.
+
+    A rollup that was stored as one table is split into days on the first change.
+    """
+    if not wh.is_split("daily_metrics"):
+        fresh = M.merge_days(wh.read("daily_metrics"), fresh)
+    return wh.replace_parts("daily_metrics", fresh, "day")
 
-def refresh_daily_metrics(wh: Warehouse, days: DataFrame | None = None) -> DataFrame:
-    """Recompute days (all, or only ``days``) and merge them into the stored rollup."""
-    merged = M.merge_days(wh.read("daily_metrics"), fresh_daily(wh, days))
-    return wh.replace("daily_metrics", merged)
+
+def refresh_daily_metrics(wh: Warehouse) -> DataFrame:
+    """Recompute all days and merge them into the stored rollup."""
+    return store_days(wh, fresh_daily(wh))
 
 
 def backfill_days(wh: Warehouse, first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """Recompute only the days in [first, last] and merge them in."""
-    fresh = fresh_daily(wh).where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
-    return wh.replace("daily_metrics", M.merge_days(wh.read("daily_metrics"), fresh))
+    """Recompute only the days in [first, last] and rewrite only those."""
+    begin, end = F.lit(first).cast("date"), F.date_add(F.lit(last).cast("date"), 1)
+    messages = wh.read("messages").where((F.col("created_at") >= begin) & (F.col("created_at") < end))
+    return store_days(wh, M.daily_metrics(M.join_scores(messages, wh.read("sentiment"))))
+
+
+def start_totals(wh: Warehouse) -> DataFrame:
+    """Recompute all days, keeping the totals behind them for ``add_to_days``."""
+    totals = wh.replace("day_totals", M.day_totals(M.join_scores(wh.read("messages"), wh.read("sentiment"))))
+    return store_days(wh, M.totals_to_metrics(totals))
+
+
+def add_to_days(wh: Warehouse, messages: DataFrame) -> None:
+    """Add newly stored messages and their scores to the totals of their days, and store those days anew."""
+    added = M.day_totals(M.join_scores(messages, wh.read("sentiment")))
+    totals = M.add_totals(wh.read("day_totals"), added)
+    days = [r.day for r in messages.select(F.to_date("created_at").alias("day")).distinct().collect()]
+    touched = wh.replace("day_totals", totals).where(F.col("day").isin(days))
+    store_days(wh, M.totals_to_metrics(touched))
 
 
 # -- whole runs ---------------------------------------------------------------

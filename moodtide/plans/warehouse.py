@@ -17,16 +17,25 @@ import uuid
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodtide import schemas
 
 MANIFEST_DIR = "_manifest"
+#: Names the folders of layers that are split by a column.
+PART = "part"
 
 
 def _fs(root: str):
     return pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
 
 
+def _tier(path: str) -> int:
+    """How many times the rows of an appended folder have been merged; -1 for parts of a split layer."""
+    name = path.rsplit("/", 1)[1]
+    return -1 if name.startswith(f"{PART}=") else int(name.partition("-")[2] or 0)
+
+
 class Warehouse:
     """Layers by name; each is a list of Parquet paths read together."""
 
@@ -75,8 +84,8 @@ class Warehouse:
         return self.spark.read.schema(ddl).parquet(*paths)
 
     # -- writes -------------------------------------------------------------
-    def _write(self, layer: str, df: DataFrame) -> str:
-        path = f"{self.root}/data/{layer}/{uuid.uuid4().hex}"
+    def _write(self, layer: str, df: DataFrame, tier: int = 0) -> str:
+        path = f"{self.root}/data/{layer}/{uuid.uuid4().hex}" + (f"-{tier}" if tier else "")
         cols = [f.name for f in schemas.struct_of(schemas.LAYERS[layer]).fields]
         df.select(*cols).write.mode("errorifexists").parquet(path)
         return path
@@ -127,7 +136,40 @@ class Warehouse:
         """A fresh folder inside the warehouse for intermediate tables."""
         return f"{self.root}/scratch/{name}-{uuid.uuid4().hex}"
 
-    def compact(self, layer: str) -> None:
-        """Rewrite a layer made of many appended folders into one folder."""
-        if len(self.layers.get(layer) or []) > 1:
-            self.replace(layer, self.read(layer))
+    # -- layers with a folder for each value of a column ---------------------
+    def is_split(self, layer: str) -> bool:
+        return all(f"/{PART}=" in p for p in self.layers.get(layer) or [])
+
+    def replace_parts(self, layer: str, df: DataFrame, column: str) -> DataFrame:
+        """Put rows in place of the stored rows with the same values of ``column``.
+
+        The folders of other values are neither read nor written. A layer that is not
+        split yet is replaced as a whole. Returns the whole layer.
+        """
+        path = f"{self.root}/data/{layer}/{uuid.uuid4().hex}"
+        df.withColumn(PART, F.col(column)).repartition(PART).write.partitionBy(PART).parquet(path)
+        below = self.fs.get_file_info(pafs.FileSelector(_fs(path)[1]))
+        new = sorted(i.base_name for i in below if i.base_name.startswith(f"{PART}="))
+        stay = [p for p in self.layers.get(layer) or [] if f"/{PART}=" in p and p.rsplit("/", 1)[1] not in new]
+        self.layers[layer] = stay + [f"{path}/{name}" for name in new]
+        self._commit()
+        return self.read(layer)
+
+    # -- upkeep ---------------------------------------------------------------
+    def compact(self, layer: str, fan: int = 32) -> None:
+        """Merge appended folders once ``fan`` of a kind have gathered.
+
+        Merged folders are merged again with their like, so a layer of n appends is
+        kept in about fan * log(n) folders and each row is rewritten log(n) times.
+        Folders that another program wrote are left alone.
+        """
+        tier = 0
+        while True:
+            paths = self.layers.get(layer) or []
+            alike = [p for p in paths if p.startswith(f"{self.root}/data/{layer}/") and _tier(p) == tier]
+            if len(alike) < fan:
+                return
+            merged = self._write(layer, self.spark.read.schema(schemas.LAYERS[layer]).parquet(*alike), tier + 1)
+            self.layers[layer] = [p for p in paths if p not in alike] + [merged]
+            self._commit()
+            tier += 1

@@ -28,7 +28,9 @@ LAYERS = {
     "quarantine": QUARANTINE,
     "seen_events": "id string, author string, created_at timestamp",
     "day_counts": "day date, events bigint",
+    "runs": "author string, start timestamp, finish timestamp, posts bigint",
     "bursts": "author string, start timestamp, finish timestamp, posts bigint",
+    "day_totals": "day date, compound_10k bigint, n_compound bigint, positive bigint, volume bigint",
 }
 
 # Keys and required columns of each layer (the NOT NULL constraints of the store).

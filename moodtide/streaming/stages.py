@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide import schemas
-from moodtide.operators.activity import author_bursts
+from moodtide.operators.activity import author_bursts, join_runs
 from moodtide.plans import stages
 from moodtide.plans.warehouse import Warehouse
 
@@ -41,8 +41,14 @@ def split_payloads(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, fetches
 
 
-def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
-    w = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+def _run(wh: Warehouse, stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
+    """Run ``fn`` on every micro-batch, and merge the folders that batches append as they gather."""
+    def batch(df: DataFrame, epoch: int) -> None:
+        fn(df, epoch)
+        for layer in list(wh.layers):
+            wh.compact(layer)
+
+    w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     q = w.start()
     if available_now:
@@ -56,7 +62,7 @@ def stream_ingest_events(wh: Warehouse, payloads: DataFrame, as_of: dt.datetime
     def batch(df: DataFrame, epoch: int) -> None:
         pages, fetches = split_payloads(df)
         stages.ingest_events(wh, pages, fetches, as_of)
-    return _run(payloads, batch, checkpoint, available_now)
+    return _run(wh, payloads, batch, checkpoint, available_now)
 
 
 def stream_clean_messages(wh: Warehouse, raw: DataFrame, profiles: DataFrame, checkpoint: str,
@@ -64,7 +70,7 @@ def stream_clean_messages(wh: Warehouse, raw: DataFrame, profiles: DataFrame, ch
     """Clean raw events as they are appended; ids already cleaned or rejected are skipped."""
     def batch(df: DataFrame, epoch: int) -> None:
         stages.clean_messages(wh, profiles, candidates=df)
-    return _run(raw, batch, checkpoint, available_now)
+    return _run(wh, raw, batch, checkpoint, available_now)
 
 
 def stream_score_messages(wh: Warehouse, messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
@@ -72,7 +78,7 @@ def stream_score_messages(wh: Warehouse, messages: DataFrame, lexicon: DataFrame
     """Score messages as they are appended; ids with a stored row are skipped."""
     def batch(df: DataFrame, epoch: int) -> None:
         stages.score_messages(wh, lexicon, modifiers, as_of, candidates=df)
-    return _run(messages, batch, checkpoint, available_now)
+    return _run(wh, messages, batch, checkpoint, available_now)
 
 
 def stream_daily_volume(wh: Warehouse, raw: DataFrame, checkpoint: str, available_now: bool = True):
@@ -86,49 +92,49 @@ def stream_daily_volume(wh: Warehouse, raw: DataFrame, checkpoint: str, availabl
         # The new ids and the new counts become visible together, so a replay finds
         # its ids stored and its counts already added.
         wh.write_many(appends={"seen_events": new}, replaces={"day_counts": merged})
-    return _run(raw, batch, checkpoint, available_now)
+    return _run(wh, raw, batch, checkpoint, available_now)
 
 
 def stream_author_bursts(wh: Warehouse, raw: DataFrame, checkpoint: str, gap_minutes: int = 30,
                          min_posts: int = 3, available_now: bool = True):
-    """Posting bursts per author, recomputed for the authors each micro-batch touches."""
+    """Posting bursts per author, kept current from the runs of posts found so far.
+
+    A batch's posts form runs of their own, which are joined with the stored runs of
+    the same authors. Stored posts are not read again, and an author has at most one
+    run for each gap's length of time, however much they post.
+    """
     def batch(df: DataFrame, epoch: int) -> None:
         new = df.where(F.col("author").isNotNull()).select("id", "author", "created_at").dropDuplicates(
             ["id"]).join(wh.read("seen_events").select("id"), "id", "left_anti")
         staged = wh.scratch("bursts-batch")
         new.write.parquet(staged)
         new = wh.spark.read.schema(schemas.LAYERS["seen_events"]).parquet(staged)
-        touched = new.select("author").distinct()
-        events = wh.read("seen_events").unionByName(new).join(touched, "author", "left_semi")
-        fresh = author_bursts(events, gap_minutes, min_posts)
-        kept = wh.read("bursts").join(touched, "author", "left_anti")
-        wh.write_many(appends={"seen_events": new}, replaces={"bursts": kept.unionByName(fresh)})
-    return _run(raw, batch, checkpoint, available_now)
+        runs = wh.read("runs").unionByName(author_bursts(new, gap_minutes, min_posts=1))
+        found = wh.scratch("runs")
+        join_runs(runs, gap_minutes).write.parquet(found)
+        runs = wh.spark.read.schema(schemas.LAYERS["runs"]).parquet(found)
+        wh.write_many(appends={"seen_events": new},
+                      replaces={"runs": runs, "bursts": runs.where(F.col("posts") >= min_posts)})
+    return _run(wh, raw, batch, checkpoint, available_now)
 
 
 def stream_all_stages(wh: Warehouse, payloads: DataFrame, profiles: DataFrame, lexicon: DataFrame,
                       modifiers: DataFrame, as_of: dt.datetime | str, checkpoint: str,
                       available_now: bool = True):
-    """All stages per micro-batch; the days touched by each batch's input are recomputed.
+    """All stages per micro-batch, each on the rows that the one before it added.
 
     On start the backlog already in the layers is drained (pending events cleaned,
     pending messages scored, every day recomputed), so the stream ends with the
-    same tables as one batch run over the same input.
+    same tables as one batch run over the same input, also after a stop within a batch.
     """
     stages.clean_messages(wh, profiles)
     stages.score_messages(wh, lexicon, modifiers, as_of)
-    stages.refresh_daily_metrics(wh)
+    stages.start_totals(wh)
 
     def batch(df: DataFrame, epoch: int) -> None:
         pages, fetches = split_payloads(df)
-        staged = wh.scratch("batch-input")
-        stages.landed_events(pages, fetches, as_of).select("id").distinct().write.parquet(staged)
-        ids = wh.spark.read.parquet(staged)
-        stages.ingest_events(wh, pages, fetches, as_of)
-        raw = wh.read("raw_events").join(ids, "id", "left_semi")
-        stages.clean_messages(wh, profiles, candidates=raw)
-        stages.score_messages(wh, lexicon, modifiers, as_of,
-                              candidates=wh.read("messages").join(ids, "id", "left_semi"))
-        days = raw.select(F.to_date("created_at").alias("day")).distinct()
-        stages.refresh_daily_metrics(wh, days=days)
-    return _run(payloads, batch, checkpoint, available_now)
+        raw = stages.ingest_events(wh, pages, fetches, as_of)
+        messages = stages.clean_messages(wh, profiles, candidates=raw)
+        stages.score_messages(wh, lexicon, modifiers, as_of, candidates=messages)
+        stages.add_to_days(wh, messages)
+    return _run(wh, payloads, batch, checkpoint, available_now)

@@ -92,6 +92,25 @@ def test_near_duplicates_cover_close_pairs_and_report_exact_jaccard(spark):
         assert s >= 0.5 and s == pytest.approx(want[pair])
 
 
+def test_every_close_pair_among_variants_of_one_template(spark):
+    """Made-up posts that fill in one template: they share most words, and only some are close enough."""
+    rng = random.Random(3)
+    frame = [f"t{i}" for i in range(40)]
+    texts = set()
+    while len(texts) < 150:
+        words = list(frame)
+        for _ in range(rng.choice([1, 1, 2, 4])):
+            words[rng.choice([0, 1, 20, 38, 39])] = f"v{rng.randrange(4)}"
+        texts.add(" ".join(words[: rng.choice([38, 40])]))
+    msgs = [(f"m{i:03d}", t) for i, t in enumerate(sorted(texts))]
+    sets = {i: {tuple(t.split(" ")[k:k + 3]) for k in range(len(t.split(" ")) - 2)} for i, t in msgs}
+    want = {(a, b) for a, b in itertools.combinations(sorted(sets), 2)
+            if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.9}
+    got = duplicates.near_duplicate_posts(spark.createDataFrame(msgs, "id string, text_clean string")).collect()
+    assert 0 < len(want) < len(msgs) * (len(msgs) - 1) / 2
+    assert {(r.id_a, r.id_b) for r in got} == want and len(got) == len(want)
+
+
 def test_comment_depth_with_cycles(spark):
     def ev(i, parent):
         return (f"hn_{i}", "hn", f'{{"parent_id": {parent if parent is not None else "null"}}}')

@@ -24,5 +24,10 @@ def test_lexicon_is_broadcast(spark, sf0001):
 
 def test_scan_prunes_columns_and_pushes_filters(spark, sf0001):
     plan = _plan(jobs.label_distribution(spark, sf0001))
-    assert "ReadSchema: struct<id:string,created_at:timestamp>" in plan or "created_at" in plan
-    assert "PushedFilters" in plan
+    assert "ReadSchema: struct<id:string,created_at:timestamp>" in plan
+    assert "GreaterThan" in plan.partition("PushedFilters")[2]
+
+
+def test_trigrams_are_summed_without_texts_or_sorting(spark, sf0001):
+    sums = [line for line in _plan(jobs.detect_language(spark, sf0001)).splitlines() if "sum(w0" in line]
+    assert sums and all("HashAggregate" in line and "text" not in line for line in sums)

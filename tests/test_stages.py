@@ -1,7 +1,6 @@
 """Stage jobs over a warehouse: idempotent re-runs, restarts, rebuilds."""
 
-import os
-
+import pytest
 from pyspark.sql import functions as F
 
 from moodtide.plans import jobs, stages
@@ -32,9 +31,65 @@ def test_full_run_twice_changes_nothing(spark, sf0001):
     assert fresh == scored
 
 
-def test_restart_after_any_stage_matches_one_run(spark, sf0001):
-    one = _rows(jobs.run_all_stages(spark, sf0001), "day")
-    assert _rows(jobs.resume_after_stop(spark, sf0001), "day") == one
+LAYERS = {"raw_events": "id", "messages": "id", "rejected": "id", "sentiment": "id", "daily_metrics": "day"}
+
+
+@pytest.fixture(scope="module")
+def one_run(spark, sf0001):
+    wh = jobs._warehouse(spark, sf0001, "test-one", jobs.ALL_LAYERS)
+    stages.run_all_stages(wh, *_inputs(spark, sf0001))
+    return {layer: _rows(wh.read(layer), key) for layer, key in LAYERS.items()}
+
+
+def _inputs(spark, d):
+    return (jobs._t(spark, d, "search_pages"), jobs._t(spark, d, "feed_fetches"), jobs._profiles(spark, d),
+            jobs._t(spark, d, "lexicon"), jobs._t(spark, d, "modifiers"), jobs.SNAPSHOT_AS_OF)
+
+
+@pytest.mark.parametrize("commits", range(4))
+def test_restart_after_any_stop_gives_the_tables_of_one_run(spark, sf0001, one_run, monkeypatch, commits):
+    """Each stage commits once; the run is stopped after its files are written but before the next commit."""
+    wh = jobs._warehouse(spark, sf0001, "test-stop", jobs.ALL_LAYERS)
+    commit, left = Warehouse._commit, [commits]
+
+    def stop(self):
+        if left[0] == 0:
+            raise KeyboardInterrupt
+        left[0] -= 1
+        commit(self)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Warehouse, "_commit", stop)
+        stages.run_all_stages(wh, *_inputs(spark, sf0001))
+    again = Warehouse(spark, wh.root)
+    stages.run_all_stages(again, *_inputs(spark, sf0001))
+    assert {layer: _rows(again.read(layer), key) for layer, key in LAYERS.items()} == one_run
+
+
+def test_backfill_leaves_the_files_of_other_days(spark, sf0001):
+    wh = jobs._warehouse(spark, sf0001, "test-backfill", ("messages", "sentiment", "daily_metrics"))
+    stages.refresh_daily_metrics(wh)
+    before = set(wh.layers["daily_metrics"])
+    rows = _rows(wh.read("daily_metrics"), "day")
+    stages.backfill_days(wh, "2024-02-01", "2024-02-03")
+    gone = {p.rsplit("=")[1] for p in before - set(wh.layers["daily_metrics"])}
+    assert gone == {"2024-02-01", "2024-02-02", "2024-02-03"}
+    assert _rows(wh.read("daily_metrics"), "day") == rows
+
+
+def test_compaction_merges_appends_and_keeps_every_row(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    for k in range(9):
+        wh.append("rejected", spark.createDataFrame([(f"e{k}", "empty"), ("same", "empty")], "id string, reason string"))
+        wh.compact("rejected", fan=3)
+    assert len(wh.layers["rejected"]) == 1
+    got = [r.id for r in Warehouse(spark, wh.root).read("rejected").collect()]
+    assert sorted(got) == sorted([f"e{k}" for k in range(9)] + ["same"] * 9)
+
+
+def test_rejected_counts_sum_to_the_rejected_events(spark, sf0001):
+    total = jobs.rejected_by_reason(spark, sf0001).agg(F.sum("events")).first()[0]
+    assert total == jobs.reject_events(spark, sf0001).count() > 0
 
 
 def test_clean_batches_give_same_layers(spark, sf0001):
@@ -46,9 +101,7 @@ def test_clean_batches_give_same_layers(spark, sf0001):
         if stages.clean_messages(split, profiles, batch=100).count() == 0 and \
                 jobs.pending_events(spark, sf0001).count() == 0:
             break
-    while stages.classify_pending(
-            stages.L.pending_events(split.read("raw_events"), split.read("messages"), split.read("rejected")),
-            profiles).limit(1).count():
+    while stages.L.pending_events(split.read("raw_events"), split.read("messages"), split.read("rejected")).limit(1).count():
         stages.clean_messages(split, profiles, batch=100)
     assert _rows(whole.read("messages")) == _rows(split.read("messages"))
     assert _rows(whole.read("rejected")) == _rows(split.read("rejected"))
