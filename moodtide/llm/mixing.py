@@ -38,8 +38,8 @@ SYMBOLS = 128
 WEIGHT_DOCS, WEIGHT_BYTES = 400, 1 << 20
 #: Bytes after which the weights start again, so that long texts are worked on in parallel.
 PIECE = 1024
-#: Bytes of text worked on at a time.
-BYTES_AT_ONCE = 1 << 20
+#: Bytes of text worked on at a time, and those whose decisions are.
+BYTES_AT_ONCE, STEPS_AT_ONCE = 1 << 20, 1 << 14
 RATE = np.float32(0.02)
 GATES = 6
 END = 0x0A
@@ -218,40 +218,52 @@ class Mixer:
         rows = np.cumsum(widths)
         lane = np.arange(rows[-1]) - np.repeat(rows - widths, widths)
         at = begin[lane] + np.repeat(np.arange(len(widths)), widths)
-        # every decision: its node, the sign of its bit and, for each predictor, the odds of what came
         own = code.symbol[data[at]]
         steps = code.length[own]
-        ends = np.cumsum(steps)
-        path = np.arange(ends[-1], dtype=np.int32) + np.repeat((code.start[own] - ends + steps).astype(np.int32), steps)
-        node, sign = code.node[path], code.sign[path]
-        inputs = np.empty((len(ORDERS), ends[-1]), np.float32)
-        for x, odds, context in zip(inputs, self.odds, contexts(data)):
-            line = np.repeat(context[at - _LONGEST].astype(np.int64) * SYMBOLS, steps)
-            line += node
-            np.multiply(odds.take(line), sign, out=x)
-        gate = np.minimum(np.abs(inputs[-1]), GATES - 1).astype(np.int8)
-        known = self.weights[:, 0].take(gate) * inputs[0]
-        for x, w in zip(inputs[1:], self.weights.T[1:]):
-            known += w.take(gate) * x
+        known_by = [c[at - _LONGEST] for c in contexts(data)]
         change = np.zeros((len(ORDERS), len(order)), np.float32)
-        chance = np.empty(ends[-1], np.float32)
-        cuts = np.concatenate([[0], ends])
-        for b, width in zip(rows, widths):
-            first, last = cuts[b - width], cuts[b]
-            x, by = inputs[:, first:last], np.repeat(np.arange(width), steps[b - width : b])
-            odds = known[first:last].copy()
-            for c, own_x in zip(change, x):
-                odds += c.take(by) * own_x
-            missed = 1 / (1 + np.exp(odds))
-            chance[first:last] = 1 - missed
-            missed *= RATE
-            for c, own_x in zip(change, x):
-                c[:width] += np.add.reduceat(own_x * missed, cuts[b - width : b] - first)
+        learned, seen = np.zeros((GATES, len(ORDERS))), np.zeros(GATES)
+        each = np.empty(len(at))
+        done = 0
+        while done < len(widths):  # as many bytes of every lane as the processor's cache has room for
+            until = max(done + 1, int(np.searchsorted(rows, rows[done] - widths[done] + STEPS_AT_ONCE, "right")))
+            now = slice(rows[done] - widths[done], rows[until - 1])
+            # every decision: its node, the sign of its bit and, for each predictor, the odds of what came
+            cuts = np.concatenate([[0], np.cumsum(steps[now])])
+            path = np.arange(cuts[-1]) + np.repeat(code.start[own[now]] - cuts[:-1], steps[now])
+            node, sign = code.node[path], code.sign[path]
+            inputs = np.empty((len(ORDERS), cuts[-1]), np.float32)
+            for x, odds, context in zip(inputs, self.odds, known_by):
+                line = np.repeat(context[now].astype(np.int64) * SYMBOLS, steps[now])
+                line += node
+                np.multiply(odds.take(line), sign, out=x)
+            gate = np.minimum(np.abs(inputs[-1]), GATES - 1).astype(np.int8)
+            known = self.weights[:, 0].take(gate) * inputs[0]
+            for x, w in zip(inputs[1:], self.weights.T[1:]):
+                known += w.take(gate) * x
+            chance = np.empty(cuts[-1], np.float32)
+            b = 0
+            for width in widths[done:until]:
+                first, last = cuts[b], cuts[b + width]
+                x, by = inputs[:, first:last], np.repeat(np.arange(width), steps[now][b : b + width])
+                odds = known[first:last]
+                for c, own_x in zip(change, x):
+                    odds += c.take(by) * own_x
+                missed = 1 / (1 + np.exp(odds))
+                chance[first:last] = 1 - missed
+                missed *= RATE
+                for c, own_x in zip(change, x):
+                    c[:width] += np.add.reduceat(own_x * missed, cuts[b : b + width] - first)
+                b += width
+            if learn:
+                for g in range(GATES):
+                    here = gate == g
+                    learned[g] += inputs[:, here] @ (1 - chance[here])
+                    seen[g] += here.sum()
+            each[now] = np.add.reduceat(np.log(np.maximum(chance, np.float32(1e-7))), cuts[:-1])
+            done = until
         if learn:
-            for g in range(GATES):
-                here = gate == g
-                self.weights[g] += 2 * (inputs[:, here] @ (1 - chance[here])) / (here.sum() + 1000)
-        each = np.add.reduceat(np.log(np.maximum(chance, np.float32(1e-7))), cuts[:-1]).astype(np.float64)
+            self.weights += (2 * learned / (seen + 1000)[:, None]).astype(np.float32)
         each -= (own == SYMBOLS - 1) * np.log(code.escaped)
         return np.bincount(text[lane], each, len(texts))
 
@@ -292,7 +304,7 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
         """Words by their hash; bytes by their value, marked as such."""
         letters = np.zeros(256, np.int64)
         for batch in batches:
-            for _, part in chunks(_canonical(batch["text"]), 8 * BYTES_AT_ONCE):
+            for _, part in chunks(_canonical(batch["text"])):
                 data, starts = joined(part)
                 keys, n = np.unique(word_keys(data, starts, part), return_counts=True)
                 letters += np.bincount(data, minlength=256)
@@ -330,7 +342,7 @@ def _learn_odds(texts: DataFrame, code: Code) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = np.zeros((len(ORDERS), CONTEXTS * SYMBOLS), np.int32)
         for batch in batches:
-            for _, part in chunks(_canonical(batch["text"]), 4 * BYTES_AT_ONCE):
+            for _, part in chunks(_canonical(batch["text"])):
                 count_symbols(joined(part)[0], code.symbol, tables)
         for k, block in enumerate(tables.reshape(_BLOCKS, cells)):
             at = np.flatnonzero(block)
