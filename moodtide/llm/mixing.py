@@ -245,10 +245,10 @@ class Mixer:
             b = 0
             for width in widths[done:until]:
                 first, last = cuts[b], cuts[b + width]
-                x, by = inputs[:, first:last], np.repeat(np.arange(width), steps[now][b : b + width])
+                x, taken = inputs[:, first:last], steps[now][b : b + width]
                 odds = known[first:last]
                 for c, own_x in zip(change, x):
-                    odds += c.take(by) * own_x
+                    odds += np.repeat(c[:width], taken) * own_x
                 missed = 1 / (1 + np.exp(odds))
                 chance[first:last] = 1 - missed
                 missed *= RATE
