@@ -122,3 +122,25 @@ def test_rebuild_from_raw_alone(spark, sf0001):
     rows = daily.collect()
     assert rows and all(r["avg_compound"] is not None for r in rows)
     assert len({r["day"] for r in rows}) == len(rows)
+
+
+def test_sql_over_the_stored_layers(spark, sf0001):
+    got = {(r.source, r.label): r.cnt for r in jobs.query_layers(spark, sf0001).collect()}
+    scored = jobs.join_scores(spark, sf0001).groupBy("source", "label").count().collect()
+    assert got == {(r["source"], r["label"]): r["count"] for r in scored}
+    one = jobs.query_layers(spark, sf0001, "SELECT count(DISTINCT id) AS n FROM raw_events").first().n
+    assert one == jobs.dedupe_raw_events(spark, sf0001).count()
+
+
+def test_approximate_quantiles_are_close_in_rank(spark, sf0001):
+    by_day = {}
+    scored = jobs.join_scores(spark, sf0001).where("compound is not null")
+    for r in scored.select(F.to_date("created_at").alias("day"), "compound").collect():
+        by_day.setdefault(r.day, []).append(r.compound)
+    got = jobs.approx_compound_quantiles(spark, sf0001).collect()
+    assert {r.day: r.n for r in got} == {d: len(v) for d, v in by_day.items()}
+    for r in got:
+        values = by_day[r.day]
+        for share, value in ((0.5, r.p50), (0.9, r.p90)):
+            below, upto = sum(v < value for v in values), sum(v <= value for v in values)
+            assert below <= share * len(values) + 0.01 * len(values) and upto >= share * len(values) - 0.01 * len(values)

@@ -7,6 +7,7 @@ from moodtide import schemas
 from moodtide.operators import activity
 from moodtide.plans import jobs, stages
 from moodtide.plans.warehouse import Warehouse
+from moodtide.streaming import jobs as stream_jobs
 from moodtide.streaming import stages as S
 
 
@@ -67,3 +68,8 @@ def test_stream_all_stages_equals_batch_run(spark, sf0001, tmp_path):
         assert _rows(wh.read(layer), key) == _rows(one.read(layer), key), layer
     strip = lambda df: df.select("id", "compound", "label")
     assert _rows(strip(wh.read("sentiment")), "id") == _rows(strip(one.read("sentiment")), "id")
+
+
+def test_stream_ingest_equals_batch(spark, sf0001):
+    want = jobs.insert_if_absent(spark, sf0001)
+    assert _rows(stream_jobs.stream_ingest_events(spark, sf0001).select(want.columns), "id") == _rows(want, "id")
