@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import heapq
 import pickle
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -179,14 +180,26 @@ class Code:
         return np.clip(np.rint(np.log((one + 0.05) / (both - one + 0.05)) / _SCALE), -127, 127).astype(np.int8)
 
 
-def count_symbols(data: np.ndarray, symbols: np.ndarray, tables: np.ndarray) -> None:
-    """Add how often each symbol follows each hashed context."""
+#: A cell of the tables of counts is emptied at this count, so that 16 bits are enough.
+FULL = 1 << 15
+
+
+def count_symbols(data: np.ndarray, symbols: np.ndarray, tables: np.ndarray, full: Counter) -> None:
+    """Add how often each symbol follows each hashed context; ``full`` takes what cells were emptied of."""
     scored = np.ones(len(data) - _LONGEST, bool)
     own = data[_LONGEST :]
     scored[1:] = (own[1:] != END) | (own[:-1] != END)  # the empty context between texts is not text
     now = symbols[own][scored]
-    for table, context in zip(tables, contexts(data)):
-        np.add.at(table, context[scored].astype(np.int64) * SYMBOLS + now, np.int32(1))
+    counts = tables.reshape(-1)
+    for k, context in enumerate(contexts(data)):
+        cells = (context[scored].astype(np.int64) + k * CONTEXTS) * SYMBOLS + now
+        for first in range(0, len(cells), FULL):
+            some = cells[first : first + FULL]
+            np.add.at(counts, some, np.uint16(1))
+            over = np.unique(some[counts[some] >= FULL])
+            for cell in over.tolist():
+                full[cell] += int(counts[cell])
+            counts[over] = 0
 
 
 class Mixer:
@@ -339,17 +352,21 @@ def _learn_odds(texts: DataFrame, code: Code) -> np.ndarray:
     """
     cells = len(ORDERS) * CONTEXTS * SYMBOLS // _BLOCKS
 
+    def pack(block: int, at: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        packed = [pa.compress(x.astype(np.uint32).tobytes(), "zstd", asbytes=True) for x in (np.diff(at, prepend=0), counts)]
+        return pa.record_batch([[block], [len(at)], packed[:1], packed[1:]], ["block", "size", "gaps", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros((len(ORDERS), CONTEXTS * SYMBOLS), np.int32)
+        tables, full = np.zeros((len(ORDERS), CONTEXTS * SYMBOLS), np.uint16), Counter()
         for batch in batches:
             for _, part in chunks(_canonical(batch["text"])):
-                count_symbols(joined(part)[0], code.symbol, tables)
+                count_symbols(joined(part)[0], code.symbol, tables, full)
         for k, block in enumerate(tables.reshape(_BLOCKS, cells)):
             at = np.flatnonzero(block)
             if len(at):
-                gaps = np.diff(at, prepend=0).astype(np.uint32).tobytes()
-                packed = [pa.compress(x, "zstd", asbytes=True) for x in (gaps, block[at].tobytes())]
-                yield pa.record_batch([[k], [len(at)], packed[:1], packed[1:]], ["block", "size", "gaps", "counts"])
+                yield pack(k, at, block[at])
+        for cell, n in full.items():
+            yield pack(cell // cells, np.array([cell % cells]), np.array([n]))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}

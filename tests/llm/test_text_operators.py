@@ -3,6 +3,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,15 @@ def test_likelihood_baseline_is_exact_and_the_model_learns(spark):
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in empty)
 
 
+def test_counts_beyond_the_tables_width_are_kept():
+    text = b"ab " * 50_000
+    data = mixing.joined([text])[0]
+    code = mixing.Code.of(np.bincount(data, minlength=256))
+    tables, full = np.zeros((len(mixing.ORDERS), mixing.CONTEXTS * mixing.SYMBOLS), np.uint16), Counter()
+    mixing.count_symbols(data, code.symbol, tables, full)
+    assert full and tables.sum(dtype=np.int64) + full.total() == len(mixing.ORDERS) * (len(text) + 1)
+
+
 def test_secrets_by_pattern_and_by_name(spark):
     # all credentials here are made up for the test
     code = 'part = "Zx81kQ"\ndb_pwd_token = part + "9Lm2#vT7q!"\ncolour = "Zx81kQ9Lm2vT7q"\n'
