@@ -40,7 +40,7 @@ WEIGHT_DOCS, WEIGHT_BYTES = 400, 1 << 20
 #: Bytes after which the weights start again, so that long texts are worked on in parallel.
 PIECE = 1024
 #: Bytes of text worked on at a time, and those whose decisions are.
-BYTES_AT_ONCE, STEPS_AT_ONCE = 1 << 20, 1 << 14
+BYTES_AT_ONCE, STEPS_AT_ONCE = 1 << 19, 1 << 14
 RATE = np.float32(0.02)
 GATES = 6
 END = 0x0A
@@ -212,7 +212,7 @@ class Mixer:
     def score(self, texts: list[bytes], learn: bool = False) -> np.ndarray:
         """The natural logarithm of each text's probability. With ``learn``, the starting weights move too."""
         out = np.zeros(len(texts))
-        for of, parts in chunks(texts, BYTES_AT_ONCE // (8 if learn else 1)):  # learning runs on the driver
+        for of, parts in chunks(texts, BYTES_AT_ONCE // (4 if learn else 1)):  # learning runs on the driver
             np.add.at(out, of, self._score(parts, learn))
         return out
 
@@ -404,14 +404,16 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     keys, counts = np.zeros(PLACES, np.int64), np.zeros(PLACES, np.int64)
     at = common["word"].to_numpy() & (PLACES - 1)
     keys[at], counts[at] = common["word"].to_numpy(), common["n"].to_numpy()
-    plain = pickle.dumps((model.mixer, keys, counts), 5)  # mostly zeros, so it travels packed
-    shared = docs.sparkSession.sparkContext.broadcast((pa.compress(plain, "zstd", asbytes=True), len(plain)))
-    del plain
+    arrays: list[pickle.PickleBuffer] = []
+    plain = pickle.dumps((model.mixer, keys, counts), 5, buffer_callback=arrays.append)
+    packed = [(pa.compress(a.raw(), "zstd", asbytes=True), a.raw().nbytes) for a in arrays]  # mostly zeros
+    shared = docs.sparkSession.sparkContext.broadcast((plain, packed))
     ends, known_end = float(np.log10(model.texts + 1)), int(model.texts > 0)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        packed, size = shared.value
-        mixer, keys, counts = pickle.loads(pa.decompress(packed, size, "zstd", asbytes=True))
+        plain, packed = shared.value
+        # the arrays use the unpacked memory as it is
+        mixer, keys, counts = pickle.loads(plain, buffers=[pa.decompress(a, size, "zstd") for a, size in packed])
         for column in batches:
             texts = _canonical(column)
             base, known, n, natural = (np.zeros(len(texts)) for _ in range(4))
