@@ -28,15 +28,17 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies: the one with the smallest id.
 
-    Of rows that repeat an id one stays. Documents without an id cannot be told apart
-    and all stay.
+    Rows are told apart by a key of their own, so it does not matter whether ids repeat
+    or are missing. A row without an id stays only if no row of its group has one.
     """
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    one_each = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    path = new_work_path(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)  # a number is only stable once stored
+    rows = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.select(key.alias("_key"), "text"), key="_key")
+    return rows.join(groups.select("component_id._row").distinct(), "_row", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,3 +19,11 @@ def test_stages_take_empty_tables(spark, tmp_path):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{word}{k}" for k in range(40)) for word in ("sea", "hill", "road", "lamp")]
+    rows = [(7, texts[0]), (7, texts[1]), (7, texts[1]), (3, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (9, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=lambda r: texts.index(r[1])) == [(3, texts[0]), (7, texts[1]), (None, texts[2]), (9, texts[3])]
