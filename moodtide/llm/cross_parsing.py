@@ -19,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Most characters of labelled text learned from, per language. The sample is bounded by this.
 SAMPLE_CHARS = 60_000
-#: Labelled documents drawn per language before the character bound applies.
+#: Most labelled documents drawn per language.
 SAMPLE_DOCS = 100
 #: Most languages (label values) learned.
 MAX_LANGUAGES = 200
@@ -185,24 +185,25 @@ class CrossParser:
 
 def labelled_sample(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     chars: int = SAMPLE_CHARS, rows: int = SAMPLE_DOCS) -> dict[str, str]:
-    """Up to ``chars`` characters of labelled text per language, from about ``rows`` documents each.
+    """Up to ``chars`` characters of labelled text per language, from at most ``rows`` documents each.
 
-    Documents are drawn by a hash of their key, at a rate set by each language's
-    size, so every document has the same chance and the draw is repeatable.
+    Documents are drawn by a hash of their key and text, so the draw is repeatable, and
+    rows that share a key, or have none, are drawn one by one. Copies count once. Only
+    the text that is used leaves Spark.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    sizes = {r[0]: r[1] for r in labelled.groupBy(lang).count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(lang).alias("lang"), F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("draw"), F.substring(F.col(text), 1, chars).alias("text"))
+    if len(labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
-    if not sizes:
-        return {}
-    draw = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(1 << 30))
-    rate = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(int(min(1, rows / n) * (1 << 30))))])
-    drawn = labelled.where(draw < rate[F.col(lang)]).select(
-        F.col(lang).alias("lang"), draw.alias("draw"), F.substring(F.col(text), 1, chars).alias("text"))
+    in_order = Window.partitionBy("lang").orderBy("draw")
+    first = labelled.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size")).withColumn(
+        "place", F.row_number().over(in_order)).where(F.col("place") <= rows)
+    before = F.coalesce(F.sum(F.col("size") + 1).over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = first.withColumn("before", before).where(F.col("before") < chars).select("lang", "draw")
+    drawn = labelled.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw").agg(F.first("text").alias("text"))
     parts: dict[str, list[str]] = defaultdict(list)
-    left = dict.fromkeys(sizes, chars)
-    for r in sorted(drawn.collect(), key=lambda r: (r.draw, r.text)):
+    left: dict[str, int] = defaultdict(lambda: chars)
+    for r in sorted(drawn.collect(), key=lambda r: r.draw):
         if left[r.lang] > 0:
             parts[r.lang].append(r.text[: left[r.lang]])
             left[r.lang] -= len(r.text) + 1

@@ -87,6 +87,15 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in cross_parsing.identify(docs, {}).collect()} == {"und"}
 
 
+def test_rows_without_or_with_a_repeated_id_do_not_fill_the_sample(spark):
+    rows = [(None, f"nameless{k} " * 60, "en") for k in range(300)] + [(k, f"named{k} " * 60, "en") for k in range(600)]
+    rows += [(None, DE, "de")] * 500 + [(1, EN, "fr")] * 500
+    samples = cross_parsing.labelled_sample(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    drawn = samples["en"].split("\n")
+    assert 0.15 < sum(t.startswith("nameless") for t in drawn) / len(drawn) < 0.55
+    assert (samples["de"], samples["fr"]) == (DE, EN)
+
+
 def test_likelihood_baseline_is_exact_and_the_model_learns(spark):
     train = [EN * (k % 4 + 1) for k in range(60)] + [None, "", "Only ONCE"]
     rows = spark.createDataFrame([(t, 1) for t in train], "text string, score int")
