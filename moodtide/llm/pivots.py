@@ -92,7 +92,7 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.95, listed: int = 12, sha
     """``n_links``, ``component_id`` and ``kept`` of every vector.
 
     Vectors whose cosine is at least ``cosine`` link, if they share ``shared`` of their
-    ``listed`` nearest pivots; no pair below the cosine ever links. ``component_id`` is
+    ``listed`` nearest pivots (or all pivots, if there are fewer); no pair below the cosine ever links. ``component_id`` is
     the smallest key reachable by links, and ``kept`` marks the row that bears it.
 
     Null or zero vectors and vectors with null or non-finite components link with
@@ -110,7 +110,8 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.95, listed: int = 12, sha
         F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("key").alias("low")))
     pivots = draw_pivots(vectors, min(MAX_PIVOTS, max(64, 2 * math.isqrt(vectors.count()))))
     if len(pivots):
-        found = _compare_lists(spark, vectors, pivots, cosine, listed, shared)
+        # vectors that all lie close together leave fewer pivots than a link would need
+        found = _compare_lists(spark, vectors, pivots, cosine, listed, min(shared, len(pivots)))
     else:
         found = spark.createDataFrame([], "node bigint, links bigint, root bigint")
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))

@@ -74,3 +74,17 @@ def test_embedding_links_match_brute_force(spark):
     for k in range(len(vectors), len(rows)):
         assert (got[k].n_links, got[k].component_id, got[k].kept) == (0, k, True)
     assert pivots.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_vectors_that_all_lie_close_together_still_link(spark):
+    rng = np.random.default_rng(4)
+    copies = rng.normal(size=24) + rng.normal(size=(60, 24)) * 0.01
+    cone = np.full(24, 1.0) + rng.normal(size=(90, 24)) * 0.25
+    for vectors in (copies, cone):
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        linked = unit @ unit.T >= 0.95
+        rows = [(k, v) for k, v in enumerate(vectors.tolist())]
+        got = {r.vec_id: r for r in pivots.near_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+        assert linked.sum() > 2 * len(rows)
+        assert [got[k].n_links for k, _ in rows] == (linked.sum(axis=1) - 1).tolist()
+        assert [got[k].component_id for k, _ in rows] == brute_components(linked, [k for k, _ in rows])
