@@ -1,7 +1,7 @@
 """Secret scanning with assignment-aware lexing.
 
-Three fixed patterns find credentials by their looks. Beyond them, lines of source
-code and configuration are parsed into names and the literals assigned to them;
+Three fixed patterns find credentials by their looks. Beyond them, names and the
+literals assigned to them are read anywhere in source code, configuration or prose;
 constants are followed from name to name, also through ``+``; and a literal that ends
 up under a sensitive name (``db_password``, ``authToken``) is scored by that name and
 by how random the literal is.
@@ -39,12 +39,18 @@ _SENSITIVE = {
 _PLACEHOLDER = re.compile(r"(?i)^(x+|\*+|\.+|<.*>|\$\{.*\}|%.*%|(your|my|change|insert|enter|example|dummy|sample|none|null|true|false|undefined|todo).*)$")
 
 _HINT = re.compile(r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer)")
-_LINE = re.compile(
-    r"""^[ \t]*(?:(?:export|set|const|let|var|val|final|static|public|private|protected|readonly|string|String|str|char\*?|auto|ENV|-)[ \t]+)*"""
-    r"""(?P<quote>["']?)(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,127})(?P=quote)(?:[ \t]*:[ \t]*[A-Za-z_]{1,32}(?=[ \t]*=))?[ \t]*(?::=|=>|=(?!=)|:(?!:))[ \t]*(?P<value>\S.*)$""",
-    re.MULTILINE)
-_PART = re.compile(
-    r"""[ \t]*(?:"(?P<double>(?:[^"\\\n]|\\.)*)"|'(?P<single>(?:[^'\\\n]|\\.)*)'|(?P<name>\$?\{?[A-Za-z_][A-Za-z0-9_.]{0,127}\}?)(?![A-Za-z0-9+/=_-])|(?P<bare>[^\s"'#;,]{6,}))[ \t]*""")
+# A name and the operator that assigns to it, wherever they stand: "name": / name = / x["name"] = / name: str =
+_TARGET = re.compile(
+    r"""(?<![A-Za-z0-9_$])(?P<quote>["']?)(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,127}+)(?P=quote)\]?"""
+    r"""(?:[ \t]*+:[ \t]*+[A-Za-z_]{1,32}+(?=[ \t]*=))?[ \t]*+(?::=|=>|=(?!=)|:(?!:))""")
+_QUOTED = re.compile(r"""[ \t]*+(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')""")
+_NAME = re.compile(r"""\$?\{?(?P<name>[A-Za-z_][A-Za-z0-9_.]{0,127}+)\}?(?![A-Za-z0-9+/=_-])""")
+# An unquoted value; in a query string it ends before the next parameter.
+_BARE = re.compile(r"""(?:[^\s"'#;,&]|&(?![A-Za-z_][A-Za-z0-9_.-]{0,127}+=))++""")
+_BLANKS = re.compile(r"[ \t]*+")
+_LINE_ENDS = re.compile(r"[ \t\r]*+(?:\n|\Z|\#|//)")
+#: Characters of a literal by which its randomness is judged.
+_JUDGED = 512
 
 Span = tuple[str, int, int]
 
@@ -79,39 +85,53 @@ def literal_weight(value: str) -> float:
 
 
 def assigned_literals(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """(name, spans of the literals that make up its value) for each assignment.
+    """(name, spans of the literals that make up its value) for each assignment, wherever it stands.
 
-    A name on the right-hand side stands for what it was last assigned.
+    A name on the right-hand side stands for what it was last assigned. A quoted literal
+    ends at its closing quote, whatever follows. An unquoted word that could be a name
+    counts as a literal at the end of a line, as configuration files have them, or if it
+    has a digit; elsewhere it refers to something unknown.
     """
     known: dict[str, list[tuple[int, int]]] = {}
-    for line in _LINE.finditer(text):
-        at, end, spans, whole = line.start("value"), line.end("value"), [], True
-        while at < end:
-            part = _PART.match(text, at, end)
-            if not part:
-                whole = bool(spans) and text[at] in ";,#})"
-                break
-            kind = part.lastgroup
-            if kind == "name":
-                name = part["name"].strip("${}")
-                if name in known:
-                    spans += known[name]
-                elif part.end() >= end and not spans:
-                    spans.append(part.span("name"))  # an unquoted word, as configuration files have them
-                else:
-                    whole = False
-                    break
+    bare_start = bare_end = 0  # the unquoted stretch read last, which may hold several assignments
+    for target in _TARGET.finditer(text):
+        at, spans = target.end(), []
+        while True:
+            at = _BLANKS.match(text, at).end()
+            if part := _QUOTED.match(text, at):
+                spans.append(part.span(part.lastgroup))
+                at = part.end()
+            elif (part := _NAME.match(text, at)) and part["name"] in known:
+                spans += known[part["name"]]
+                at = part.end()
             else:
-                spans.append(part.span(kind))
-            at = part.end()
-            if at < end and text[at] == "+":
-                at += 1
-                continue
-            whole = at >= end or text[at] in ";,#})"
-            break
-        if whole and spans:
-            known[line["name"]] = spans
-            yield line["name"], spans
+                if not bare_start <= at < bare_end:
+                    bare = _BARE.match(text, at)
+                    bare_start, bare_end = at, bare.end() if bare else at
+                end = bare_end
+                if part and text[part.end() : part.end() + 1] in ("(", "["):
+                    break  # a call or an element
+                if text[at : at + 1] not in ("$", "{", "<", "(", "["):
+                    while end > at and text[end - 1] in ")]}":
+                        end -= 1
+                word = part and part.end() >= end
+                if not spans and end - at >= 6 and (
+                        not word or _LINE_ENDS.match(text, bare_end) or any(c.isdigit() for c in part["name"])):
+                    spans.append((at, end))
+                    break
+                if not word:
+                    break
+                at = part.end()
+            at = _BLANKS.match(text, at).end()
+            if text[at : at + 1] != "+":
+                break
+            at += 1
+        if spans:
+            spans = list(dict.fromkeys(spans))
+            known[target["name"]] = spans
+            yield target["name"], spans
+        else:
+            known.pop(target["name"], None)
 
 
 def literal_spans(text: str) -> list[Span]:
@@ -121,7 +141,7 @@ def literal_spans(text: str) -> list[Span]:
     found: set[tuple[int, int]] = set()
     for name, spans in assigned_literals(text):
         weight = name_weight(name)
-        if weight and weight * literal_weight("".join(text[a:b] for a, b in spans)) >= THRESHOLD:
+        if weight and weight * literal_weight("".join(text[a : min(b, a + _JUDGED)] for a, b in spans)) >= THRESHOLD:
             found.update(spans)
     return [("literal", a, b) for a, b in found]
 

@@ -134,3 +134,20 @@ def test_secrets_by_pattern_and_by_name(spark):
     assert [code[a:b] for kind, a, b in found[7] if kind == "literal"] == ["Zx81kQ", "9Lm2#vT7q!"]
     masked = [r.text for r in assignments.mask_secrets(rows).collect()]
     assert masked[2] == "[secret]" and masked[5] is None and masked[1] == "token=abc"
+
+
+def test_assignments_are_read_wherever_they_stand():
+    # all credentials here are made up for the test
+    one, two = "Zx81kQ9Lm2vT7q", "pR5#wN3!yB8&dF6"
+    texts = {
+        f'{{"user": "ann", "db_pwd": "{one}", "signingKey": "{two}"}}': [one, two],
+        f"a = 1\r\ndb_pwd = '{one}'\r\nsigning_key={one}\r\n": [one, one],
+        f'db_pwd = "{one}"  // of the old host\nsigningKey: {one} # same': [one, one],
+        f'connect(host="h", db_pwd="{one}", port=1); signingKey = "{two}" if x else None': [one, two],
+        f'part = "{one}"; other = 2; db_pwd = part + suffix': [one],
+        f'Set config["db_pwd"] = "{one}" and go on, or call x?a=1&signingKey={one}&b=2.': [one, one],
+        f'url = "h?db_pwd={one}" + another_long_name': [one],
+        "connect(db_pwd=settings.oldHostPwd, port=1); signingKey = loadSigningKey(path)": [],
+    }
+    for text, secrets in texts.items():
+        assert [text[a:b] for kind, a, b in assignments.find_spans(text) if kind == "literal"] == secrets, text
