@@ -2,13 +2,13 @@
 
 A text is read as lower-cased words with single blanks between them and one end mark.
 Each byte is a path of yes/no decisions in a Huffman tree. For every decision several
-predictors, each of which knows another hashed context of preceding bytes, give the
+predictors, each of which knows another context of preceding bytes, give the
 odds they learned from the corpus. The odds are combined with weights that a gate (how
 sure the longest context is) selects, and the weights are refined after every decision
 by what actually came. The score is the probability of all decisions together.
 
-What is learned: byte counts per hashed context over all training texts, summed with
-Spark, and the gate's starting weights, from a bounded draw of texts that the context
+What is learned: how often each byte follows each context, in a table that grows with the
+training texts and is joined to the contexts of the texts to score, and the gate's starting weights, from a bounded draw of texts that the context
 counts leave out, so that the weights are not fitted to texts the predictors know.
 """
 
@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import functools
 import heapq
+import math
 import pickle
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,10 +31,10 @@ from moodtide.session import reliable_checkpoint
 #: Preceding bytes that each predictor knows; 0 stands for the word so far, whatever its length.
 ORDERS = (2, 4, 12, 0)
 _LONGEST = 12
-#: Hashed contexts of each predictor.
-CONTEXTS = 1 << 18
 #: Bytes with a place in the tree; the rarest others share an escape.
 SYMBOLS = 128
+#: Bytes of training text for each block of the table of counts; a task holds one block at a time.
+BLOCK_BYTES = 1 << 22
 #: Texts drawn for the gate's weights, and their most bytes together.
 WEIGHT_DOCS, WEIGHT_BYTES = 400, 1 << 20
 #: Bytes after which the weights start again, so that long texts are worked on in parallel.
@@ -88,16 +88,24 @@ def chunks(texts: list[bytes], size: int = BYTES_AT_ONCE) -> Iterator[tuple[list
 
 
 def contexts(data: np.ndarray) -> Iterator[np.ndarray]:
-    """For each predictor, the number of the hashed context before every byte that has a longest order before it."""
+    """For each predictor, a hash of the context before every byte that has a longest order before it.
+
+    The lowest seven bits are left free for a symbol; the others tell contexts, and predictors, apart.
+    """
     n, top = len(data), _LONGEST
-    shift = np.uint32(33 - CONTEXTS.bit_length())
-    mixed = np.zeros(n - top, np.uint32)
+    mixed = np.zeros(n - top, np.uint64)
     for order in range(1, top + 1):
-        mixed = (mixed + data[top - order : n - order] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        mixed = (mixed + data[top - order : n - order] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         if order in ORDERS:
-            yield ((mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x85EBCA77)) >> shift
-    word = word_hashes(data)[top:]
-    yield ((word ^ (word >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(65 - CONTEXTS.bit_length())).astype(np.uint32)
+            yield _spread(mixed, order)
+    yield _spread(word_hashes(data)[top:], 0)
+
+
+def _spread(hashes: np.ndarray, order: int) -> np.ndarray:
+    hashes = hashes + np.uint64(order * 0xD1B54A32D192ED)
+    hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return (hashes ^ (hashes >> np.uint64(31))) & ~np.uint64(SYMBOLS - 1)
 
 
 def word_hashes(data: np.ndarray) -> np.ndarray:
@@ -169,54 +177,81 @@ class Code:
         steps = np.array([x for s in range(SYMBOLS) for x in paths[s]])
         return cls(symbol, length, np.cumsum(length) - length, steps[:, 0].astype(np.int32), np.where(steps[:, 1], _SCALE, -_SCALE), 256 - SYMBOLS + 1)
 
-    def odds(self, counts: np.ndarray) -> np.ndarray:
-        """Per context (row) and node, the learned odds of a 1, from counts of symbols; 0 where nothing is known."""
-        ones, all_ = np.zeros((SYMBOLS, SYMBOLS), np.float32), np.zeros((SYMBOLS, SYMBOLS), np.float32)
-        of = np.repeat(np.arange(SYMBOLS), self.length)
-        all_[of, self.node] = 1
-        ones[of, self.node] = self.sign > 0
-        counts = counts.astype(np.float32)
-        one, both = counts @ ones, counts @ all_
-        return np.clip(np.rint(np.log((one + 0.05) / (both - one + 0.05)) / _SCALE), -127, 127).astype(np.int8)
-
-
-#: A cell of the tables of counts is emptied at this count, so that 16 bits are enough.
-FULL = 1 << 15
-
-
-def count_symbols(data: np.ndarray, symbols: np.ndarray, tables: np.ndarray, full: Counter) -> None:
-    """Add how often each symbol follows each hashed context; ``full`` takes what cells were emptied of."""
-    scored = np.ones(len(data) - _LONGEST, bool)
-    own = data[_LONGEST :]
-    scored[1:] = (own[1:] != END) | (own[:-1] != END)  # the empty context between texts is not text
-    now = symbols[own][scored]
-    counts = tables.reshape(-1)
-    for k, context in enumerate(contexts(data)):
-        cells = (context[scored].astype(np.int64) + k * CONTEXTS) * SYMBOLS + now
-        for first in range(0, len(cells), FULL):
-            some = cells[first : first + FULL]
-            np.add.at(counts, some, np.uint16(1))
-            over = np.unique(some[counts[some] >= FULL])
-            for cell in over.tolist():
-                full[cell] += int(counts[cell])
-            counts[over] = 0
+    def odds(self, seen: Seen, context: np.ndarray, node: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """The learned odds of a 1 at every decision; 0 where nothing is known.
+
+        ``context`` and ``steps`` (its number of decisions) are those of each byte, ``node`` that of each decision.
+        """
+        own, row = np.unique(context, return_inverse=True)
+        at, sizes = seen.find(own)
+        symbol = (seen.keys[at] & np.uint64(SYMBOLS - 1)).astype(np.int64)
+        taken = self.length[symbol]
+        path = np.arange(taken.sum()) + np.repeat(self.start[symbol] - np.cumsum(taken) + taken, taken)
+        cell = np.repeat(np.repeat(np.arange(len(own)) * SYMBOLS, sizes), taken) + self.node[path]
+        n = np.repeat(seen.counts[at].astype(np.float64), taken)
+        both = np.bincount(cell, n, len(own) * SYMBOLS)
+        one = np.bincount(cell, n * (self.sign[path] > 0), len(own) * SYMBOLS)
+        line = np.repeat(row * SYMBOLS, steps) + node
+        one, both = one.take(line), both.take(line)
+        return np.clip(np.rint(np.log((one + 0.05) / (both - one + 0.05)) / _SCALE), -127, 127).astype(np.float32)
+
+
+@dataclass
+class Seen:
+    """How often symbols followed contexts: sorted keys (a context's hash with the symbol in its lowest bits) and counts."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def merged(cls, parts: list[tuple[np.ndarray, np.ndarray]]) -> Seen:
+        """The sum of several tables."""
+        if not parts:
+            return cls(np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+        keys, counts = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return cls(keys[first], np.add.reduceat(counts, first))
+
+    def find(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of all entries of sorted contexts, and how many each context has."""
+        low = np.searchsorted(self.keys, contexts)
+        sizes = np.searchsorted(self.keys, contexts | np.uint64(SYMBOLS - 1), "right") - low
+        return np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes), sizes
+
+
+def _is_text(data: np.ndarray) -> np.ndarray:
+    """Which bytes after the first context are text or an end mark, not the empty context between texts."""
+    own = data[_LONGEST:]
+    scored = np.ones(len(own), bool)
+    scored[1:] = (own[1:] != END) | (own[:-1] != END)
+    return scored
+
+
+def count_symbols(data: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts, as ``Seen`` has them, of what follows every context in joined texts."""
+    scored = _is_text(data)
+    now = symbols[data[_LONGEST:][scored]].astype(np.uint64)
+    keys, counts = np.unique(np.concatenate([c[scored] | now for c in contexts(data)]), return_counts=True)
+    return keys, counts.astype(np.uint64)
 
 
 class Mixer:
-    """Scores texts with learned odds (one row of ``SYMBOLS`` per context and predictor) and starting weights."""
+    """Scores texts with what was seen after their contexts and starting weights."""
 
-    def __init__(self, code: Code, odds: np.ndarray, weights: np.ndarray | None = None):
-        self.code, self.odds = code, odds.reshape(len(ORDERS), -1)
+    def __init__(self, code: Code, weights: np.ndarray | None = None):
+        self.code = code
         self.weights = np.full((GATES, len(ORDERS)), 1.2 / len(ORDERS), np.float32) if weights is None else weights
 
-    def score(self, texts: list[bytes], learn: bool = False) -> np.ndarray:
+    def score(self, texts: list[bytes], seen: Seen, learn: bool = False) -> np.ndarray:
         """The natural logarithm of each text's probability. With ``learn``, the starting weights move too."""
         out = np.zeros(len(texts))
         for of, parts in chunks(texts, BYTES_AT_ONCE // (4 if learn else 1)):  # learning runs on the driver
-            np.add.at(out, of, self._score(parts, learn))
+            np.add.at(out, of, self._score(parts, seen, learn))
         return out
 
-    def _score(self, texts: list[bytes], learn: bool) -> np.ndarray:
+    def _score(self, texts: list[bytes], seen: Seen, learn: bool) -> np.ndarray:
         code = self.code
         data, starts = joined(texts)
         size = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
@@ -235,7 +270,7 @@ class Mixer:
         steps = code.length[own]
         known_by = [c[at - _LONGEST] for c in contexts(data)]
         change = np.zeros((len(ORDERS), len(order)), np.float32)
-        learned, seen = np.zeros((GATES, len(ORDERS))), np.zeros(GATES)
+        learned, passed = np.zeros((GATES, len(ORDERS))), np.zeros(GATES)
         each = np.empty(len(at))
         done = 0
         while done < len(widths):  # as many bytes of every lane as the processor's cache has room for
@@ -246,10 +281,8 @@ class Mixer:
             path = np.arange(cuts[-1]) + np.repeat(code.start[own[now]] - cuts[:-1], steps[now])
             node, sign = code.node[path], code.sign[path]
             inputs = np.empty((len(ORDERS), cuts[-1]), np.float32)
-            for x, odds, context in zip(inputs, self.odds, known_by):
-                line = np.repeat(context[now].astype(np.int64) * SYMBOLS, steps[now])
-                line += node
-                np.multiply(odds.take(line), sign, out=x)
+            for x, context in zip(inputs, known_by):
+                np.multiply(code.odds(seen, context[now], node, steps[now]), sign, out=x)
             gate = np.minimum(np.abs(inputs[-1]), GATES - 1).astype(np.int8)
             known = self.weights[:, 0].take(gate) * inputs[0]
             for x, w in zip(inputs[1:], self.weights.T[1:]):
@@ -272,23 +305,22 @@ class Mixer:
                 for g in range(GATES):
                     here = gate == g
                     learned[g] += inputs[:, here] @ (1 - chance[here])
-                    seen[g] += here.sum()
+                    passed[g] += here.sum()
             each[now] = np.add.reduceat(np.log(np.maximum(chance, np.float32(1e-7))), cuts[:-1])
             done = until
         if learn:
-            self.weights += (2 * learned / (seen + 1000)[:, None]).astype(np.float32)
+            self.weights += (2 * learned / (passed + 1000)[:, None]).astype(np.float32)
         each -= (own == SYMBOLS - 1) * np.log(code.escaped)
         return np.bincount(text[lane], each, len(texts))
 
 
-_BLOCKS = 64  # pieces in which the tables of counts travel
-
-
 @dataclass
 class Model:
     """What was learned from a corpus."""
 
     mixer: Mixer
+    counts: DataFrame  # block, size, keys, counts: parts of the table of what follows each context
+    bits: int  # highest bits of a key that name its block
     vocabulary: DataFrame  # word (its hash), n
     texts: int
     words: int
@@ -332,57 +364,137 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
     vocabulary = counted.where("is_word").select("word", "n")
     words, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     code = Code.of(letters)
-    mixer = Mixer(code, _learn_odds(texts.where(~chosen), code))
+    mixer, bits = Mixer(code), max(0, (int(letters.sum()) - 1) // BLOCK_BYTES).bit_length()
+    counts = _count_contexts(texts.where(~chosen), code, bits)
     drawn, size = [], 0
     for row in texts.where(chosen).orderBy(F.xxhash64("text")).limit(2 * WEIGHT_DOCS).toLocalIterator():
         drawn.append(b" ".join(words_of(row.text))[:WEIGHT_BYTES])
         size += len(drawn[-1])
         if size >= WEIGHT_BYTES:
             break
-    for _ in range(6 if drawn else 0):
-        mixer.score(drawn, learn=True)
-    return Model(mixer, vocabulary, total, words, distinct)
+    if drawn:
+        asked = spark.createDataFrame([(0, list(range(len(drawn))), drawn)], _PARTS)
+        seen = Seen.merged([_unpack(r.asDict()) for r in _look_up(asked, counts, bits).collect()])
+        for _ in range(6):
+            mixer.score(drawn, seen, learn=True)
+    return Model(mixer, counts, bits, vocabulary, total, words, distinct)
 
 
-def _learn_odds(texts: DataFrame, code: Code) -> np.ndarray:
-    """Count what follows every hashed context in all texts, and turn the counts into odds.
+_PARTS = "chunk bigint, of array<bigint>, texts array<binary>"
+
+
+def _squeeze(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, packed; bytes of the same place stand together, as most of the high ones are zero."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _restore(packed: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size).T.copy().view(np.uint64).ravel()
 
-    Each task counts in a table of fixed size and sends what is not zero, in blocks; the
-    blocks are summed as they arrive.
-    """
-    cells = len(ORDERS) * CONTEXTS * SYMBOLS // _BLOCKS
 
-    def pack(block: int, at: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        packed = [pa.compress(x.astype(np.uint32).tobytes(), "zstd", asbytes=True) for x in (np.diff(at, prepend=0), counts)]
-        return pa.record_batch([[block], [len(at)], packed[:1], packed[1:]], ["block", "size", "gaps", "counts"])
+def _pack(keys: np.ndarray, counts: np.ndarray | None = None) -> dict:
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return {"size": len(keys), "keys": _squeeze(gaps), "counts": None if counts is None else _squeeze(counts)}
+
+
+def _unpack(row: dict) -> tuple[np.ndarray, np.ndarray | None]:
+    keys = np.cumsum(_restore(row["keys"], row["size"]), dtype=np.uint64)
+    return keys, None if row["counts"] is None else _restore(row["counts"], row["size"])
+
+
+def _blocks(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The blocks that sorted keys fall in, and where."""
+    block = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])) if len(keys) else []
+    for a, b in zip(first, [*first[1:], len(keys)]):
+        yield int(block[a]), slice(a, b)
+
+
+def _count_contexts(texts: DataFrame, code: Code, bits: int) -> DataFrame:
+    """What follows every context in all texts, in parts that belong to blocks of keys."""
+    schema = pa.schema([("block", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, full = np.zeros((len(ORDERS), CONTEXTS * SYMBOLS), np.uint16), Counter()
         for batch in batches:
-            for _, part in chunks(_canonical(batch["text"])):
-                count_symbols(joined(part)[0], code.symbol, tables, full)
-        for k, block in enumerate(tables.reshape(_BLOCKS, cells)):
-            at = np.flatnonzero(block)
-            if len(at):
-                yield pack(k, at, block[at])
-        for cell, n in full.items():
-            yield pack(cell // cells, np.array([cell % cells]), np.array([n]))
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+            for _, part in chunks(_canonical(batch["text"]), 2 * BYTES_AT_ONCE):
+                keys, n = count_symbols(joined(part)[0], code.symbol)
+                for block, at in _blocks(keys, bits):
+                    yield pa.RecordBatch.from_pylist([{"block": block, **_pack(keys[at], n[at])}], schema)
+
+    return reliable_checkpoint(texts.mapInArrow(count, "block bigint, size bigint, keys binary, counts binary"))
+
+
+def _look_up(parts: DataFrame, counts: DataFrame, bits: int) -> DataFrame:
+    """For each chunk of texts, what the table of counts holds on its contexts (chunk, size, keys, counts).
+
+    Each block's counts come first and are summed; then the chunks that ask for it pass by.
+    """
+    asks = pa.schema([("block", pa.int64()), ("chunk", pa.int64()), ("size", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    answers = pa.schema([asks.field(k) for k in range(1, 5)])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                gaps, counts = (np.frombuffer(pa.decompress(row[c], 4 * row["size"], "zstd", asbytes=True), np.uint32) for c in ("gaps", "counts"))
-                sums.setdefault(row["block"], np.zeros(cells, np.int64))[np.cumsum(gaps, dtype=np.int64)] += counts
-        for k, block in sums.items():
-            odds = code.odds(block.reshape(-1, SYMBOLS))
-            yield pa.record_batch([[k], [pa.compress(odds.tobytes(), "zstd", asbytes=True)]], ["block", "odds"])
+                data = joined(row["texts"])[0]
+                scored = _is_text(data)
+                keys = np.unique(np.concatenate([np.unique(c[scored]) for c in contexts(data)]))
+                for block, at in _blocks(keys, bits):
+                    yield pa.RecordBatch.from_pylist([{"block": block, "chunk": row["chunk"], **_pack(keys[at])}], asks)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held, seen = None, [], None
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                if row["block"] != block:
+                    block, held, seen = row["block"], [], None
+                if row["chunk"] is None:
+                    held.append(_unpack(row))
+                    continue
+                if seen is None:
+                    seen, held = Seen.merged(held), []
+                at, _ = seen.find(_unpack(row)[0])
+                if len(at):
+                    yield pa.RecordBatch.from_pylist([{"chunk": row["chunk"], **_pack(seen.keys[at], seen.counts[at])}], answers)
+
+    both = counts.select("block", F.lit(None).cast("bigint").alias("chunk"), "size", "keys", "counts").unionByName(
+        parts.mapInArrow(ask, "block bigint, chunk bigint, size bigint, keys binary, counts binary"))
+    return both.repartition("block").sortWithinPartitions("block", F.col("chunk").asc_nulls_first()).mapInArrow(
+        answer, "chunk bigint, size bigint, keys binary, counts binary")
+
+
+def _likelihood(rows: DataFrame, model: Model) -> DataFrame:
+    """The natural logarithm of the probability of each text (``_row``, ``text``) by context mixing."""
+    mixer = model.mixer
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            names = batch["_row"].to_numpy()
+            for of, part in chunks(_canonical(batch["text"])):
+                yield pa.record_batch([[number], pa.array([names[of]], pa.list_(pa.int64())), pa.array([part], pa.list_(pa.binary()))], ["chunk", "of", "texts"])
+                number += 1
 
-    sent = texts.mapInArrow(count, "block bigint, size bigint, gaps binary, counts binary")
-    odds = np.zeros((_BLOCKS, cells), np.int8)
-    for row in sent.repartition(_BLOCKS, "block").mapInArrow(add, "block bigint, odds binary").collect():
-        odds[row.block] = np.frombuffer(pa.decompress(row.odds, cells, "zstd", asbytes=True), np.int8)
-    return odds
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = None, []
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                if row["chunk"] != chunk:
+                    chunk, held = row["chunk"], []
+                if row["texts"] is None:
+                    held.append(_unpack(row))
+                    continue
+                found = mixer._score(row["texts"], Seen.merged(held), False)
+                yield pa.record_batch([pa.array(row["of"], pa.int64()), found], ["_row", "natural"])
+                held = []
+
+    parts = reliable_checkpoint(rows.select("_row", "text").mapInArrow(split, _PARTS))
+    both = _look_up(parts, model.counts, model.bits).unionByName(parts, allowMissingColumns=True)
+    return both.repartition("chunk").sortWithinPartitions("chunk", F.col("texts").isNotNull()).mapInArrow(
+        run, "_row bigint, natural double").groupBy("_row").agg(F.sum("natural").alias("_natural"))
 
 
 #: Places for words whose counts every task holds. Of words with the same place the most frequent stays;
@@ -405,7 +517,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     at = common["word"].to_numpy() & (PLACES - 1)
     keys[at], counts[at] = common["word"].to_numpy(), common["n"].to_numpy()
     arrays: list[pickle.PickleBuffer] = []
-    plain = pickle.dumps((model.mixer, keys, counts), 5, buffer_callback=arrays.append)
+    plain = pickle.dumps((keys, counts), 5, buffer_callback=arrays.append)
     packed = [(pa.compress(a.raw(), "zstd", asbytes=True), a.raw().nbytes) for a in arrays]  # mostly zeros
     shared = docs.sparkSession.sparkContext.broadcast((plain, packed))
     ends, known_end = float(np.log10(model.texts + 1)), int(model.texts > 0)
@@ -413,10 +525,10 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         plain, packed = shared.value
         # the arrays use the unpacked memory as it is
-        mixer, keys, counts = pickle.loads(plain, buffers=[pa.decompress(a, size, "zstd") for a, size in packed])
+        keys, counts = pickle.loads(plain, buffers=[pa.decompress(a, size, "zstd") for a, size in packed])
         for column in batches:
             texts = _canonical(column)
-            base, known, n, natural = (np.zeros(len(texts)) for _ in range(4))
+            base, known, n = (np.zeros(len(texts)) for _ in range(3))
             others: list[list] = [[] for _ in texts]
             for of, part in chunks(texts):
                 data, starts = joined(part)
@@ -431,20 +543,22 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
                 rare = (seen == 0) & (counts[spot] > 0)
                 for k, word in zip(owner[rare].tolist(), words[rare].tolist()):
                     others[k].append(word)
-                natural += np.bincount(of, mixer._score(part, False), len(texts))
             size = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
             yield pa.StructArray.from_arrays(
-                [pa.array(x) for x in ((n + 1).astype(np.int64), (known + known_end).astype(np.int64), base + ends, natural / np.log(10), -natural / np.log(2) / size)]
-                + [pa.array(others, pa.list_(pa.int64()))], ["n_tokens", "n_known", "base_score", "score", "bits_per_byte", "others"])
+                [pa.array(x) for x in ((n + 1).astype(np.int64), (known + known_end).astype(np.int64), base + ends, size)]
+                + [pa.array(others, pa.list_(pa.int64()))], ["n_tokens", "n_known", "base_score", "size", "others"])
 
-    kind = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double,bits_per_byte:double,others:array<bigint>>"
-    new = ["n_tokens", "n_known", "base_score", "score", "bits_per_byte"]
-    held = reliable_checkpoint(docs.withColumn("_found", F.arrow_udf(run, kind)(F.col(text))).drop(text).withColumn("_row", F.monotonically_increasing_id()))
+    kind = "struct<n_tokens:bigint,n_known:bigint,base_score:double,size:bigint,others:array<bigint>>"
+    rows = reliable_checkpoint(docs.withColumn("_row", F.monotonically_increasing_id()))
+    held = reliable_checkpoint(rows.withColumn("_found", F.arrow_udf(run, kind)(F.col(text))).drop(text))
+    mixed = _likelihood(rows.select("_row", F.col(text).alias("text")), model)
     rare = (held.select("_row", F.explode("_found.others").alias("word")).join(model.vocabulary, "word")
             .groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_extra")))
     whole = F.log10(F.lit(float(model.tokens + model.distinct + known_end + 1)))
-    return held.join(rare, "_row", "left").withColumns({
-        **{c: F.col(f"_found.{c}") for c in new},
+    return held.join(rare, "_row", "left").join(mixed, "_row", "left").withColumns({
+        "n_tokens": F.col("_found.n_tokens"),
         "n_known": F.col("_found.n_known") + F.coalesce("_more", F.lit(0)),
         "base_score": F.col("_found.base_score") + F.coalesce("_extra", F.lit(0.0)) - F.col("_found.n_tokens") * whole,
-    }).drop("_found", "_row", "_more", "_extra")
+        "score": F.col("_natural") / math.log(10),
+        "bits_per_byte": -F.col("_natural") / math.log(2) / F.col("_found.size"),
+    }).drop("_found", "_row", "_more", "_extra", "_natural")

@@ -114,13 +114,20 @@ def test_likelihood_baseline_is_exact_and_the_model_learns(spark):
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in empty)
 
 
-def test_counts_beyond_the_tables_width_are_kept():
+def test_counts_of_frequent_contexts_are_kept():
     text = b"ab " * 50_000
     data = mixing.joined([text])[0]
     code = mixing.Code.of(np.bincount(data, minlength=256))
-    tables, full = np.zeros((len(mixing.ORDERS), mixing.CONTEXTS * mixing.SYMBOLS), np.uint16), Counter()
-    mixing.count_symbols(data, code.symbol, tables, full)
-    assert full and tables.sum(dtype=np.int64) + full.total() == len(mixing.ORDERS) * (len(text) + 1)
+    keys, counts = mixing.count_symbols(data, code.symbol)
+    assert counts.max() > 1 << 15 and counts.sum() == len(mixing.ORDERS) * (len(text) + 1)
+
+
+def test_every_context_keeps_counts_of_its_own():
+    text = np.random.default_rng(3).integers(97, 123, 600_000, np.uint8).tobytes()
+    data = mixing.joined([text])[0]
+    apart = {text[k : k + 12] for k in range(len(text) - 11)}
+    longest = list(mixing.contexts(data))[mixing.ORDERS.index(12)]
+    assert len(np.unique(longest[12:])) == len(apart) > 1 << 19
 
 
 def test_secrets_by_pattern_and_by_name(spark):
