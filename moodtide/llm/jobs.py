@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import assignments, cross_parsing, decontamination, mixing, pieces, pivots, rendezvous, simhash
+from moodtide.llm import assignments, cross_parsing, decontamination, mixing, pieces, pivots, rendezvous, simhash, whitening
 from moodtide.sources.tables import read_table
 
 
@@ -89,3 +89,13 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, scaled to unit variance."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    fit = whitening.fit_whitening(rows, components=4)
+    found = whitening.whiten(rows, fit).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*map(F.lit, fit.explained.tolist() if fit else []))
+    return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained.cast("array<double>"), "at").alias("explained"), F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
