@@ -55,6 +55,9 @@ def parse_feed_time(c) -> Column:
     unparseable, so no result depends on the day of the run.
     """
     s = strip_ws(_col(c))
+    s = F.regexp_replace(s, r"^(\d{4})(\d\d)(\d\d)(?=$|T)", "$1-$2-$3")  # compact ISO 8601 gets its separators
+    s = F.regexp_replace(s, r"^(\d{4}-\d\d-\d\dT\d\d)(\d\d)(\d\d)?(?=$|[Z.,+-])", "$1:$2:$3")
+    s = F.regexp_replace(s, r"^(\d{4}-\d\d-\d\dT\d\d:\d\d):(?=$|[Z+-])", "$1")
     iso = F.when(s.rlike(r"^\d{4}-\d"), F.try_to_timestamp(F.regexp_replace(s, r"^(\d{4}-\d\d?-\d\d?[T ]\d\d?:\d\d)(?=$|[Z +-])", "$1:00")))
     rfc = F.regexp_replace(s, r"^[A-Za-z]{3},\s*", "")
     rfc = F.regexp_replace(rfc, r"(\s\d{1,2}:\d\d)(?=\s|$)", "$1:00")

@@ -28,6 +28,8 @@ from moodtide.sources.tables import read_table, table_path, table_version
 # Reference time of a run over the stored snapshot: posts run to the end of
 # February 2024, so the run happens at the start of March.
 SNAPSHOT_AS_OF = dt.datetime(2024, 3, 1)
+# The stored messages end a few days earlier, so reports on recent days look back from here.
+REPORT_AS_OF = dt.datetime(2024, 2, 20)
 
 
 def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
@@ -392,7 +394,7 @@ def report_overview(spark, d, as_of=SNAPSHOT_AS_OF):
     return M.report_overview(_t(spark, d, "messages"), as_of)
 
 
-def report_label_mix(spark, d, as_of=SNAPSHOT_AS_OF):
+def report_label_mix(spark, d, as_of=REPORT_AS_OF):
     return M.report_label_mix(_scored(spark, d), as_of)
 
 
@@ -470,7 +472,7 @@ def approx_top_terms(spark, d):
     return terms.approx_top_terms(_t(spark, d, "messages"))
 
 
-def trending_terms(spark, d, as_of=SNAPSHOT_AS_OF):
+def trending_terms(spark, d, as_of=REPORT_AS_OF):
     return terms.trending_terms(_t(spark, d, "messages"), as_of)
 
 
@@ -486,7 +488,7 @@ def near_duplicate_posts(spark, d):
     return duplicates.near_duplicate_posts(_t(spark, d, "messages"))
 
 
-def label_distribution(spark, d, as_of=SNAPSHOT_AS_OF):
+def label_distribution(spark, d, as_of=REPORT_AS_OF):
     """Label counts of scored messages over the last seven days (a label with no rows is absent)."""
     recent = M.filter_recent(_scored(spark, d), as_of)
     return recent.groupBy("label").agg(F.count(F.lit(1)).alias("cnt"))

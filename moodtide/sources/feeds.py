@@ -18,8 +18,11 @@ def is_malformed(body: Column) -> Column:
 
 
 def is_atom(body: Column) -> Column:
-    """Whether the root element is an Atom feed; what the text mentions does not count."""
-    return body.rlike(r"(?s)^\s*(?:(?><\?.*?\?>|<!--.*?-->|<![^>]*>)\s*)*+<feed[\s>]")
+    """Whether the root element is an Atom feed; what the text mentions does not count.
+
+    A byte-order mark may stand before it.
+    """
+    return body.rlike(r"(?s)^\x{FEFF}?\s*(?:(?><\?.*?\?>|<!--.*?-->|<![^>]*>)\s*)*+<feed[\s>]")
 
 
 def document_problem(status: Column, body: Column) -> Column:

@@ -23,7 +23,8 @@ def test_opposite_words_cancel_to_zero(spark):
 def test_feed_times(spark):
     at = dt.datetime(2024, 1, 1, 10, 0)
     texts = {"Mon, 01 Jan 2024 10:00 GMT": at, "1 Jan 24 10:00:00 GMT": at, "2024-01-01T10:00Z": at, "2024-01-01T12:00+02:00": at,
-             "Mon, 01 Jan 2024 05:00:00 EST": at, "12:30": None, "10": None, "soon": None, "1 Jan 70 00:00 GMT": dt.datetime(1970, 1, 1)}
+             "Mon, 01 Jan 2024 05:00:00 EST": at, "20240101T100000Z": at, "20240101T1200+0200": at,
+             "20240101": dt.datetime(2024, 1, 1), "12:30": None, "10": None, "soon": None, "1 Jan 70 00:00 GMT": dt.datetime(1970, 1, 1)}
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     got = rows.select("t", payload.parse_feed_time("t").cast("string").alias("at")).collect()
     assert {r.t: r["at"] for r in got} == {t: v and str(v) for t, v in texts.items()}
@@ -32,8 +33,9 @@ def test_feed_times(spark):
 def test_rss_that_mentions_atom_keeps_its_items(spark):
     rss = "<?xml version='1.0'?><!-- a --><rss><channel><item><title>t</title><description><![CDATA[--> ?> <feed> tags]]></description></item></channel></rss>"
     atom = "<?xml version='1.0'?>\n<feed xmlns='http://www.w3.org/2005/Atom'><entry><title>u</title></entry></feed>"
-    rows = spark.createDataFrame([(1, 1, None, 200, rss), (2, 1, None, 200, atom)], "fetch_id bigint, feed_id bigint, fetched_at timestamp, status int, body string")
-    assert sorted((r.fetch_id, r.title) for r in feeds.scan_feed_entries(rows).collect()) == [(1, "t"), (2, "u")]
+    bodies = [rss, atom, "\ufeff" + atom, "\ufeff" + rss]
+    rows = spark.createDataFrame([(n, 1, None, 200, b) for n, b in enumerate(bodies, 1)], "fetch_id bigint, feed_id bigint, fetched_at timestamp, status int, body string")
+    assert sorted((r.fetch_id, r.title) for r in feeds.scan_feed_entries(rows).collect()) == [(1, "t"), (2, "u"), (3, "u"), (4, "t")]
 
 
 @pytest.fixture(scope="module")

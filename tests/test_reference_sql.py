@@ -10,6 +10,8 @@ from tests.compare import diff, duckdb_rows
 from tests.conftest import data_root
 
 FOLDERS = ["sf0.01", "odd"]
+#: A comparison of two empty results proves nothing; only these find nothing in sound tables.
+MAY_BE_EMPTY = {"label_consistency"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -22,16 +24,18 @@ def test_job_matches_reference_sql(spark, folder, name):
         pytest.skip(f"no {folder} tables")
     job = getattr(jobs, name, None) or getattr(stream_jobs, name)
     got = job(spark, d).collect()
-    assert diff(got, duckdb_rows(d, sql.load(name))) == ""
+    want = duckdb_rows(d, sql.load(name))
+    assert want or name in MAY_BE_EMPTY
+    assert diff(got, want) == ""
 
 
-@pytest.mark.parametrize("as_of", ["2024-02-10 00:00:00", "2024-02-20 00:00:00"])
+@pytest.mark.parametrize("as_of", ["2024-02-10 00:00:00", "2024-02-15 00:00:00"])
 def test_trending_terms_inside_the_stored_range(spark, as_of):
-    """The stored posts end before the default run time; move it inside so both windows hold rows."""
+    """Both windows move with the run time."""
     from moodtide.operators import terms
     d = os.path.join(data_root(), "sf0.01")
     messages = spark.read.parquet(os.path.join(d, "messages.parquet"))
     got = terms.trending_terms(messages, as_of).collect()
-    want = duckdb_rows(d, sql.load("trending_terms").replace("2024-03-01 00:00:00", as_of))
+    want = duckdb_rows(d, sql.load("trending_terms").replace("2024-02-20 00:00:00", as_of))
     assert len(want) > 0
     assert diff(got, want) == ""
