@@ -17,9 +17,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.llm.vectors import matrix, whole_entries
 from moodtide.session import new_work_path
 
 #: Directions carried beside the wanted ones; more of them cost more for each pass but need fewer passes.
@@ -32,8 +33,6 @@ TOLERANCE = 1e-13
 MOST_STEPS = 30
 #: Eigenvalues below this share of the largest are rounding errors of zero.
 ZERO = 1e-12
-#: Entries beyond this are taken for it, so that they fit a long.
-MOST = 2.0**61
 #: Vectors in one stored block.
 BLOCK = 4096
 
@@ -56,17 +55,6 @@ class Whitening:
         return self.eigenvalues / self.trace
 
 
-def whole_entries(vector: Column, scale: int) -> Column:
-    """A vector's entries times ``scale``, rounded down to whole numbers; null if one is null or not finite."""
-    values = vector.cast("array<double>")
-    usable = (F.size(values) > 0) & F.forall(values, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")))
-    return F.when(usable, F.transform(values, lambda c: F.floor(F.greatest(F.least(c * scale, F.lit(MOST)), F.lit(-MOST)))))
-
-
-def matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-
-
 def offsets(x: np.ndarray, fit: Whitening) -> np.ndarray:
     """n times each entry's distance from its mean: whole numbers, as long as they fit 64 bits."""
     if fit.n * fit.largest < 1 << 61:
