@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide.llm import assignments, cross_parsing, decontamination, mixing, pieces, pivots, rendezvous, simhash, whitening
+from moodtide.llm import assignments, cross_parsing, decontamination, mixing, pieces, pivots, quality, rendezvous, simhash, whitening
+from moodtide.session import reliable_checkpoint
 from moodtide.sources.tables import read_table
 
 
@@ -99,3 +100,12 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     explained = F.array(*map(F.lit, fit.explained.tolist() if fit else []))
     return found.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"), "deviation", "whitened",
                         F.get(explained.cast("array<double>"), "at").alias("explained"), F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of good quality, learned from the labels of three quarters of them."""
+    docs = quality.with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text", in_fold("doc_id", 4, 2).alias("held_out")))
+    docs = reliable_checkpoint(docs.drop("text"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.fit_quality(docs.where("not held_out").join(labels, "doc_id"))
+    return quality.score_quality(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
