@@ -31,20 +31,14 @@ def shingles(text) -> F.Column:
         triples, lambda z: F.concat_ws(" ", z.getField("a"), z.getField("b"), z.getField("c"))))
 
 
-def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity: float = 0.9) -> DataFrame:
-    """All pairs (id_a < id_b) of messages whose shingle sets have Jaccard >= min_similarity.
+def near_copies(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
+    """All pairs (da < db) of different texts (doc, text_clean) whose shingle sets have Jaccard >= min_similarity.
 
-    Identical texts are collapsed to one document; ids stay in a separate (doc, id)
-    table and are attached by joins at the end, so no group of ids is ever gathered
-    into one row. Two sets that are similar enough must share one of their few rarest
-    shingles, so only documents that do are compared. Variants of one template share
-    their common shingles but seldom the rare ones. Ids sharing one text are pairs with
-    similarity 1, which the result lists in full.
+    Two sets that are similar enough must share one of their few rarest shingles, so only
+    documents that do are compared. Variants of one template share their common shingles
+    but seldom the rare ones.
     """
-    words = F.size(F.split("text_clean", " "))
-    kept = messages.where(words >= min_words).select("id", F.md5("text_clean").alias("doc"), "text_clean")
-    ids = kept.select("doc", "id")
-    docs = kept.dropDuplicates(["doc"]).select("doc", shingles(F.col("text_clean")).alias("sh"))
+    docs = docs.select("doc", shingles(F.col("text_clean")).alias("sh"))
     # Materialise once: the counts, the prefixes and the pair check all read it.
     docs = reliable_checkpoint(docs.withColumn("n", F.size("sh")))
     rare = _rarest(docs, min_similarity)
@@ -55,7 +49,21 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
     pairs = cand.join(d.withColumnsRenamed({"doc": "da", "sh": "sa"}), "da").join(
         d.withColumnsRenamed({"doc": "db", "sh": "sb"}), "db")
     jac = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    pairs = pairs.select("da", "db", jac.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return pairs.select("da", "db", jac.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
+def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity: float = 0.9) -> DataFrame:
+    """All pairs (id_a < id_b) of messages whose shingle sets have Jaccard >= min_similarity.
+
+    Identical texts are collapsed to one document; ids stay in a separate (doc, id)
+    table and are attached by joins at the end, so no group of ids is ever gathered
+    into one row. Ids sharing one text are pairs with similarity 1, which the result
+    lists in full.
+    """
+    words = F.size(F.split("text_clean", " "))
+    kept = messages.where(words >= min_words).select("id", F.md5("text_clean").alias("doc"), "text_clean")
+    ids = kept.select("doc", "id")
+    pairs = near_copies(kept.dropDuplicates(["doc"]), min_similarity)
     cross = pairs.join(ids.withColumnsRenamed({"doc": "da", "id": "x"}), "da").join(
         ids.withColumnsRenamed({"doc": "db", "id": "y"}), "db").select("x", "y", "similarity")
     same = ids.alias("a").join(ids.alias("b"), "doc").where(F.col("a.id") < F.col("b.id")).select(

@@ -240,12 +240,16 @@ def merge_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 def day_totals(scored: DataFrame) -> DataFrame:
     """Per UTC day, the whole numbers behind the daily metrics; totals of disjoint rows add up."""
-    return scored.groupBy(F.to_date("created_at").alias("day")).agg(
+    return scored.groupBy(F.to_date("created_at").alias("day")).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [
         F.coalesce(F.sum(F.round(F.col("compound") * 10000).cast("bigint")), F.lit(0)).alias("compound_10k"),
         F.count("compound").alias("n_compound"),
         F.count_if(F.col("label") == "positive").alias("positive"),
         F.count(F.lit(1)).alias("volume"),
-    )
+    ]
 
 
 def add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -253,10 +257,20 @@ def add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     return stored.unionByName(added).groupBy("day").agg(*[F.sum(c).alias(c) for c in numbers])
 
 
-def totals_to_metrics(totals: DataFrame) -> DataFrame:
+def totals_to_metrics(totals: DataFrame, *keys: str) -> DataFrame:
     """Daily metrics, equal to ``daily_metrics`` over the rows that the totals count."""
     mean = F.when(F.col("n_compound") > 0, F.col("compound_10k") / (F.col("n_compound") * 10000))
-    return totals.select("day", mean.alias("avg_compound"), (F.col("positive") / F.col("volume")).alias("pos_ratio"), "volume")
+    return totals.select(*(keys or ["day"]), mean.alias("avg_compound"), (F.col("positive") / F.col("volume")).alias("pos_ratio"), "volume")
+
+
+def metric_revisions(messages: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Each day's metrics as they were known at the end of every date on which scores for it were stored."""
+    scored = messages.select("id", "created_at").join(sentiment.select("id", "compound", "label", "scored_at"), "id")
+    numbers = ["compound_10k", "n_compound", "positive", "volume"]
+    added = scored.groupBy(F.to_date("created_at").alias("day"), F.to_date("scored_at").alias("known_on")).agg(*_totals())
+    so_far = Window.partitionBy("day").orderBy("known_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = added.select("day", "known_on", *[F.sum(c).over(so_far).alias(c) for c in numbers])
+    return totals_to_metrics(totals, "day", "known_on")
 
 
 def reconcile_rollup(stored: DataFrame, fresh: DataFrame, tol: float = 1e-9) -> DataFrame:

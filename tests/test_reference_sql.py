@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from moodtide.plans import jobs, sql
+from moodtide.plans import jobs, sql, studies
 from moodtide.streaming import jobs as stream_jobs
 from tests.compare import diff, duckdb_rows
 from tests.conftest import data_root
@@ -22,7 +22,7 @@ def test_job_matches_reference_sql(spark, folder, name):
         d = os.path.join(os.path.dirname(data_root().rstrip("/")), folder)
     if not os.path.isdir(d):
         pytest.skip(f"no {folder} tables")
-    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    job = next(getattr(m, name) for m in (jobs, studies, stream_jobs) if hasattr(m, name))
     got = job(spark, d).collect()
     want = duckdb_rows(d, sql.load(name))
     assert want or name in MAY_BE_EMPTY
