@@ -8,7 +8,7 @@ Layout:
   functions/  Column-level helpers (text normalising, ids, labels, rounding)
   sources/    readers for landed payloads and stored tables, JDBC
   operators/  DataFrame-level operators (scoring, language, metrics, analytics)
-  plans/      the warehouse, the stage jobs and the per-table jobs
+  plans/      the store of layers, the stage jobs and the per-table jobs
   streaming/  Structured Streaming versions of the stages
 """
 

@@ -1 +1 @@
-"""The warehouse of layers, the stage jobs, and the per-table jobs."""
+"""The store of layers, its upkeep, the stage jobs, and the per-table jobs."""

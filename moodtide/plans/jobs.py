@@ -2,8 +2,8 @@
 
 A job reads the landed payloads, the layers and the model tables from
 ``<tables_dir>/<name>.parquet``. Stage jobs never modify that folder: they open a
-Warehouse in the session's shared folder that starts from those tables as its
-first version, write their layers there, and return what they wrote.
+store in the session's shared folder that starts from those tables, write their layers
+there, and return what they wrote.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from moodtide.functions.text import normalize_text as normalize_text_fn
 from moodtide.operators import activity, duplicates, layers as L, metrics as M, terms, threads
 from moodtide.operators import language as lang_ops
 from moodtide.operators.sentiment import score_and_label, sentiment_score as score_texts
-from moodtide.plans import stages
-from moodtide.plans.warehouse import Warehouse
+from moodtide.plans import stages, upkeep
+from moodtide.plans.store import LayerStore
 from moodtide.session import ensure_utc, new_work_path, reliable_checkpoint
 from moodtide.sources import feeds, jdbc, search
 from moodtide.sources.tables import read_table, table_path, table_version
@@ -37,10 +37,10 @@ def _t(spark: SparkSession, d: str, name: str) -> DataFrame:
     return read_table(spark, d, name)
 
 
-def _warehouse(spark: SparkSession, d: str, name: str, layers: tuple[str, ...]) -> Warehouse:
-    """A fresh warehouse whose first version is the given stored layers (no copy)."""
+def open_store(spark: SparkSession, d: str, name: str, layers: tuple[str, ...]) -> LayerStore:
+    """A fresh store that starts from the given stored layers, without copying them."""
     ensure_utc(spark)
-    return Warehouse(spark, new_work_path(spark, name), seeds={l: [table_path(d, l)] for l in layers})
+    return LayerStore(spark, new_work_path(spark, name), {l: [table_path(d, l)] for l in layers})
 
 
 _PROFILE_CACHE: dict[tuple, DataFrame] = {}
@@ -98,9 +98,9 @@ def union_sources(spark, d, as_of=SNAPSHOT_AS_OF):
 
 def quarantine_bad_payloads(spark, d, as_of=SNAPSHOT_AS_OF):
     """Ingest, writing the list of unusable payloads beside the raw layer; return that list."""
-    wh = _warehouse(spark, d, "quarantine", ("raw_events",))
-    stages.ingest_events(wh, _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"), as_of)
-    return wh.read("quarantine")
+    store = open_store(spark, d, "quarantine", ("raw_events",))
+    stages.ingest_events(store, _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"), as_of)
+    return store.read("quarantine")
 
 
 def search_health(spark, d):
@@ -150,16 +150,16 @@ def landed_duplicates(spark, d):
 
 # -- stage jobs ------------------------------------------------------------------
 def ingest_events(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "ingest", ("raw_events",))
-    return stages.ingest_events(wh, _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"), as_of)
+    store = open_store(spark, d, "ingest", ("raw_events",))
+    return stages.ingest_events(store, _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"), as_of)
 
 
 def insert_if_absent(spark, d, as_of=SNAPSHOT_AS_OF):
     """The whole raw layer after merging the landed rows: one row per id."""
-    wh = _warehouse(spark, d, "insert", ("raw_events",))
-    fresh = stages.new_raw_events(wh.read("raw_events"), _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"), as_of)
-    wh.append("raw_events", fresh)
-    return L.dedupe_raw_events(wh.read("raw_events"))
+    store = open_store(spark, d, "insert", ("raw_events",))
+    fresh = stages.new_raw_events(store.read("raw_events"), _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"), as_of)
+    store.append("raw_events", fresh)
+    return L.dedupe_raw_events(store.read("raw_events"))
 
 
 def conform_layer(spark, d, as_of=SNAPSHOT_AS_OF):
@@ -168,9 +168,9 @@ def conform_layer(spark, d, as_of=SNAPSHOT_AS_OF):
 
 
 def dedupe_raw_events(spark, d):
-    """Compact the raw layer and switch the warehouse to the compacted version."""
-    wh = _warehouse(spark, d, "dedupe", ("raw_events",))
-    return wh.replace("raw_events", L.dedupe_raw_events(wh.read("raw_events")))
+    """Replace the raw layer by one with a single row for each id."""
+    store = open_store(spark, d, "dedupe", ("raw_events",))
+    return store.replace("raw_events", L.dedupe_raw_events(store.read("raw_events")))
 
 
 def pending_events(spark, d):
@@ -206,13 +206,13 @@ def rejected_by_reason(spark, d):
 
 
 def clean_messages(spark, d):
-    wh = _warehouse(spark, d, "clean", ("raw_events", "messages"))
-    return stages.clean_messages(wh, _profiles(spark, d))
+    store = open_store(spark, d, "clean", ("raw_events", "messages"))
+    return stages.clean_messages(store, _profiles(spark, d))
 
 
 def score_messages(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "score", ("messages", "sentiment"))
-    return stages.score_messages(wh, _t(spark, d, "lexicon"), _t(spark, d, "modifiers"), as_of)
+    store = open_store(spark, d, "score", ("messages", "sentiment"))
+    return stages.score_messages(store, _t(spark, d, "lexicon"), _t(spark, d, "modifiers"), as_of)
 
 
 def upsert_by_key(spark, d, as_of=SNAPSHOT_AS_OF):
@@ -223,39 +223,50 @@ def upsert_by_key(spark, d, as_of=SNAPSHOT_AS_OF):
 
 
 def refresh_daily_metrics(spark, d):
-    wh = _warehouse(spark, d, "refresh", ("messages", "sentiment", "daily_metrics"))
-    return stages.refresh_daily_metrics(wh)
+    store = open_store(spark, d, "refresh", ("messages", "sentiment", "daily_metrics"))
+    return stages.refresh_daily_metrics(store)
 
 
 def backfill_days(spark, d, first="2024-02-01", last="2024-02-14"):
-    wh = _warehouse(spark, d, "backfill", ("messages", "sentiment", "daily_metrics"))
-    return stages.backfill_days(wh, first, last)
+    store = open_store(spark, d, "backfill", ("messages", "sentiment", "daily_metrics"))
+    return stages.backfill_days(store, first, last)
 
 
 ALL_LAYERS = ("raw_events", "messages", "sentiment", "daily_metrics")
 
 
 def run_all_stages(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "run", ALL_LAYERS)
-    return stages.run_all_stages(wh, _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"),
+    store = open_store(spark, d, "run", ALL_LAYERS)
+    return stages.run_all_stages(store, _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"),
                                  _profiles(spark, d), _t(spark, d, "lexicon"), _t(spark, d, "modifiers"), as_of)
 
 
 def resume_after_stop(spark, d, as_of=SNAPSHOT_AS_OF):
     """A run stopped after cleaning, then started again from the beginning."""
-    wh = _warehouse(spark, d, "resume", ALL_LAYERS)
+    store = open_store(spark, d, "resume", ALL_LAYERS)
     pages, fetches = _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches")
     profiles = _profiles(spark, d)
-    stages.ingest_events(wh, pages, fetches, as_of)
-    stages.clean_messages(wh, profiles)
-    again = Warehouse(spark, wh.root)  # a new process would reopen the warehouse from its manifest
+    stages.ingest_events(store, pages, fetches, as_of)
+    stages.clean_messages(store, profiles)
+    again = LayerStore(spark, store.root, store.base)  # as a new process would open it
     return stages.run_all_stages(again, pages, fetches, profiles, _t(spark, d, "lexicon"),
                                  _t(spark, d, "modifiers"), as_of)
 
 
 def rebuild_all_layers(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "rebuild", ("raw_events",))
-    return stages.rebuild_all_layers(wh, _profiles(spark, d), _t(spark, d, "lexicon"), _t(spark, d, "modifiers"), as_of)
+    store = open_store(spark, d, "rebuild", ("raw_events",))
+    return stages.rebuild_all_layers(store, _profiles(spark, d), _t(spark, d, "lexicon"), _t(spark, d, "modifiers"), as_of)
+
+
+def erase_authors(spark, d, authors=("voltwire_bot",)):
+    """Erase the posts of some authors from every layer; returns the corrected daily metrics."""
+    return upkeep.erase_authors(open_store(spark, d, "erase", ALL_LAYERS), list(authors))
+
+
+def apply_edits(spark, d, as_of=SNAPSHOT_AS_OF):
+    """Carry edits that landed after a post was stored through every layer; returns the edited posts."""
+    return upkeep.apply_edits(open_store(spark, d, "edits", ALL_LAYERS), _t(spark, d, "search_pages"), _t(spark, d, "feed_fetches"),
+                              _profiles(spark, d), _t(spark, d, "lexicon"), _t(spark, d, "modifiers"), as_of)
 
 
 def query_layers(spark, d, sql: str | None = None):

@@ -1,4 +1,4 @@
-"""The four stages (ingest, clean, score, roll up) as Spark jobs over a Warehouse.
+"""The four stages (ingest, clean, score, roll up) as Spark jobs over a LayerStore.
 
 Every stage is idempotent: it selects its work with an anti-join against what is
 stored, so a re-run, or a restart after a stop at any point, adds nothing twice.
@@ -17,7 +17,7 @@ from moodtide.operators import layers as L
 from moodtide.operators import metrics as M
 from moodtide.operators.language import detect_language
 from moodtide.operators.sentiment import score_and_label
-from moodtide.plans.warehouse import Warehouse
+from moodtide.plans.store import LayerStore
 from moodtide.session import BROADCAST_MAX_ROWS
 from moodtide.sources import feeds, search
 
@@ -69,20 +69,24 @@ def new_raw_events(raw: DataFrame, pages: DataFrame, fetches: DataFrame, as_of:
                         F.lit(None).cast("string").alias("lang"), "meta", as_of_lit(as_of).alias("ingested_at"))
 
 
-def ingest_events(wh: Warehouse, pages: DataFrame, fetches: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """Append new raw events and record unusable payloads beside them; returns the new rows."""
-    fresh = new_raw_events(wh.read("raw_events"), pages, fetches, as_of)
+def ingest_events(store: LayerStore, pages: DataFrame, fetches: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """Append new raw events and record unusable payloads beside them; returns the new rows.
+
+    Ids that were erased stay out.
+    """
+    fresh = L.absent_from(new_raw_events(store.read("raw_events"), pages, fetches, as_of), store.read("erased"))
     bad = quarantine(pages, fetches).join(
-        wh.read("quarantine").select("source_table", "payload_id"), ["source_table", "payload_id"], "left_anti")
-    return wh.write_many(appends={"raw_events": fresh, "quarantine": bad})["raw_events"]
+        store.read("quarantine").select("source_table", "payload_id"), ["source_table", "payload_id"], "left_anti")
+    store.append("quarantine", bad)
+    return store.append("raw_events", fresh)
 
 
 # -- clean --------------------------------------------------------------------
-def normalize_pending(wh: Warehouse, pending: DataFrame) -> DataFrame:
+def normalize_pending(store: LayerStore, pending: DataFrame) -> DataFrame:
     """Pending events with their normalised text, written once: detection and the layers read it again."""
-    path = wh.scratch("normalised")
+    path = store.scratch("normalised")
     pending.select("id", "created_at", "author", "source", normalize_text("text").alias("text_clean")).write.parquet(path)
-    return wh.spark.read.parquet(path)
+    return store.spark.read.parquet(path)
 
 
 def classify(norm: DataFrame, languages: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def rejected_events(pending: DataFrame, profiles: DataFrame) -> DataFrame:
     return found.where(F.col("reason").isNotNull()).select("id", "created_at", "lang", "reason")
 
 
-def clean_messages(wh: Warehouse, profiles: DataFrame, candidates: DataFrame | None = None,
+def clean_messages(store: LayerStore, profiles: DataFrame, candidates: DataFrame | None = None,
                    batch: int | None = None) -> DataFrame:
     """Clean every pending raw event (or only ``candidates``); returns the new messages.
 
@@ -110,20 +114,17 @@ def clean_messages(wh: Warehouse, profiles: DataFrame, candidates: DataFrame | N
     and rejected ids are not pending any more. ``batch`` caps one run at the
     lowest ids; by default there is no cap.
     """
-    raw = wh.read("raw_events") if candidates is None else candidates
+    raw = store.read("raw_events") if candidates is None else candidates
     small = candidates is not None and is_small(candidates)
-    pending = L.pending_events(raw, wh.read("messages"), wh.read("rejected"), small=small)
+    pending = L.pending_events(raw, store.read("messages"), store.read("rejected"), small=small)
     if batch is not None:
         pending = L.take_batch(pending, batch)
-    norm = normalize_pending(wh, pending)
-    languages = wh.scratch("languages")
+    norm = normalize_pending(store, pending)
+    languages = store.scratch("languages")
     detect_language(norm, profiles).write.parquet(languages)
-    staged = classify(norm, wh.spark.read.parquet(languages))
-    out = wh.write_many(appends={
-        "messages": staged.where(F.col("reason").isNull()),
-        "rejected": staged.where(F.col("reason").isNotNull()),
-    })
-    return out["messages"]
+    staged = classify(norm, store.spark.read.parquet(languages))
+    store.append("rejected", staged.where(F.col("reason").isNotNull()))
+    return store.append("messages", staged.where(F.col("reason").isNull()))
 
 
 # -- score --------------------------------------------------------------------
@@ -131,83 +132,81 @@ def score_pending(pending: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     return score_and_label(pending, lexicon, modifiers).withColumn("scored_at", as_of_lit(as_of))
 
 
-def score_messages(wh: Warehouse, lexicon: DataFrame, modifiers: DataFrame, as_of: dt.datetime | str,
+def score_messages(store: LayerStore, lexicon: DataFrame, modifiers: DataFrame, as_of: dt.datetime | str,
                    candidates: DataFrame | None = None, batch: int | None = None) -> DataFrame:
     """Score every message without a sentiment row; returns the new sentiment rows.
 
     Pending ids have no stored row, so the upsert by id reduces to an append and
     stored rows (scored_at included) are never touched.
     """
-    msgs = wh.read("messages") if candidates is None else candidates
+    msgs = store.read("messages") if candidates is None else candidates
     small = candidates is not None and is_small(candidates)
-    pending = L.pending_messages(msgs, wh.read("sentiment"), small=small)
+    pending = L.pending_messages(msgs, store.read("sentiment"), small=small)
     if batch is not None:
         pending = L.take_batch(pending, batch)
-    return wh.append("sentiment", score_pending(pending, lexicon, modifiers, as_of))
+    return store.append("sentiment", score_pending(pending, lexicon, modifiers, as_of))
 
 
 # -- roll up ------------------------------------------------------------------
-def fresh_daily(wh: Warehouse) -> DataFrame:
-    return M.daily_metrics(M.join_scores(wh.read("messages"), wh.read("sentiment")))
+def fresh_daily(store: LayerStore) -> DataFrame:
+    return M.daily_metrics(M.join_scores(store.read("messages"), store.read("sentiment")))
 
 
-def store_days(wh: Warehouse, fresh: DataFrame) -> DataFrame:
-    """Put fresh days into the stored rollup, which keeps a folder for each day; other days' files stay.
+def store_days(store: LayerStore, fresh: DataFrame) -> DataFrame:
+    """Put fresh days into the stored rollup; the rows of other days are carried over as they are.
 
-    A rollup that was stored as one table is split into days on the first change.
+    The rollup has one row for each day, so it is one small file.
     """
-    if not wh.is_split("daily_metrics"):
-        fresh = M.merge_days(wh.read("daily_metrics"), fresh)
-    return wh.replace_parts("daily_metrics", fresh, "day")
+    return store.replace("daily_metrics", M.merge_days(store.read("daily_metrics"), fresh).coalesce(1))
 
 
-def refresh_daily_metrics(wh: Warehouse) -> DataFrame:
+def refresh_daily_metrics(store: LayerStore) -> DataFrame:
     """Recompute all days and merge them into the stored rollup."""
-    return store_days(wh, fresh_daily(wh))
+    return store_days(store, fresh_daily(store))
 
 
-def backfill_days(wh: Warehouse, first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """Recompute only the days in [first, last] and rewrite only those."""
+def backfill_days(store: LayerStore, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """Recompute and change only the days in [first, last]."""
     begin, end = F.lit(first).cast("date"), F.date_add(F.lit(last).cast("date"), 1)
-    messages = wh.read("messages").where((F.col("created_at") >= begin) & (F.col("created_at") < end))
-    return store_days(wh, M.daily_metrics(M.join_scores(messages, wh.read("sentiment"))))
+    messages = store.read("messages").where((F.col("created_at") >= begin) & (F.col("created_at") < end))
+    return store_days(store, M.daily_metrics(M.join_scores(messages, store.read("sentiment"))))
 
 
-def start_totals(wh: Warehouse) -> DataFrame:
+def start_totals(store: LayerStore) -> DataFrame:
     """Recompute all days, keeping the totals behind them for ``add_to_days``."""
-    totals = wh.replace("day_totals", M.day_totals(M.join_scores(wh.read("messages"), wh.read("sentiment"))))
-    return store_days(wh, M.totals_to_metrics(totals))
+    totals = store.replace("day_totals", M.day_totals(M.join_scores(store.read("messages"), store.read("sentiment"))).coalesce(1))
+    return store_days(store, M.totals_to_metrics(totals))
 
 
-def add_to_days(wh: Warehouse, messages: DataFrame) -> None:
+def add_to_days(store: LayerStore, messages: DataFrame) -> None:
     """Add newly stored messages and their scores to the totals of their days, and store those days anew."""
-    added = M.day_totals(M.join_scores(messages, wh.read("sentiment")))
-    totals = M.add_totals(wh.read("day_totals"), added)
+    added = M.day_totals(M.join_scores(messages, store.read("sentiment")))
+    totals = M.add_totals(store.read("day_totals"), added)
     days = [r.day for r in messages.select(F.to_date("created_at").alias("day")).distinct().collect()]
-    touched = wh.replace("day_totals", totals).where(F.col("day").isin(days))
-    store_days(wh, M.totals_to_metrics(touched))
+    touched = store.replace("day_totals", totals.coalesce(1)).where(F.col("day").isin(days))
+    store_days(store, M.totals_to_metrics(touched))
 
 
 # -- whole runs ---------------------------------------------------------------
-def run_all_stages(wh: Warehouse, pages: DataFrame, fetches: DataFrame, profiles: DataFrame,
+def run_all_stages(store: LayerStore, pages: DataFrame, fetches: DataFrame, profiles: DataFrame,
                    lexicon: DataFrame, modifiers: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Ingest, clean, score, roll up; an exception in one stage stops the run."""
-    ingest_events(wh, pages, fetches, as_of)
-    clean_messages(wh, profiles)
-    score_messages(wh, lexicon, modifiers, as_of)
-    return refresh_daily_metrics(wh)
+    ingest_events(store, pages, fetches, as_of)
+    clean_messages(store, profiles)
+    score_messages(store, lexicon, modifiers, as_of)
+    return refresh_daily_metrics(store)
 
 
-def rebuild_all_layers(wh: Warehouse, profiles: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+def rebuild_all_layers(store: LayerStore, profiles: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                        as_of: dt.datetime | str) -> DataFrame:
     """Rebuild messages, rejected, sentiment and daily metrics from the raw layer alone.
 
-    The new layers are built in a separate warehouse and switched in with one
-    manifest version only after every write has succeeded.
+    The new layers are built in a store of their own and take the old ones' places only
+    after every write has succeeded.
     """
-    side = Warehouse(wh.spark, wh.scratch("rebuild"), seeds={"raw_events": wh.layers.get("raw_events", [])})
+    side = LayerStore(store.spark, store.scratch("rebuild"), {"raw_events": store.paths("raw_events")})
     clean_messages(side, profiles)
     score_messages(side, lexicon, modifiers, as_of)
     refresh_daily_metrics(side)
-    wh.adopt({k: side.layers.get(k, []) for k in ("messages", "rejected", "sentiment", "daily_metrics")})
-    return wh.read("daily_metrics")
+    store.take_over(side, ["messages", "rejected", "sentiment", "daily_metrics"])
+    return store.read("daily_metrics")

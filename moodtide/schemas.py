@@ -26,9 +26,10 @@ LAYERS = {
     "daily_metrics": DAILY_METRICS,
     "rejected": REJECTED,
     "quarantine": QUARANTINE,
-    "seen_events": "id string, author string, created_at timestamp",
+    "erased": "id string",
+    "seen_events": "id string, author string, created_at timestamp, batch bigint",
     "day_counts": "day date, events bigint",
-    "runs": "author string, start timestamp, finish timestamp, posts bigint",
+    "runs": "author string, start timestamp, finish timestamp, posts bigint, batch bigint",
     "bursts": "author string, start timestamp, finish timestamp, posts bigint",
     "day_totals": "day date, compound_10k bigint, n_compound bigint, positive bigint, volume bigint",
 }

@@ -8,7 +8,8 @@ everything present has been processed and returns the resulting table.
 from __future__ import annotations
 
 from moodtide import schemas
-from moodtide.plans.jobs import SNAPSHOT_AS_OF, _profiles, _t, _warehouse
+from moodtide.operators.layers import absent_from
+from moodtide.plans.jobs import SNAPSHOT_AS_OF, _profiles, _t, open_store
 from moodtide.sources.tables import table_path
 from moodtide.streaming import stages as S
 
@@ -24,47 +25,39 @@ def _payloads(spark, d):
 
 
 def stream_ingest_events(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "stream-ingest", ("raw_events",))
-    S.stream_ingest_events(wh, _payloads(spark, d), as_of, f"{wh.root}/_streams/ingest")
-    return wh.read("raw_events").dropDuplicates(["id"])
+    store = open_store(spark, d, "stream-ingest", ("raw_events",))
+    S.stream_ingest_events(store, _payloads(spark, d), as_of, f"{store.root}/_streams/ingest")
+    return store.read("raw_events").dropDuplicates(["id"])
 
 
 def stream_clean_messages(spark, d):
-    wh = _warehouse(spark, d, "stream-clean", ("messages",))
-    seed = set(wh.layers.get("messages", []))
-    S.stream_clean_messages(wh, _stream(spark, d, "raw_events", schemas.RAW_EVENTS), _profiles(spark, d),
-                            f"{wh.root}/_streams/clean")
-    added = [p for p in wh.layers.get("messages", []) if p not in seed]
-    if not added:
-        return spark.createDataFrame([], schemas.struct_of(schemas.MESSAGES))
-    return spark.read.schema(schemas.MESSAGES).parquet(*added)
+    store = open_store(spark, d, "stream-clean", ("messages",))
+    S.stream_clean_messages(store, _stream(spark, d, "raw_events", schemas.RAW_EVENTS), _profiles(spark, d),
+                            f"{store.root}/_streams/clean")
+    return absent_from(store.read("messages"), _t(spark, d, "messages"))
 
 
 def stream_score_messages(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "stream-score", ("sentiment",))
-    seed = set(wh.layers.get("sentiment", []))
-    S.stream_score_messages(wh, _stream(spark, d, "messages", schemas.MESSAGES), _t(spark, d, "lexicon"),
-                            _t(spark, d, "modifiers"), as_of, f"{wh.root}/_streams/score")
-    added = [p for p in wh.layers.get("sentiment", []) if p not in seed]
-    if not added:
-        return spark.createDataFrame([], schemas.struct_of(schemas.SENTIMENT))
-    return spark.read.schema(schemas.SENTIMENT).parquet(*added)
+    store = open_store(spark, d, "stream-score", ("sentiment",))
+    S.stream_score_messages(store, _stream(spark, d, "messages", schemas.MESSAGES), _t(spark, d, "lexicon"),
+                            _t(spark, d, "modifiers"), as_of, f"{store.root}/_streams/score")
+    return absent_from(store.read("sentiment"), _t(spark, d, "sentiment"))
 
 
 def stream_daily_volume(spark, d):
-    wh = _warehouse(spark, d, "stream-volume", ())
-    S.stream_daily_volume(wh, _stream(spark, d, "raw_events", schemas.RAW_EVENTS), f"{wh.root}/_streams/volume")
-    return wh.read("day_counts")
+    store = open_store(spark, d, "stream-volume", ())
+    S.stream_daily_volume(store, _stream(spark, d, "raw_events", schemas.RAW_EVENTS), f"{store.root}/_streams/volume")
+    return store.read("day_counts")
 
 
 def author_bursts(spark, d):
-    wh = _warehouse(spark, d, "stream-bursts", ())
-    S.stream_author_bursts(wh, _stream(spark, d, "raw_events", schemas.RAW_EVENTS), f"{wh.root}/_streams/bursts")
-    return wh.read("bursts")
+    store = open_store(spark, d, "stream-bursts", ())
+    S.stream_author_bursts(store, _stream(spark, d, "raw_events", schemas.RAW_EVENTS), f"{store.root}/_streams/bursts")
+    return store.read("bursts")
 
 
 def stream_all_stages(spark, d, as_of=SNAPSHOT_AS_OF):
-    wh = _warehouse(spark, d, "stream-all", ("raw_events", "messages", "sentiment", "daily_metrics"))
-    S.stream_all_stages(wh, _payloads(spark, d), _profiles(spark, d), _t(spark, d, "lexicon"),
-                        _t(spark, d, "modifiers"), as_of, f"{wh.root}/_streams/all")
-    return wh.read("daily_metrics")
+    store = open_store(spark, d, "stream-all", ("raw_events", "messages", "sentiment", "daily_metrics"))
+    S.stream_all_stages(store, _payloads(spark, d), _profiles(spark, d), _t(spark, d, "lexicon"),
+                        _t(spark, d, "modifiers"), as_of, f"{store.root}/_streams/all")
+    return store.read("daily_metrics")

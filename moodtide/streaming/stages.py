@@ -1,4 +1,4 @@
-"""Streaming stages over a Warehouse."""
+"""Streaming stages over a LayerStore."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtide import schemas
 from moodtide.operators.activity import author_bursts, join_runs
+from moodtide.operators.layers import absent_from
 from moodtide.plans import stages
-from moodtide.plans.warehouse import Warehouse
+from moodtide.plans.store import LayerStore
+from moodtide.session import reliable_checkpoint
 
 
 def file_stream(spark: SparkSession, folder: str, ddl: str, glob: str | None = None,
@@ -41,12 +42,20 @@ def split_payloads(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, fetches
 
 
-def _run(wh: Warehouse, stream: DataFrame, fn, checkpoint: str, available_now: bool = True):
-    """Run ``fn`` on every micro-batch, and merge the folders that batches append as they gather."""
+#: Small files that may gather beyond what a layer needs, and beyond as many again, before it is rewritten.
+SPARE_FILES = 64
+
+
+def _run(store: LayerStore, stream: DataFrame, fn, checkpoint: str, available_now: bool = True, layers: tuple[str, ...] = ()):
+    """Run ``fn`` on every micro-batch; afterwards merge the small files of ``layers``, once there are many, and drop replaced tables.
+
+    A rewrite waits until half of a layer's files are to spare, so a growing layer is rewritten ever more seldom.
+    """
     def batch(df: DataFrame, epoch: int) -> None:
         fn(df, epoch)
-        for layer in list(wh.layers):
-            wh.compact(layer)
+        for layer in layers:
+            store.compact(layer, spare=store.files_needed(layer) + SPARE_FILES)
+            store.remove_superseded(layer, keep=1)
 
     w = stream.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -56,69 +65,75 @@ def _run(wh: Warehouse, stream: DataFrame, fn, checkpoint: str, available_now: b
     return q
 
 
-def stream_ingest_events(wh: Warehouse, payloads: DataFrame, as_of: dt.datetime | str, checkpoint: str,
+def stream_ingest_events(store: LayerStore, payloads: DataFrame, as_of: dt.datetime | str, checkpoint: str,
                          available_now: bool = True):
     """Ingest each micro-batch of landed payloads into the raw layer, once per id."""
     def batch(df: DataFrame, epoch: int) -> None:
         pages, fetches = split_payloads(df)
-        stages.ingest_events(wh, pages, fetches, as_of)
-    return _run(wh, payloads, batch, checkpoint, available_now)
+        stages.ingest_events(store, pages, fetches, as_of)
+    return _run(store, payloads, batch, checkpoint, available_now, ("raw_events", "quarantine"))
 
 
-def stream_clean_messages(wh: Warehouse, raw: DataFrame, profiles: DataFrame, checkpoint: str,
+def stream_clean_messages(store: LayerStore, raw: DataFrame, profiles: DataFrame, checkpoint: str,
                           available_now: bool = True):
     """Clean raw events as they are appended; ids already cleaned or rejected are skipped."""
     def batch(df: DataFrame, epoch: int) -> None:
-        stages.clean_messages(wh, profiles, candidates=df)
-    return _run(wh, raw, batch, checkpoint, available_now)
+        stages.clean_messages(store, profiles, candidates=df)
+    return _run(store, raw, batch, checkpoint, available_now, ("messages", "rejected"))
 
 
-def stream_score_messages(wh: Warehouse, messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+def stream_score_messages(store: LayerStore, messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                           as_of: dt.datetime | str, checkpoint: str, available_now: bool = True):
     """Score messages as they are appended; ids with a stored row are skipped."""
     def batch(df: DataFrame, epoch: int) -> None:
-        stages.score_messages(wh, lexicon, modifiers, as_of, candidates=df)
-    return _run(wh, messages, batch, checkpoint, available_now)
+        stages.score_messages(store, lexicon, modifiers, as_of, candidates=df)
+    return _run(store, messages, batch, checkpoint, available_now, ("sentiment",))
+
+
+def _note_seen(store: LayerStore, posts: DataFrame, epoch: int) -> DataFrame:
+    """Note a batch's posts in ``seen_events``; returns those that no earlier batch had.
+
+    Posts are noted with their batch, so a batch that is replayed after a stop gets the same posts again.
+    """
+    rows = posts.select("id", "author", "created_at").dropDuplicates(["id"]).withColumn("batch", F.lit(epoch).cast("bigint"))
+    store.append("seen_events", absent_from(rows, store.read("seen_events")))
+    return store.read("seen_events").where(F.col("batch") == epoch)
+
 
+def stream_daily_volume(store: LayerStore, raw: DataFrame, checkpoint: str, available_now: bool = True):
+    """Running distinct raw events per day of posting, kept in the ``day_counts`` layer.
 
-def stream_daily_volume(wh: Warehouse, raw: DataFrame, checkpoint: str, available_now: bool = True):
-    """Running distinct raw events per day of posting, kept in the ``day_counts`` layer."""
+    The days of a batch are counted anew from the posts noted so far, so a replay ends with the same counts.
+    """
     def batch(df: DataFrame, epoch: int) -> None:
-        new = df.select("id", "author", "created_at").dropDuplicates(["id"]).join(
-            wh.read("seen_events").select("id"), "id", "left_anti")
-        add = new.groupBy(F.to_date("created_at").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
-        merged = wh.read("day_counts").join(add, "day", "full").select(
-            "day", (F.coalesce("events", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("events"))
-        # The new ids and the new counts become visible together, so a replay finds
-        # its ids stored and its counts already added.
-        wh.write_many(appends={"seen_events": new}, replaces={"day_counts": merged})
-    return _run(wh, raw, batch, checkpoint, available_now)
-
-
-def stream_author_bursts(wh: Warehouse, raw: DataFrame, checkpoint: str, gap_minutes: int = 30,
+        day = F.to_date("created_at").alias("day")
+        days = F.broadcast(reliable_checkpoint(_note_seen(store, df, epoch).select(day).distinct()))  # a day has one row
+        fresh = store.read("seen_events").select(day).join(days, "day", "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("events"))
+        store.replace("day_counts", absent_from(store.read("day_counts"), days, "day").unionByName(fresh).coalesce(1))
+    return _run(store, raw, batch, checkpoint, available_now, ("seen_events", "day_counts"))
+
+
+def stream_author_bursts(store: LayerStore, raw: DataFrame, checkpoint: str, gap_minutes: int = 30,
                          min_posts: int = 3, available_now: bool = True):
     """Posting bursts per author, kept current from the runs of posts found so far.
 
     A batch's posts form runs of their own, which are joined with the stored runs of
     the same authors. Stored posts are not read again, and an author has at most one
-    run for each gap's length of time, however much they post.
+    run for each gap's length of time, however much they post. Runs bear the last batch
+    that they hold, so a replayed batch is not added twice. A stream that starts over with
+    a new checkpoint needs a new store.
     """
     def batch(df: DataFrame, epoch: int) -> None:
-        new = df.where(F.col("author").isNotNull()).select("id", "author", "created_at").dropDuplicates(
-            ["id"]).join(wh.read("seen_events").select("id"), "id", "left_anti")
-        staged = wh.scratch("bursts-batch")
-        new.write.parquet(staged)
-        new = wh.spark.read.schema(schemas.LAYERS["seen_events"]).parquet(staged)
-        runs = wh.read("runs").unionByName(author_bursts(new, gap_minutes, min_posts=1))
-        found = wh.scratch("runs")
-        join_runs(runs, gap_minutes).write.parquet(found)
-        runs = wh.spark.read.schema(schemas.LAYERS["runs"]).parquet(found)
-        wh.write_many(appends={"seen_events": new},
-                      replaces={"runs": runs, "bursts": runs.where(F.col("posts") >= min_posts)})
-    return _run(wh, raw, batch, checkpoint, available_now)
-
-
-def stream_all_stages(wh: Warehouse, payloads: DataFrame, profiles: DataFrame, lexicon: DataFrame,
+        new = _note_seen(store, df.where(F.col("author").isNotNull()), epoch)
+        runs = store.read("runs")
+        if runs.where(F.col("batch") == epoch).isEmpty():
+            joined = join_runs(runs.drop("batch").unionByName(author_bursts(new, gap_minutes, min_posts=1)), gap_minutes)
+            runs = store.replace("runs", joined.withColumn("batch", F.lit(epoch).cast("bigint")))
+        store.replace("bursts", runs.where(F.col("posts") >= min_posts))
+    return _run(store, raw, batch, checkpoint, available_now, ("seen_events", "runs", "bursts"))
+
+
+def stream_all_stages(store: LayerStore, payloads: DataFrame, profiles: DataFrame, lexicon: DataFrame,
                       modifiers: DataFrame, as_of: dt.datetime | str, checkpoint: str,
                       available_now: bool = True):
     """All stages per micro-batch, each on the rows that the one before it added.
@@ -127,14 +142,15 @@ def stream_all_stages(wh: Warehouse, payloads: DataFrame, profiles: DataFrame, l
     pending messages scored, every day recomputed), so the stream ends with the
     same tables as one batch run over the same input, also after a stop within a batch.
     """
-    stages.clean_messages(wh, profiles)
-    stages.score_messages(wh, lexicon, modifiers, as_of)
-    stages.start_totals(wh)
+    stages.clean_messages(store, profiles)
+    stages.score_messages(store, lexicon, modifiers, as_of)
+    stages.start_totals(store)
 
     def batch(df: DataFrame, epoch: int) -> None:
         pages, fetches = split_payloads(df)
-        raw = stages.ingest_events(wh, pages, fetches, as_of)
-        messages = stages.clean_messages(wh, profiles, candidates=raw)
-        stages.score_messages(wh, lexicon, modifiers, as_of, candidates=messages)
-        stages.add_to_days(wh, messages)
-    return _run(wh, payloads, batch, checkpoint, available_now)
+        raw = stages.ingest_events(store, pages, fetches, as_of)
+        messages = stages.clean_messages(store, profiles, candidates=raw)
+        stages.score_messages(store, lexicon, modifiers, as_of, candidates=messages)
+        stages.add_to_days(store, messages)
+    return _run(store, payloads, batch, checkpoint, available_now,
+                ("raw_events", "quarantine", "messages", "rejected", "sentiment", "day_totals", "daily_metrics"))

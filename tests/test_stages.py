@@ -1,10 +1,10 @@
-"""Stage jobs over a warehouse: idempotent re-runs, restarts, rebuilds."""
+"""Stage jobs over a store: idempotent re-runs, restarts, rebuilds."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodtide.plans import jobs, stages
-from moodtide.plans.warehouse import Warehouse
+from moodtide.plans.store import LayerStore
 
 
 def _rows(df, key="id"):
@@ -12,22 +12,22 @@ def _rows(df, key="id"):
 
 
 def test_full_run_twice_changes_nothing(spark, sf0001):
-    wh = jobs._warehouse(spark, sf0001, "test-run", jobs.ALL_LAYERS)
+    store = jobs.open_store(spark, sf0001, "test-run", jobs.ALL_LAYERS)
     args = (jobs._t(spark, sf0001, "search_pages"), jobs._t(spark, sf0001, "feed_fetches"), jobs._profiles(spark, sf0001),
             jobs._t(spark, sf0001, "lexicon"), jobs._t(spark, sf0001, "modifiers"), jobs.SNAPSHOT_AS_OF)
-    first = _rows(stages.run_all_stages(wh, *args), "day")
-    sizes = {l: wh.read(l).count() for l in ("raw_events", "messages", "rejected", "sentiment", "quarantine")}
-    second = _rows(stages.run_all_stages(wh, *args), "day")
+    first = _rows(stages.run_all_stages(store, *args), "day")
+    sizes = {l: store.read(l).count() for l in ("raw_events", "messages", "rejected", "sentiment", "quarantine")}
+    second = _rows(stages.run_all_stages(store, *args), "day")
     assert first == second
-    assert sizes == {l: wh.read(l).count() for l in sizes}
+    assert sizes == {l: store.read(l).count() for l in sizes}
     # Keys stay unique and every pending event is either a message or rejected.
-    assert wh.read("messages").select("id").distinct().count() == wh.read("messages").count()
-    raw_ids = wh.read("raw_events").select("id").distinct()
-    left = raw_ids.join(wh.read("messages").select("id"), "id", "left_anti").join(wh.read("rejected").select("id"), "id", "left_anti")
+    assert store.read("messages").select("id").distinct().count() == store.read("messages").count()
+    raw_ids = store.read("raw_events").select("id").distinct()
+    left = raw_ids.join(store.read("messages").select("id"), "id", "left_anti").join(store.read("rejected").select("id"), "id", "left_anti")
     assert left.count() == 0
     # The rollup's volume over recomputed days equals the scored messages.
-    scored = wh.read("messages").join(wh.read("sentiment"), "id").count()
-    fresh = stages.fresh_daily(wh).agg(F.sum("volume")).first()[0]
+    scored = store.read("messages").join(store.read("sentiment"), "id").count()
+    fresh = stages.fresh_daily(store).agg(F.sum("volume")).first()[0]
     assert fresh == scored
 
 
@@ -36,9 +36,9 @@ LAYERS = {"raw_events": "id", "messages": "id", "rejected": "id", "sentiment": "
 
 @pytest.fixture(scope="module")
 def one_run(spark, sf0001):
-    wh = jobs._warehouse(spark, sf0001, "test-one", jobs.ALL_LAYERS)
-    stages.run_all_stages(wh, *_inputs(spark, sf0001))
-    return {layer: _rows(wh.read(layer), key) for layer, key in LAYERS.items()}
+    store = jobs.open_store(spark, sf0001, "test-one", jobs.ALL_LAYERS)
+    stages.run_all_stages(store, *_inputs(spark, sf0001))
+    return {layer: _rows(store.read(layer), key) for layer, key in LAYERS.items()}
 
 
 def _inputs(spark, d):
@@ -46,45 +46,39 @@ def _inputs(spark, d):
             jobs._t(spark, d, "lexicon"), jobs._t(spark, d, "modifiers"), jobs.SNAPSHOT_AS_OF)
 
 
-@pytest.mark.parametrize("commits", range(4))
-def test_restart_after_any_stop_gives_the_tables_of_one_run(spark, sf0001, one_run, monkeypatch, commits):
-    """Each stage commits once; the run is stopped after its files are written but before the next commit."""
-    wh = jobs._warehouse(spark, sf0001, "test-stop", jobs.ALL_LAYERS)
-    commit, left = Warehouse._commit, [commits]
+@pytest.mark.parametrize("writes", range(6))
+def test_restart_after_any_stop_gives_the_tables_of_one_run(spark, sf0001, one_run, monkeypatch, writes):
+    """A run writes six tables; it is stopped before each of them in turn."""
+    store = jobs.open_store(spark, sf0001, "test-stop", jobs.ALL_LAYERS)
+    write, left = LayerStore._write, [writes]
 
-    def stop(self):
+    def stop(self, *args):
         if left[0] == 0:
             raise KeyboardInterrupt
         left[0] -= 1
-        commit(self)
+        return write(self, *args)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Warehouse, "_commit", stop)
-        stages.run_all_stages(wh, *_inputs(spark, sf0001))
-    again = Warehouse(spark, wh.root)
+        patch.setattr(LayerStore, "_write", stop)
+        stages.run_all_stages(store, *_inputs(spark, sf0001))
+    again = LayerStore(spark, store.root, store.base)
     stages.run_all_stages(again, *_inputs(spark, sf0001))
     assert {layer: _rows(again.read(layer), key) for layer, key in LAYERS.items()} == one_run
 
 
-def test_backfill_leaves_the_files_of_other_days(spark, sf0001):
-    wh = jobs._warehouse(spark, sf0001, "test-backfill", ("messages", "sentiment", "daily_metrics"))
-    stages.refresh_daily_metrics(wh)
-    before = set(wh.layers["daily_metrics"])
-    rows = _rows(wh.read("daily_metrics"), "day")
-    stages.backfill_days(wh, "2024-02-01", "2024-02-03")
-    gone = {p.rsplit("=")[1] for p in before - set(wh.layers["daily_metrics"])}
-    assert gone == {"2024-02-01", "2024-02-02", "2024-02-03"}
-    assert _rows(wh.read("daily_metrics"), "day") == rows
+def test_backfill_changes_only_its_days(spark, sf0001):
+    store = jobs.open_store(spark, sf0001, "test-backfill", ("messages", "sentiment", "daily_metrics"))
+    stored = {r.day: r for r in store.read("daily_metrics").collect()}
+    fresh = {r.day: r for r in stages.fresh_daily(store).collect()}
+    stages.backfill_days(store, "2024-02-01", "2024-02-03")
+    inside = {day for day in fresh if str(day) in ("2024-02-01", "2024-02-02", "2024-02-03")}
+    assert inside and {r.day: r for r in store.read("daily_metrics").collect()} == stored | {day: fresh[day] for day in inside}
 
 
-def test_compaction_merges_appends_and_keeps_every_row(spark, tmp_path):
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    for k in range(9):
-        wh.append("rejected", spark.createDataFrame([(f"e{k}", "empty"), ("same", "empty")], "id string, reason string"))
-        wh.compact("rejected", fan=3)
-    assert len(wh.layers["rejected"]) == 1
-    got = [r.id for r in Warehouse(spark, wh.root).read("rejected").collect()]
-    assert sorted(got) == sorted([f"e{k}" for k in range(9)] + ["same"] * 9)
+def test_full_refresh_writes_one_file(spark, sf0001):
+    store = jobs.open_store(spark, sf0001, "test-refresh", ("messages", "sentiment", "daily_metrics"))
+    stages.refresh_daily_metrics(store)
+    assert len(store.files("daily_metrics")) == 1
 
 
 def test_rejected_counts_sum_to_the_rejected_events(spark, sf0001):
@@ -94,9 +88,9 @@ def test_rejected_counts_sum_to_the_rejected_events(spark, sf0001):
 
 def test_clean_batches_give_same_layers(spark, sf0001):
     profiles = jobs._profiles(spark, sf0001)
-    whole = jobs._warehouse(spark, sf0001, "test-whole", ("raw_events", "messages"))
+    whole = jobs.open_store(spark, sf0001, "test-whole", ("raw_events", "messages"))
     stages.clean_messages(whole, profiles)
-    split = jobs._warehouse(spark, sf0001, "test-split", ("raw_events", "messages"))
+    split = jobs.open_store(spark, sf0001, "test-split", ("raw_events", "messages"))
     for _ in range(20):
         if stages.clean_messages(split, profiles, batch=100).count() == 0 and \
                 jobs.pending_events(spark, sf0001).count() == 0:
@@ -107,16 +101,6 @@ def test_clean_batches_give_same_layers(spark, sf0001):
     assert _rows(whole.read("rejected")) == _rows(split.read("rejected"))
 
 
-def test_warehouse_ignores_unfinished_writes(spark, tmp_path):
-    root = str(tmp_path / "wh")
-    wh = Warehouse(spark, root)
-    wh.append("rejected", spark.createDataFrame([("a", "empty")], "id string, reason string"))
-    # A write that never reached the manifest is invisible to a reopened warehouse.
-    spark.createDataFrame([("b", "language")], "id string, reason string").write.parquet(f"{root}/data/rejected/orphan")
-    again = Warehouse(spark, root)
-    assert [tuple(r) for r in again.read("rejected").collect()] == [("a", "empty")]
-
-
 def test_rebuild_from_raw_alone(spark, sf0001):
     daily = jobs.rebuild_all_layers(spark, sf0001)
     rows = daily.collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moodtide import schemas
 from moodtide.operators import activity
 from moodtide.plans import jobs, stages
-from moodtide.plans.warehouse import Warehouse
+from moodtide.plans.store import LayerStore
 from moodtide.streaming import jobs as stream_jobs
 from moodtide.streaming import stages as S
 
@@ -30,24 +30,34 @@ def test_stream_clean_and_volume_and_bursts_equal_batch(spark, sf0001, tmp_path)
         "recursiveFileLookup", "true").parquet(land)
     profiles = jobs._profiles(spark, sf0001)
 
-    wh = Warehouse(spark, str(tmp_path / "wh"), seeds={"messages": [f"{sf0001}/messages.parquet"]})
-    S.stream_clean_messages(wh, stream(), profiles, str(tmp_path / "ck-clean"))
+    store = LayerStore(spark, str(tmp_path / "store"), {"messages": [f"{sf0001}/messages.parquet"]})
+    S.stream_clean_messages(store, stream(), profiles, str(tmp_path / "ck-clean"))
     batch = jobs.clean_messages(spark, sf0001)
-    added = wh.read("messages").join(jobs._t(spark, sf0001, "messages").select("id"), "id", "left_anti")
+    added = store.read("messages").join(jobs._t(spark, sf0001, "messages").select("id"), "id", "left_anti")
     assert _rows(added, "id") == _rows(batch, "id")
 
-    S.stream_daily_volume(wh, stream(), str(tmp_path / "ck-volume"))
+    S.stream_daily_volume(store, stream(), str(tmp_path / "ck-volume"))
     want = raw.select("id", F.to_date("created_at").alias("day")).distinct().groupBy("day").count()
-    assert _rows(wh.read("day_counts"), "day") == _rows(want, "day")
+    assert _rows(store.read("day_counts"), "day") == _rows(want, "day")
 
-    S.stream_author_bursts(wh, stream(), str(tmp_path / "ck-bursts"))
+    S.stream_author_bursts(store, stream(), str(tmp_path / "ck-bursts"))
     want = activity.author_bursts(raw.select("id", "author", "created_at").dropDuplicates(["id"]))
-    assert _rows(wh.read("bursts"), "author") == _rows(want, "author")
+    assert _rows(store.read("bursts"), "author") == _rows(want, "author")
+
+    # A batch that is replayed after it was stored changes nothing.
+    for layer, run in (("day_counts", S.stream_daily_volume), ("bursts", S.stream_author_bursts)):
+        before = sorted(map(str, store.read(layer).collect()))
+        name = {"day_counts": "ck-volume", "bursts": "ck-bursts"}[layer]
+        last = max((tmp_path / name / "commits").glob("[0-9]*"), key=lambda f: int(f.name))
+        last.unlink()
+        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        run(store, stream(), str(tmp_path / name))
+        assert sorted(map(str, store.read(layer).collect())) == before
 
     # A restart from the same checkpoint finds nothing new and changes nothing.
-    before = wh.read("messages").count()
-    S.stream_clean_messages(wh, stream(), profiles, str(tmp_path / "ck-clean"))
-    assert wh.read("messages").count() == before
+    before = store.read("messages").count()
+    S.stream_clean_messages(store, stream(), profiles, str(tmp_path / "ck-clean"))
+    assert store.read("messages").count() == before
 
 
 def test_stream_all_stages_equals_batch_run(spark, sf0001, tmp_path):
@@ -58,16 +68,16 @@ def test_stream_all_stages_equals_batch_run(spark, sf0001, tmp_path):
     payloads = S.landed_payloads(
         spark.readStream.schema(schemas.SEARCH_PAGES).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(p_dir),
         spark.readStream.schema(schemas.FEED_FETCHES).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f_dir))
-    wh = jobs._warehouse(spark, sf0001, "test-stream-all", jobs.ALL_LAYERS)
-    S.stream_all_stages(wh, payloads, jobs._profiles(spark, sf0001), jobs._t(spark, sf0001, "lexicon"),
+    store = jobs.open_store(spark, sf0001, "test-stream-all", jobs.ALL_LAYERS)
+    S.stream_all_stages(store, payloads, jobs._profiles(spark, sf0001), jobs._t(spark, sf0001, "lexicon"),
                         jobs._t(spark, sf0001, "modifiers"), jobs.SNAPSHOT_AS_OF, str(tmp_path / "ck-all"))
-    one = jobs._warehouse(spark, sf0001, "test-batch-all", jobs.ALL_LAYERS)
+    one = jobs.open_store(spark, sf0001, "test-batch-all", jobs.ALL_LAYERS)
     stages.run_all_stages(one, pages, fetches, jobs._profiles(spark, sf0001), jobs._t(spark, sf0001, "lexicon"),
                           jobs._t(spark, sf0001, "modifiers"), jobs.SNAPSHOT_AS_OF)
     for layer, key in [("raw_events", "id"), ("messages", "id"), ("rejected", "id"), ("daily_metrics", "day")]:
-        assert _rows(wh.read(layer), key) == _rows(one.read(layer), key), layer
+        assert _rows(store.read(layer), key) == _rows(one.read(layer), key), layer
     strip = lambda df: df.select("id", "compound", "label")
-    assert _rows(strip(wh.read("sentiment")), "id") == _rows(strip(one.read("sentiment")), "id")
+    assert _rows(strip(store.read("sentiment")), "id") == _rows(strip(one.read("sentiment")), "id")
 
 
 def test_stream_ingest_equals_batch(spark, sf0001):
