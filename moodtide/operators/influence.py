@@ -16,7 +16,7 @@ STEPS = 6
 def author_replies(raw: DataFrame) -> DataFrame:
     """(author, target, replies) for every two different authors of whom the first answered the second."""
     authors = distinct_events(raw.where(F.col("author").isNotNull()), "author").select("id", "author")
-    answers = reply_edges(raw).where(F.col("parent").isNotNull())
+    answers = reply_edges(raw)
     pairs = answers.join(authors, "id").join(authors.select(F.col("id").alias("parent"), F.col("author").alias("target")), "parent")
     return pairs.where(F.col("author") != F.col("target")).groupBy("author", "target").agg(F.count(F.lit(1)).alias("replies"))
 

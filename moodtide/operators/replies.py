@@ -32,7 +32,7 @@ def reply_mood(raw: DataFrame, messages: DataFrame, sentiment: DataFrame) -> Dat
     """Each scored reply with its author's last score before it and the score of the post it answers."""
     scored = messages.select("id", "author", "created_at").join(sentiment.where(F.col("compound").isNotNull()).select("id", "compound"), "id")
     scored = reliable_checkpoint(scored)
-    replies = scored.join(reply_edges(raw).where(F.col("parent").isNotNull()), "id")
+    replies = scored.join(reply_edges(raw), "id")
     parents = scored.select(F.col("id").alias("parent"), F.col("compound").alias("parent_compound"))
     found = replies.join(last_before(scored), ["author", "created_at"], "left").join(parents, "parent", "left")
     return found.select("id", "compound", F.col("prior.id").alias("prior_id"), (F.col("compound") - F.col("prior.compound")).alias("change"), "parent_compound")
