@@ -10,9 +10,10 @@ those of the SentencePiece library for byte-pair models with byte fallback.
 
 from __future__ import annotations
 
+import functools
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -21,13 +22,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words whose ids a task remembers, and the longest of them.
-REMEMBERED, REMEMBERED_CHARS = 200_000, 48
-#: Pairs of pieces of which a task remembers whether they fit.
-PAIRS = 500_000
+#: Words whose ids a task remembers since it last dropped some, and the longest of them.
+REMEMBERED, REMEMBERED_CHARS = 100_000, 48
+#: Pairs of pieces of which a process remembers whether they fit.
+PAIRS = 300_000
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-# blanks belong to the word after them; no piece has a blank behind another character
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Where a text can be cut without cutting any piece: before blanks, which belong to the word after them, and
+    between a letter or digit and a mark, but for the letters that some piece has before a mark."""
+    pairs = {pair for piece in pieces for pair in zip(piece, piece[1:])}
+    if any(b == SPACE != a for a, b in pairs):
+        raise ValueError("the model has pieces with a blank behind another character, so words cannot be encoded one by one")
+    kept = re.escape("".join(sorted({a for a, b in pairs if a.isalnum() and not b.isalnum()})))
+    marks = re.escape("".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()))
+    return re.compile(f"{SPACE}*[^\\W_{kept}]+(?=[{marks}])|{SPACE}*[^{SPACE}]+|{SPACE}+")
+
+
+@functools.lru_cache(1)
+def fits_of(model: bytes) -> dict[int, bool]:
+    """Which pairs of a model's pieces fit, as far as this process has looked; later tasks look further."""
+    return {}
 
 
 class Pieces:
@@ -57,8 +73,11 @@ class Pieces:
             raise ValueError("the model has no byte fallback, so it cannot encode every text")
         self.finder.make_automaton()
         self.longest = max(map(len, self.rank))
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.fit: dict[int, bool] = {}
+        self.word = word_pattern(self.rank)
+        # words looked up lately, and those looked up before them; the latter are dropped when the former are many
+        self.known: dict[str, list[int]] = {}
+        self.before: dict[str, list[int]] = {}
+        self.fit = fits_of(model)
 
     def fits(self, before: int, piece: int) -> bool:
         """Whether the model leaves these two pieces as they are when they meet.
@@ -103,9 +122,7 @@ class Pieces:
             if before >= 0:
                 fits = fit.get(before * size + piece)
                 if fits is None:
-                    if len(fit) >= PAIRS:
-                        fit.clear()
-                    fits = fit[before * size + piece] = self.fits(before, piece)
+                    fits = self._note(before, piece)
                 if not fits:
                     continue
             last.append(piece)
@@ -136,7 +153,45 @@ class Pieces:
         at = open_ends.pop()
         return self._path(last, at), at
 
+    def short_ids(self, text: str) -> list[int]:
+        """The same search for a text that fits the window, so nothing has to be settled on the way."""
+        last = [-1] * (len(text) + 1)
+        length, fit, size = self.length, self.fit, self.size
+        for end, piece in self.finder.iter(text):
+            end += 1
+            if last[end] >= 0:
+                continue
+            start = end - length[piece]
+            if start:
+                before = last[start]
+                if before >= 0:
+                    fits = fit.get(before * size + piece)
+                    if fits is None:
+                        fits = self._note(before, piece)
+                    if not fits:
+                        continue
+            last[end] = piece
+        ids, at = [], len(text)
+        while at:
+            piece = last[at]
+            if piece >= 0:
+                ids.append(piece)
+                at -= length[piece]
+            else:
+                at -= 1
+                ids += [self.byte[b] for b in reversed(text[at].encode("utf-8", "surrogatepass"))]
+        ids.reverse()
+        return ids
+
+    def _note(self, before: int, piece: int) -> bool:
+        if len(self.fit) >= PAIRS:
+            self.fit.clear()
+        fits = self.fit[before * self.size + piece] = self.fits(before, piece)
+        return fits
+
     def ids(self, text: str) -> list[int]:
+        if len(text) <= 8 * self.longest:
+            return self.short_ids(text)
         out: list[int] = []
         at = 0
         for i in self.search(text):
@@ -157,17 +212,21 @@ class Pieces:
         for k, part in enumerate(parts):
             if k:
                 out += [self.byte[b] for b in SPACE.encode()]
-            for word in _WORD.findall((SPACE if k == 0 else "") + part.replace(" ", SPACE)):
+            for word in self.word.findall((SPACE if k == 0 else "") + part.replace(" ", SPACE)):
                 found = self.known.get(word)
                 if found is None:
-                    found = tuple(self.ids(word))
-                    if len(word) <= REMEMBERED_CHARS:
-                        if len(self.known) >= REMEMBERED:
-                            self.known.clear()
-                        self.known[word] = found
+                    found = self._look_up(word)
                 out += found
         return out
 
+    def _look_up(self, word: str) -> list[int]:
+        found = self.before.get(word) or self.ids(word)
+        if len(word) <= REMEMBERED_CHARS:
+            if len(self.known) >= REMEMBERED:
+                self.before, self.known = self.known, {}
+            self.known[word] = found
+        return found
+
     def decode(self, ids: list[int] | None) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters, control pieces nothing."""
         said = self.plain
