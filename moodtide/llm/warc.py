@@ -22,21 +22,36 @@ from pyspark.sql import DataFrame
 DERIVED = "type string, record_id string, refers_to string, target_uri string, record binary, error string"
 #: Headers of the response that its derived records keep.
 KEPT = ("WARC-Target-URI", "WARC-Date", "WARC-IP-Address", "WARC-Warcinfo-ID", "WARC-Concurrent-To", "WARC-Identified-Payload-Type")
-
-_ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
-_UNSEEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title)\b" + _ATTRIBUTES + r">.*?(?:</\1\s*>|\Z)")
+_READ = {name.lower(): name for name in (*KEPT, "WARC-Type", "WARC-Record-ID", "Content-Length")}
+
+# Tags as browsers read them: quotes count only behind an equals sign, and what is never closed lasts to the end. So
+# every tag that starts is a match, and no text is read twice.
+_INSIDE = r"""(?:=\s*+"[^"]*+(?:"|\Z)|=\s*+'[^']*+(?:'|\Z)|[^>])*+"""
+_CLOSE = r"(?:>|\Z)"
+_UNSEEN = re.compile(
+    r"(?is)<!--.*?(?:-->|\Z)|<(script|style|template|noscript|svg|title)\b" + _INSIDE + _CLOSE + r".*?(?:</\1\s*>|\Z)")
 _BLOCK = re.compile(
     r"(?i)</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b"
-    + _ATTRIBUTES + ">")
-_TAG = re.compile(r"<[a-zA-Z/!?]" + _ATTRIBUTES + ">")
-_TITLE = re.compile(r"(?is)<title\b[^>]*>(.*?)</title\s*>")
-_LINK = re.compile(r"""(?i)<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+    + _INSIDE + _CLOSE)
+_TAG = re.compile(r"<[a-zA-Z/!?]" + _INSIDE + _CLOSE)
+_TITLE = re.compile(r"(?is)<title\b" + _INSIDE + _CLOSE + r"(.*?)(?:</title\s*>|\Z)")
+_ANCHOR = re.compile(r"(?i)<a\b(" + _INSIDE + ")" + _CLOSE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|(\S++)))?""")
 
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def links(page: str) -> Iterator[str]:
+    """Where the page's anchors lead, as written."""
+    for anchor in _ANCHOR.finditer(page):
+        for name, *value in _ATTRIBUTE.findall(anchor[1]):
+            if name.lower() == "href":
+                yield "".join(value)
+                break
+
+
 def headers(data: bytes) -> dict[str, str]:
     """Named fields, first value of each; a line that starts with white space continues the one before."""
     found: dict[str, str] = {}
@@ -99,13 +114,15 @@ def derive_record(data: bytes | None) -> list[dict]:
     head, gap, rest = (data or b"").partition(b"\r\n\r\n")
     if not head.startswith(b"WARC/") or not gap:
         return refused("no WARC record")
-    source = headers(head)
+    source = {}
+    for name, value in headers(head).items():  # names count in any case
+        source.setdefault(_READ.get(name.lower(), name), value)
     if source.get("WARC-Type") != "response":
         return refused("not a response")
     length = source.get("Content-Length", "")
-    if "WARC-Record-ID" not in source or not length.isdecimal() or len(rest) < int(length):
+    if "WARC-Record-ID" not in source or not re.fullmatch(r"0*[0-9]{1,18}", length) or len(rest) < int(length[-18:]):
         return refused("no identifier" if "WARC-Record-ID" not in source else "wrong length")
-    block = rest[: int(length)]
+    block = rest[: int(length[-18:])]
     top, _, payload = block.partition(b"\r\n\r\n")
     message = headers(top)
     names = {k.lower(): v for k, v in message.items()}
@@ -113,15 +130,15 @@ def derive_record(data: bytes | None) -> list[dict]:
     page = body_of(message, payload)
     try:
         text = page.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, UnicodeError):  # no such encoding, or none that can read a page
         text = page.decode("utf-8", "replace")
     title = _TITLE.search(text)
     fields = [("status", top.splitlines()[0].decode("latin-1") if top else "")]
-    fields += [(f"source-{k}", v) for k, v in source.items() if k.endswith("-Digest")]
+    fields += [(f"source-{k}", v) for k, v in source.items() if k.lower().endswith("-digest")]
     fields += [("computed-payload-digest", digest(payload))]
     fields += [(f"http-{k}", v) for k, v in message.items()]
     fields += [("title", " ".join(html.unescape(title[1]).split()))] if title else []
-    fields += [("outlink", " ".join(html.unescape(next(filter(None, m), "")).split())) for m in _LINK.findall(text)]
+    fields += [("outlink", " ".join(html.unescape(link).split())) for link in links(text)]
     about = "".join(f"{k}: {v}\r\n" for k, v in fields).encode("utf-8", "replace")
     return [record("metadata", source, "application/warc-fields", about),
             record("conversion", source, "text/plain; charset=utf-8", plain_text(text).encode("utf-8", "replace"))]
