@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,19 +40,22 @@ _SENSITIVE = {
 # Values that stand for a secret without being one.
 _PLACEHOLDER = re.compile(r"(?i)^(x+|\*+|\.+|<.*>|\$\{.*\}|%.*%|(your|my|change|insert|enter|example|dummy|sample|none|null|true|false|undefined|todo).*)$")
 
+#: Characters at a value's start that tell a placeholder.
+_HEAD = 16
+
 _HINT = re.compile(r"(?i:passw|passphrase|pwd|secret|token|key|credential|auth|bearer)")
 # A name and the operator that assigns to it, wherever they stand: "name": / name = / x["name"] = / name: str =
+# Words that are no such name match too, without the group, so that none is read twice.
 _TARGET = re.compile(
-    r"""(?<![A-Za-z0-9_$])(?P<quote>["']?)(?P<name>[A-Za-z_][A-Za-z0-9_.-]{0,127}+)(?P=quote)\]?"""
-    r"""(?:[ \t]*+:[ \t]*+[A-Za-z_]{1,32}+(?=[ \t]*=))?[ \t]*+(?::=|=>|=(?!=)|:(?!:))""")
+    r"""(?<![A-Za-z0-9_$])(?P<quote>["']?)(?P<name>[A-Za-z_][A-Za-z0-9_.-]*+)(?P=quote)\]?"""
+    r"""(?:[ \t]*+:[ \t]*+[A-Za-z_]{1,32}+(?=[ \t]*=))?[ \t]*+(?::=|=>|=(?!=)|:(?!:))"""
+    r"""|[A-Za-z_][A-Za-z0-9_.-]*+|[0-9$][A-Za-z0-9_$]*+""")
 _QUOTED = re.compile(r"""[ \t]*+(?:"(?P<double>(?:[^"\\\n]|\\.)*+)"|'(?P<single>(?:[^'\\\n]|\\.)*+)')""")
-_NAME = re.compile(r"""\$?\{?(?P<name>[A-Za-z_][A-Za-z0-9_.]{0,127}+)\}?(?![A-Za-z0-9+/=_-])""")
+_NAME = re.compile(r"""\$?\{?(?P<name>[A-Za-z_][A-Za-z0-9_.]*+)\}?(?![A-Za-z0-9+/=_-])""")
 # An unquoted value; in a query string it ends before the next parameter.
-_BARE = re.compile(r"""(?:[^\s"'#;,&]|&(?![A-Za-z_][A-Za-z0-9_.-]{0,127}+=))++""")
+_BARE = re.compile(r"""(?:[^\s"'#;,&]|&(?![A-Za-z_][A-Za-z0-9_.-]*+=))++""")
 _BLANKS = re.compile(r"[ \t]*+")
 _LINE_ENDS = re.compile(r"[ \t\r]*+(?:\n|\Z|\#|//)")
-#: Characters of a literal by which its randomness is judged.
-_JUDGED = 512
 
 Span = tuple[str, int, int]
 
@@ -74,35 +79,81 @@ def name_weight(name: str) -> float:
     return max((_SENSITIVE.get(w, 0.0) for w in [*low, *pairs]), default=0.0)
 
 
-def literal_weight(value: str) -> float:
-    """From 0 (a placeholder or plain word) towards 1.5 (long and random)."""
-    if len(value) < 6 or any(c.isspace() for c in value) or _PLACEHOLDER.match(value):
-        return 0.0
-    n = len(value)
-    bits = -sum(k / n * math.log2(k / n) for k in Counter(value).values())
-    classes = sum(bool(re.search(p, value)) for p in (r"[a-z]", r"[A-Z]", r"\d", r"[^A-Za-z0-9]"))
-    return min(1.5, bits / 4 + 0.25 * (classes - 1))
+class Value:
+    """What a name stands for: literals, alone or joined, by the figures that tell how random they are.
 
+    A joined value refers to its parts, so a long chain of them costs no more than its literals.
+    """
 
-def assigned_literals(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """(name, spans of the literals that make up its value) for each assignment, wherever it stands.
+    __slots__ = ("parts", "size", "counts", "head", "last", "told")
+
+    def __init__(self, parts: list[Value | Span], size: int, counts: Counter, head: str, last: str):
+        self.parts, self.size, self.counts, self.head, self.last, self.told = parts, size, counts, head, last, False
+
+    @classmethod
+    def literal(cls, text: str, start: int, end: int) -> Value:
+        value = text[start:end]
+        return cls([("literal", start, end)], end - start, Counter(value), value[:_HEAD], value[-1:])
+
+    @classmethod
+    def joined(cls, values: list[Value]) -> Value:
+        if len(values) == 1:
+            return values[0]
+        head = ""
+        for v in values:
+            if len(head) < _HEAD:
+                head = (head + v.head)[:_HEAD]
+        last = next((v.last for v in reversed(values) if v.last), "")
+        return cls(list(values), sum(v.size for v in values), sum((v.counts for v in values), Counter()), head, last)
+
+    def weight(self) -> float:
+        """From 0 (a placeholder or plain word) towards 1.5 (long and random)."""
+        # a placeholder is told by its start, its end and whether anything else is in it
+        shown = self.head if self.size <= _HEAD else self.head + ("" if len(self.counts) == 1 else "-") + self.last
+        if self.size < 6 or any(c.isspace() for c in self.counts) or _PLACEHOLDER.match(shown):
+            return 0.0
+        shares = [k / self.size for k in self.counts.values()]
+        bits = -sum(p * math.log2(p) for p in shares if p)
+        letters = "".join(self.counts)
+        classes = sum(bool(re.search(p, letters)) for p in (r"[a-z]", r"[A-Z]", r"\d", r"[^A-Za-z0-9]"))
+        return min(1.5, bits / 4 + 0.25 * (classes - 1))
+
+    def tell(self) -> Iterator[Span]:
+        """The spans of all literals that were not told before."""
+        todo = [self]
+        while todo:
+            value = todo.pop()
+            if value.told:
+                continue
+            value.told = True
+            for part in value.parts:
+                if isinstance(part, Value):
+                    todo.append(part)
+                else:
+                    yield part
+
+
+def assigned_literals(text: str) -> Iterator[tuple[str, Value]]:
+    """Each assignment's name and value, wherever it stands.
 
     A name on the right-hand side stands for what it was last assigned. A quoted literal
     ends at its closing quote, whatever follows. An unquoted word that could be a name
     counts as a literal at the end of a line, as configuration files have them, or if it
     has a digit; elsewhere it refers to something unknown.
     """
-    known: dict[str, list[tuple[int, int]]] = {}
+    known: dict[str, Value] = {}
     bare_start = bare_end = 0  # the unquoted stretch read last, which may hold several assignments
     for target in _TARGET.finditer(text):
-        at, spans = target.end(), []
+        if target["name"] is None:
+            continue
+        at, values = target.end(), []
         while True:
             at = _BLANKS.match(text, at).end()
             if part := _QUOTED.match(text, at):
-                spans.append(part.span(part.lastgroup))
+                values.append(Value.literal(text, *part.span(part.lastgroup)))
                 at = part.end()
             elif (part := _NAME.match(text, at)) and part["name"] in known:
-                spans += known[part["name"]]
+                values.append(known[part["name"]])
                 at = part.end()
             else:
                 if not bare_start <= at < bare_end:
@@ -115,9 +166,9 @@ def assigned_literals(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
                     while end > at and text[end - 1] in ")]}":
                         end -= 1
                 word = part and part.end() >= end
-                if not spans and end - at >= 6 and (
+                if not values and end - at >= 6 and (
                         not word or _LINE_ENDS.match(text, bare_end) or any(c.isdigit() for c in part["name"])):
-                    spans.append((at, end))
+                    values.append(Value.literal(text, at, end))
                     break
                 if not word:
                     break
@@ -126,10 +177,9 @@ def assigned_literals(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
             if text[at : at + 1] != "+":
                 break
             at += 1
-        if spans:
-            spans = list(dict.fromkeys(spans))
-            known[target["name"]] = spans
-            yield target["name"], spans
+        if values:
+            known[target["name"]] = Value.joined(values)
+            yield target["name"], known[target["name"]]
         else:
             known.pop(target["name"], None)
 
@@ -138,12 +188,12 @@ def literal_spans(text: str) -> list[Span]:
     """Literals that reach a sensitive name and look random enough."""
     if not _HINT.search(text) or not ("=" in text or ":" in text):
         return []
-    found: set[tuple[int, int]] = set()
-    for name, spans in assigned_literals(text):
+    found: set[Span] = set()
+    for name, value in assigned_literals(text):
         weight = name_weight(name)
-        if weight and weight * literal_weight("".join(text[a : min(b, a + _JUDGED)] for a, b in spans)) >= THRESHOLD:
-            found.update(spans)
-    return [("literal", a, b) for a, b in found]
+        if weight and weight * value.weight() >= THRESHOLD:
+            found.update(value.tell())
+    return list(found)
 
 
 def find_spans(text: str | None) -> list[Span]:
@@ -154,7 +204,14 @@ def find_spans(text: str | None) -> list[Span]:
     if not text:
         return []
     base = pattern_spans(text)
-    more = [s for s in literal_spans(text) if not any(a <= s[1] and s[2] <= b for _, a, b in base)]
+    # the furthest end of all findings that start no later tells whether one of them covers a literal
+    starts = sorted((a, b) for _, a, b in base)
+    furthest = list(accumulate((b for _, b in starts), max))
+    more = []
+    for s in literal_spans(text):
+        before = bisect_right(starts, (s[1], math.inf))
+        if not before or furthest[before - 1] < s[2]:
+            more.append(s)
     return sorted(base + more, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
