@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 SAMPLE_CHARS = 60_000
 #: Most labelled documents drawn per language.
 SAMPLE_DOCS = 100
+#: Documents ranked for each one that a sample may hold; some to spare, as their number is estimated.
+SPARE_DRAWS = 4
 #: Most languages (label values) learned.
 MAX_LANGUAGES = 200
 #: Characters parsed in one go; a phrase never crosses the end of a piece.
@@ -193,8 +195,13 @@ def labelled_sample(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(lang).alias("lang"), F.xxhash64(F.col(key).cast("string"), F.col(text)).alias("draw"), F.substring(F.col(text), 1, chars).alias("text"))
-    if len(labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()) > MAX_LANGUAGES:
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).limit(MAX_LANGUAGES + 1).collect()
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    # draws are spread evenly, so those under a language's bound are enough, and no task gets all rows of a language
+    bounds = [(r.lang, min(int((SPARE_DRAWS * rows / max(r.n, 1) - 0.5) * 2**64), 2**63 - 1)) for r in sizes]
+    bound = docs.sparkSession.createDataFrame(bounds, "lang string, bound bigint")
+    labelled = labelled.join(F.broadcast(bound), "lang").where(F.col("draw") <= F.col("bound")).drop("bound")
     in_order = Window.partitionBy("lang").orderBy("draw")
     first = labelled.groupBy("lang", "draw").agg(F.max(F.length("text")).alias("size")).withColumn(
         "place", F.row_number().over(in_order)).where(F.col("place") <= rows)
