@@ -4,12 +4,13 @@ A text is read as lower-cased words with single blanks between them and one end
 Each byte is a path of yes/no decisions in a Huffman tree. For every decision several
 predictors, each of which knows another context of preceding bytes, give the
 odds they learned from the corpus. The odds are combined with weights that a gate (how
-sure the longest context is) selects, and the weights are refined after every decision
+sure the word so far is) selects, and the weights are refined after every decision
 by what actually came. The score is the probability of all decisions together.
 
 What is learned: how often each byte follows each context, in a table that grows with the
-training texts and is joined to the contexts of the texts to score, and the gate's starting weights, from a bounded draw of texts that the context
-counts leave out, so that the weights are not fitted to texts the predictors know.
+training texts and is joined to the contexts of the texts to score, and the gate's
+starting weights, from a bounded draw of texts. The context counts take these in only
+afterwards, so that the weights are not fitted to texts the predictors know.
 """
 
 from __future__ import annotations
@@ -61,10 +62,11 @@ def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum(sizes) - sizes + len(_PAD)
 
 
-def chunks(texts: list[bytes], size: int = BYTES_AT_ONCE) -> Iterator[tuple[list[int], list[bytes]]]:
+def chunks(texts: list[bytes], size: int = BYTES_AT_ONCE, whole: bool = False) -> Iterator[tuple[list[int], list[bytes]]]:
     """The texts in lists of about ``size`` bytes, each with the texts' numbers.
 
-    A longer text comes in parts of whole words, each like a text of its own.
+    A longer text comes in parts of whole words, each like a text of its own. A word
+    that is longer is cut too, unless words have to stay ``whole``.
     """
     of, held, total = [], [], 0
     for k, text in enumerate(texts):
@@ -73,7 +75,9 @@ def chunks(texts: list[bytes], size: int = BYTES_AT_ONCE) -> Iterator[tuple[list
             end = len(text)
             if end - at > size:
                 end = text.rfind(b" ", at + 1, at + size)
-                end = at + size if end < 0 else end
+                if end < 0:
+                    end = text.find(b" ", at + size) if whole else at + size
+                    end = len(text) if end < 0 else end
             of.append(k)
             held.append(text[at:end])
             total += end - at + len(_PAD) + 1
@@ -349,7 +353,7 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
         """Words by their hash; bytes by their value, marked as such."""
         letters = np.zeros(256, np.int64)
         for batch in batches:
-            for _, part in chunks(_canonical(batch["text"])):
+            for _, part in chunks(_canonical(batch["text"]), whole=True):
                 data, starts = joined(part)
                 keys, n = np.unique(word_keys(data, starts, part), return_counts=True)
                 letters += np.bincount(data, minlength=256)
@@ -377,6 +381,7 @@ def learn(docs: DataFrame, text: str = "text") -> Model:
         seen = Seen.merged([_unpack(r.asDict()) for r in _look_up(asked, counts, bits).collect()])
         for _ in range(6):
             mixer.score(drawn, seen, learn=True)
+        counts = counts.unionByName(_count_contexts(texts.where(chosen), code, bits))
     return Model(mixer, counts, bits, vocabulary, total, words, distinct)
 
 
@@ -530,7 +535,7 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             texts = _canonical(column)
             base, known, n = (np.zeros(len(texts)) for _ in range(3))
             others: list[list] = [[] for _ in texts]
-            for of, part in chunks(texts):
+            for of, part in chunks(texts, whole=True):
                 data, starts = joined(part)
                 words = word_keys(data, starts, part).view(np.int64)
                 sizes = np.fromiter((p.count(b" ") + 1 if p else 0 for p in part), np.int64, len(part))
