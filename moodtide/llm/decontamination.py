@@ -12,15 +12,19 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodtide.session import new_work_path
+
 #: Words looked at in each position.
 BLOCK = 3
-#: UTF-8 bytes of test items searched for in one pass; a larger benchmark takes more passes.
-BYTES_PER_PASS = 64 << 20
+#: UTF-8 bytes of test items searched for in one pass; a larger benchmark takes more passes. The tables of a pass take
+#: about 120 times as much in every task.
+BYTES_PER_PASS = 6 << 20
 #: Words of a text held at a time.
 WORDS_AT_ONCE = 1 << 20
 
@@ -136,7 +140,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
 
     New columns (they replace input columns of the same names): ``n_words``,
     ``n_hit`` (words inside any occurrence of an item's window), ``hits`` (merged
-    ranges of word positions, one array per pass), ``items`` (ids with an occurring
+    ranges of word positions), ``items`` (ids with an occurring
     window, sorted) and ``contaminated``.
 
     An item of fewer words than a window is one window; one without words matches
@@ -149,13 +153,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
     items = benchmark.select(F.col(item).cast("string").alias("item"), body.alias("body"))
     total = items.agg(F.sum(F.octet_length("body") + 16)).first()[0] or 0
     passes = max(1, math.ceil(total / bytes_per_pass))
-    names = []
+    if passes > 1:
+        # each pass is a job of its own, as tasks would otherwise hold the tables of all
+        path = new_work_path(spark, "texts")
+        docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+        docs = spark.read.parquet(path)
+    parts = []
     for k in range(passes):
         part = items if passes == 1 else items.where(F.pmod(F.xxhash64("item", "body"), F.lit(passes)) == k)
         shared = spark.sparkContext.broadcast(([(r.item, r.body) for r in part.collect()], window))
-        names.append(f"_found{k}")
-        docs = docs.withColumn(names[-1], _search_column(F.col(text), shared))
-    ranges = F.array_sort(F.flatten(F.array(*[F.col(f"{n}.hits") for n in names])))
+        search = _search_column(F.col(text), shared)
+        if passes == 1:
+            docs = docs.withColumn("_found", search)
+        else:
+            path = new_work_path(spark, "passages")
+            docs.select("_row", search.alias("f")).write.parquet(path)
+            parts.append(spark.read.parquet(path))
+    if passes > 1:
+        lists = [F.flatten(F.collect_list(f"f.{c}")).alias(c) for c in ("hits", "items")]
+        found = reduce(DataFrame.unionByName, parts).groupBy("_row").agg(F.max("f.n_words").alias("n_words"), *lists)
+        docs = docs.join(found.select("_row", F.struct("n_words", "hits", "items").alias("_found")), "_row").drop("_row")
+    ranges = F.array_sort("_found.hits")
     if passes > 1:  # join ranges that different passes found
         ranges = F.aggregate(
             ranges,
@@ -169,8 +187,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, text:
                 ),
             ).otherwise(F.concat(done, F.array(r))),
         )
-    found = F.array_sort(F.array_distinct(F.flatten(F.array(*[F.col(f"{n}.items") for n in names]))))
-    docs = docs.withColumns({"n_words": F.col(f"{names[0]}.n_words"), "hits": ranges,
-                             "items": F.filter(found, lambda x: x.isNotNull())}).drop(*names)
+    found = F.array_sort(F.array_distinct("_found.items"))
+    docs = docs.withColumns({"n_words": F.col("_found.n_words"), "hits": ranges,
+                             "items": F.filter(found, lambda x: x.isNotNull())}).drop("_found")
     hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"] + 1)
     return docs.withColumn("n_hit", hit).withColumn("contaminated", F.col("n_hit") > 0)
