@@ -15,6 +15,11 @@ from moodtide.session import new_work_path
 from moodtide.sources.tables import read_table
 
 
+def _held(docs: DataFrame) -> DataFrame:
+    """Documents as one column beside their text, so that no column that an operator adds can replace theirs."""
+    return docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no language (null, empty or without letters) and fill in missing labels.
 
@@ -23,8 +28,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     samples = cross_parsing.labelled_sample(docs)
     if not samples:
         return docs
-    found = cross_parsing.identify(docs.withColumnRenamed("lang", "_label"), samples)
-    return found.where(F.col("lang_pred") != cross_parsing.UNDETERMINED).withColumn("lang", F.coalesce("_label", "lang_pred")).select(docs.columns)
+    found = cross_parsing.identify(_held(docs), samples).where(F.col("lang_pred") != cross_parsing.UNDETERMINED)
+    return found.select(*[F.coalesce("_doc.lang", "lang_pred").alias(c) if c == "lang" else F.col("_doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +48,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat a ten-word passage of a benchmark item."""
-    found = decontamination.find_passages(docs.withColumn("_text", F.col("text")), read_table(spark, tables_dir, "benchmark"), text="_text")
-    return found.where("not contaminated").select(docs.columns)
+    found = decontamination.find_passages(_held(docs), read_table(spark, tables_dir, "benchmark"))
+    return found.where("not contaminated").select("_doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
