@@ -27,3 +27,12 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
     assert sorted(map(tuple, got), key=lambda r: texts.index(r[1])) == [(3, texts[0]), (7, texts[1]), (None, texts[2]), (9, texts[3])]
+
+
+def test_columns_named_like_results_survive(spark, tmp_path):
+    spark.createDataFrame([("1", "a b c")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["doc_id", "text", "lang", "score", "lang_pred", "n_words", "hits", "items", "contaminated", "_label"]
+    docs = spark.createDataFrame([(1, "plain words about nothing", "en", *"stuvwxy")], ", ".join(f"{n} {'bigint' if n == 'doc_id' else 'string'}" for n in names))
+    for stage in (corpus_pipeline.identify_language, corpus_pipeline.drop_benchmark_leaks):
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == names and [tuple(r) for r in found.collect()] == [tuple(r) for r in docs.collect()]
