@@ -7,7 +7,7 @@ the next one starts, so a lost executor costs at most the work of one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtide.llm import assignments, cross_parsing, decontamination, jobs, pieces, simhash
@@ -16,8 +16,13 @@ from moodtide.sources.tables import read_table
 
 
 def _held(docs: DataFrame) -> DataFrame:
-    """Documents as one column beside their text, so that no column that an operator adds can replace theirs."""
-    return docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+    """Documents as their text and one column with all else, so that no column that an operator adds can replace theirs."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_doc"), "text")
+
+
+def _released(found: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that ``_held`` put away, some of them changed."""
+    return found.select(*[changed.get(c, F.col("text") if c == "text" else F.col("_doc")[c]).alias(c) for c in columns])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     if not samples:
         return docs
     found = cross_parsing.identify(_held(docs), samples).where(F.col("lang_pred") != cross_parsing.UNDETERMINED)
-    return found.select(*[F.coalesce("_doc.lang", "lang_pred").alias(c) if c == "lang" else F.col("_doc")[c].alias(c) for c in docs.columns])
+    return _released(found, docs.columns, lang=F.coalesce("_doc.lang", "lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that repeat a ten-word passage of a benchmark item."""
     found = decontamination.find_passages(_held(docs), read_table(spark, tables_dir, "benchmark"))
-    return found.where("not contaminated").select("_doc.*")
+    return _released(found.where("not contaminated"), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
