@@ -35,8 +35,7 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as token ids, and whether they decode to its text again."""
     docs, model = read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer_model()
-    return pieces.decode(pieces.encode(docs, model), model).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return pieces.encode_and_check(docs, model).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

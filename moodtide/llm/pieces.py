@@ -246,6 +246,31 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", to: str = "ids") -
     return docs.withColumn(to, run(F.col(text)))
 
 
+def encode_and_check(docs: DataFrame, model: bytes, text: str = "text", to: str = "ids", same: str = "round_trip") -> DataFrame:
+    """Add the ids of every whole text as ``to``, and as ``same`` whether they decode to that text again.
+
+    A null text counts as empty. Both happen in one process, which needs less memory than ``decode`` after ``encode``.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((model,))
+
+    @F.arrow_udf("struct<ids:array<int>,same:boolean>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = Pieces(*shared.value)
+        for texts in batches:
+            ids, ends, right = array("i"), [0], []
+            for t in texts:
+                said = t.as_py() or ""
+                found = pieces.encode(said)
+                ids.extend(found)
+                ends.append(len(ids))
+                right.append(pieces.decode(found) == said)
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+            yield pa.StructArray.from_arrays([lists, pa.array(right, pa.bool_())], ["ids", "same"])
+
+    found = docs.withColumn("_coded", run.asNondeterministic()(F.col(text)))  # or it would run once for each column made of it
+    return found.withColumns({to: F.col("_coded.ids"), same: F.col("_coded.same")}).drop("_coded")
+
+
 def decode(rows: DataFrame, model: bytes, ids: str = "ids", to: str = "decoded") -> DataFrame:
     """Add the text of every array of ids as ``to``; null and empty arrays give an empty text."""
     shared = rows.sparkSession.sparkContext.broadcast((model,))

@@ -67,6 +67,8 @@ def test_pieces_equal_the_library_and_decode_exactly(spark, model):
     got = pieces.decode(pieces.encode(rows, model), model).collect()
     assert [r.ids for r in got][: len(texts)] == SentencePieceProcessor(model_proto=model).encode(texts)
     assert [r.decoded for r in got] == [*texts, "", "a ▁ b"]
+    checked = pieces.encode_and_check(rows, model).collect()
+    assert [r.ids for r in checked] == [r.ids for r in got] and all(r.round_trip for r in checked)
 
 
 def test_search_hands_out_ids_before_the_text_ends(model):
