@@ -65,10 +65,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document, checked by decoding them."""
-    model = jobs.tokenizer_model()
-    found = pieces.decode(pieces.encode(docs.select("doc_id", "lang", "source", "text"), model), model)
-    return found.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    found = pieces.encode_and_check(docs.select("doc_id", "lang", "source", "text"), jobs.tokenizer_model())
+    return found.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 STAGES = [
