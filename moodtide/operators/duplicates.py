@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtide.session import reliable_checkpoint
+from moodtide.session import broadcast_if_small, reliable_checkpoint
 
 
 def duplicate_texts(messages: DataFrame) -> DataFrame:
@@ -34,22 +38,22 @@ def shingles(text) -> F.Column:
 def near_copies(docs: DataFrame, min_similarity: float = 0.9) -> DataFrame:
     """All pairs (da < db) of different texts (doc, text_clean) whose shingle sets have Jaccard >= min_similarity.
 
-    Two sets that are similar enough must share one of their few rarest shingles, so only
-    documents that do are compared. Variants of one template share their common shingles
-    but seldom the rare ones.
+    Rows may repeat. Only texts that share a signature are compared, and only their shingles
+    are shuffled; of all others just the signatures are, about one for every four shingles.
+    What is stored between steps is only the pairs to compare.
     """
-    docs = docs.select("doc", shingles(F.col("text_clean")).alias("sh"))
-    # Materialise once: the counts, the prefixes and the pair check all read it.
-    docs = reliable_checkpoint(docs.withColumn("n", F.size("sh")))
-    rare = _rarest(docs, min_similarity)
-    left, right = (rare.select("shingle", F.col("doc").alias(d), F.col("n").alias(n)) for d, n in (("da", "na"), ("db", "nb")))
-    close = (F.col("na") >= F.col("nb") * min_similarity) & (F.col("nb") >= F.col("na") * min_similarity)
-    cand = left.join(right, "shingle").where((F.col("da") < F.col("db")) & close).select("da", "db").distinct()
-    d = docs.select("doc", "sh")
-    pairs = cand.join(d.withColumnsRenamed({"doc": "da", "sh": "sa"}), "da").join(
-        d.withColumnsRenamed({"doc": "db", "sh": "sb"}), "db")
+    each = docs.withColumn("key", F.xxhash64("doc"))
+    words = F.transform(F.split("text_clean", " "), lambda w: F.xxhash64(w))
+    signed = each.dropDuplicates(["doc"]).select("key", F.explode(_signatures(min_similarity)(words)).alias("signature"))
+    left, right = (signed.withColumnRenamed("key", k) for k in ("ka", "kb"))
+    close = reliable_checkpoint(left.join(right, "signature").where("ka < kb").select("ka", "kb").distinct())
+    named = broadcast_if_small(close.select(F.explode(F.array("ka", "kb")).alias("key")).distinct(), 1_000_000)
+    d = each.join(named, "key", "left_semi").dropDuplicates(["doc"]).select("key", "doc", shingles(F.col("text_clean")).alias("sh"))
+    pairs = close.join(d.withColumnsRenamed({"key": "ka", "doc": "x", "sh": "sa"}), "ka").join(
+        d.withColumnsRenamed({"key": "kb", "doc": "y", "sh": "sb"}), "kb")
     jac = F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))
-    return pairs.select("da", "db", jac.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    return pairs.select(F.least("x", "y").alias("da"), F.greatest("x", "y").alias("db"), jac.alias("similarity")).where(
+        F.col("similarity") >= min_similarity)
 
 
 def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity: float = 0.9) -> DataFrame:
@@ -63,7 +67,7 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
     words = F.size(F.split("text_clean", " "))
     kept = messages.where(words >= min_words).select("id", F.md5("text_clean").alias("doc"), "text_clean")
     ids = kept.select("doc", "id")
-    pairs = near_copies(kept.dropDuplicates(["doc"]), min_similarity)
+    pairs = near_copies(kept.select("doc", "text_clean"), min_similarity)
     cross = pairs.join(ids.withColumnsRenamed({"doc": "da", "id": "x"}), "da").join(
         ids.withColumnsRenamed({"doc": "db", "id": "y"}), "db").select("x", "y", "similarity")
     same = ids.alias("a").join(ids.alias("b"), "doc").where(F.col("a.id") < F.col("b.id")).select(
@@ -74,22 +78,61 @@ def near_duplicate_posts(messages: DataFrame, min_words: int = 5, min_similarity
     ).where(F.col("id_a") != F.col("id_b"))
 
 
-def _rarest(docs: DataFrame, min_similarity: float) -> DataFrame:
-    """(doc, n, shingle) for the rarest shingles of each document that others have too.
+def _signatures(min_similarity: float) -> Callable[[Column], Column]:
+    """Signatures of texts, given as hashes of their words; texts with similar enough sets of shingles share at least one.
 
-    Of n shingles, similar sets can differ in at most (1 - min_similarity) * n, so one
-    more than that, taken in one order for all documents, must hold a shared one.
-    Shingles of a single document come first in that order and match nothing: they are
-    only counted.
+    Such sets differ in at most k shingles, a number that follows from their sizes. When all
+    shingles are dealt into k + 1 parts, one part is the same in both sets, so every part gives
+    a signature. k is that of a class of sizes; similar sets are in the same or in neighbouring
+    classes, so each set is dealt for its own class and for the next. An empty part says
+    little: it is combined with every part of a second deal.
     """
-    each = docs.select("doc", "n", F.explode("sh").alias("shingle"))
-    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1)
-    found = each.join(shared, "shingle").groupBy("doc", "n").agg(
-        F.sort_array(F.collect_list(F.struct("df", "shingle"))).alias("by_df"))
-    # a little slack, so that rounding never costs a shingle
-    prefix = F.floor(F.col("n") * (1 - min_similarity) + 1e-6).cast("int") + 1
-    left = F.greatest(F.lit(0), prefix - (F.col("n") - F.size("by_df")))
-    return found.select("doc", "n", F.explode(F.slice("by_df", F.lit(1), left)).alias("s")).select("doc", "n", "s.shingle")
+    wider = 1.001 / min_similarity  # a little slack, so that rounding never costs a pair
+    differ = 2 * (1 - min_similarity) / (1 + min_similarity)
+
+    def mix(x: np.ndarray) -> np.ndarray:
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+        return x ^ (x >> np.uint64(29))
+
+    def sign(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in columns:
+            words = sets.flatten().to_numpy().view(np.uint64)
+            owner = np.repeat(np.arange(len(sets)), sets.value_lengths().fill_null(0).to_numpy())
+            hashes = mix(mix(mix(words[:-2]) + words[1:-1]) + words[2:])
+            whole = owner[:-2] == owner[2:]
+            hashes, owner = hashes[whole], owner[:-2][whole]
+            order = np.lexsort((hashes, owner))
+            hashes, owner = hashes[order], owner[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+            hashes, owner = hashes[new], owner[new]
+            sizes = np.bincount(owner, minlength=len(sets))
+            of, found = [], []
+            for step in (0, 1):
+                level = np.floor(np.log(np.maximum(sizes, 1)) / np.log(wider)) + step
+                parts = (differ * wider ** (level + 1) + 1e-6).astype(np.int64) + 1
+                begin = np.cumsum(parts) - parts
+                part_of = np.repeat(np.arange(len(sets)), parts)
+                number = (np.arange(len(part_of)) - begin[part_of]).astype(np.uint64)
+                deals = []
+                for salt in (1, 2):
+                    place = begin[owner] + (mix(hashes + np.uint64(salt)) % parts[owner].astype(np.uint64)).astype(np.int64)
+                    total = np.zeros(len(part_of), np.uint64)
+                    np.add.at(total, place, mix(hashes))
+                    deals.append((mix(mix(total + number) + level[part_of].astype(np.uint64)), np.bincount(place, minlength=len(part_of))))
+                (first, held), (second, _) = deals
+                small = (held == 0) & (parts[part_of] > 1)
+                of.append(part_of[~small])
+                found.append(first[~small])
+                times = parts[part_of[small]]
+                again = np.arange(times.sum()) + np.repeat(begin[part_of[small]] - np.cumsum(times) + times, times)
+                of.append(part_of[again])
+                found.append(mix(np.repeat(first[small], times) + second[again]))
+            of, found = np.concatenate(of), np.concatenate(found)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=len(sets)))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[np.argsort(of, kind="stable")].view(np.int64)))
+
+    return F.arrow_udf(sign, "array<bigint>")
 
 
 def landed_duplicates(hits: DataFrame, raw: DataFrame) -> DataFrame:

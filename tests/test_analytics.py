@@ -4,12 +4,14 @@ import datetime as dt
 import itertools
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from moodtide.operators import activity, duplicates, language, terms, threads
 from moodtide.operators.quantiles import nearest_rank
+from moodtide.session import shared_dir
 
 D = dt.datetime
 
@@ -111,6 +113,21 @@ def test_every_close_pair_among_variants_of_one_template(spark):
     assert {(r.id_a, r.id_b) for r in got} == want and len(got) == len(want)
 
 
+def test_texts_without_copies_are_not_stored_again(spark):
+    """Only texts that may have a near copy are compared; the shared folder gets no shingles of the others."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(200)) for _ in range(400)]
+    texts.append(texts[0] + " extra")
+    msgs = spark.createDataFrame([(f"m{k:03d}", t) for k, t in enumerate(texts)], "id string, text_clean string")
+
+    def stored():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*") if f.is_file())
+
+    before = stored()
+    assert [(r.id_a, r.id_b) for r in duplicates.near_duplicate_posts(msgs).collect()] == [("m000", "m400")]
+    assert stored() - before < sum(map(len, texts)) / 10
+
+
 def test_comment_depth_with_cycles(spark):
     def ev(i, parent):
         return (f"hn_{i}", "hn", f'{{"parent_id": {parent if parent is not None else "null"}}}')
