@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from moodtide.operators import influence, learned, stories, terms, topics
 from moodtide.plans import studies
+from moodtide.session import shared_dir
 
 D = dt.datetime
 
@@ -62,6 +64,28 @@ def test_copies_of_copies_are_one_story(spark):
     assert found == {1: (1, 5, 0.2, 1.0), 2: (4, 4, pytest.approx(0.6), 0.5)}  # m2 leads its story: the earliest, then the smallest id
 
 
+def test_only_scored_posts_link_stories_and_texts_are_not_stored_again(spark):
+    words = [f"w{k}" for k in range(80)]
+    chain = []
+    for step in range(3):
+        chain.append(" ".join(words))
+        words[10 + 20 * step] = f"new{step}"
+    texts = [*chain, *(" ".join(f"x{k}y{j}" for j in range(200)) for k in range(400))]
+    messages = spark.createDataFrame([(f"m{k}", D(2024, 1, 1), t) for k, t in enumerate(texts)], "id string, created_at timestamp, text_clean string")
+
+    def found(unscored):
+        scores = [(f"m{k}", 0.5, "positive") for k in range(len(texts)) if k != unscored]
+        return tuple(stories.story_sentiment(messages, spark.createDataFrame(scores, "id string, compound double, label string")).first())[1:3]
+
+    def stored():
+        return sum(f.stat().st_size for f in Path(shared_dir(spark)).rglob("*") if f.is_file())
+
+    before = stored()
+    assert found(None) == (401, 403)
+    assert stored() - before < sum(map(len, texts)) / 4
+    assert found(1) == (402, 402)  # the middle of the chain is missing, and its ends are no copies
+
+
 def test_classifier_never_sees_what_it_labels(spark, sf001, tmp_path):
     """It beats the commonest label, saves its model, and a changed label leaves its own prediction alone."""
     messages, sentiment = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("messages", "sentiment"))
