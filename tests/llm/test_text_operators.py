@@ -116,6 +116,28 @@ def test_likelihood_baseline_is_exact_and_the_model_learns(spark):
     assert all(math.isfinite(r.score) and r.n_known == 0 for r in empty)
 
 
+def test_weights_are_learned_from_all_texts_each_part_with_the_counts_of_the_others(spark):
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "tur") for b in ("na", "ster", "v", "dol")]
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(words, 12 + k % 9)) for k in range(900)]
+    learned = mixing.learn(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)).mixer
+    packed = [t.encode() for t in texts]
+    data = mixing.joined(packed)[0]
+    mixer = mixing.Mixer(mixing.Code.of(np.bincount(data, minlength=256)))
+    first, told = mixer.weights, 0
+    for _, part in mixing.chunks(packed, len(data) // mixing.LEAST_PARTS):
+        others = packed.copy()
+        for text in part:
+            others.remove(text)
+        keys, counts = mixing.count_symbols(mixing.joined(others + part)[0], mixer.code.symbol)
+        own = mixing.count_symbols(mixing.joined(part)[0], mixer.code.symbol)
+        left, rest = mixing.Seen(keys, counts).without(*own), mixing.count_symbols(mixing.joined(others)[0], mixer.code.symbol)
+        assert np.array_equal(left.keys, rest[0]) and np.array_equal(left.counts, rest[1])
+        told = told + mixer.fit(part, mixing.Seen(keys, counts))
+    mixer.settle(told)
+    assert np.abs(learned.weights - mixer.weights).max() < 0.001 < np.abs(first - mixer.weights).max()
+
+
 def test_counts_of_frequent_contexts_are_kept():
     text = b"ab " * 50_000
     data = mixing.joined([text])[0]
